@@ -73,7 +73,7 @@ def zscore_bins(series: DataFrame, baseline_keys: list[str], metric: str, as_of:
         keys_present = keys_present & F.col(k).isNotNull()
     return (scored
             .filter(~is_base & keys_present & (F.col("b_n") >= 2) & (F.col("b_min") != F.col("b_max")))
-            .withColumn("z", (F.col(metric) - F.col("b_mean")) / F.col("b_sd"))
+            .withColumn("z", F.try_divide(F.col(metric) - F.col("b_mean"), F.col("b_sd")))
             .drop("b_n", "b_min", "b_max"))
 
 
@@ -238,15 +238,15 @@ def _freshness_from_bins(fwd_bins: DataFrame, last_seen: DataFrame, as_of: datet
                   .withColumn("b_max", F.max(m).over(w))
                   .filter(~is_base & (F.col("b_n") >= 2)))
         varying = F.col("b_min") != F.col("b_max")
-        z = F.when(varying, (F.col("events") - F.col("b_mean")) / F.col("b_sd"))
+        z = F.when(varying, F.try_divide(F.col("events") - F.col("b_mean"), F.col("b_sd")))
         scored = scored.withColumn("z", z)
-        fires = ((varying & (F.col("events") < F.col("b_mean")) & ((F.col("b_mean") - F.col("events")) / F.col("b_sd") > Z_THRESHOLD))
+        fires = ((varying & (F.col("events") < F.col("b_mean")) & (F.try_divide(F.col("b_mean") - F.col("events"), F.col("b_sd")) > Z_THRESHOLD))
                  | ((F.col("events") == 0) & (F.col("b_mean") >= 1)))
         hits = scored.filter(fires)
     else:
         z = zscore_bins(series, ["service"], "events", as_of, detect)
         hits = z.filter((F.col("events") < F.col("b_mean"))
-                        & ((F.col("b_mean") - F.col("events")) / F.col("b_sd") > Z_THRESHOLD))
+                        & (F.try_divide(F.col("b_mean") - F.col("events"), F.col("b_sd")) > Z_THRESHOLD))
     return hits.join(last_seen, "service", "inner").select(
         "service",
         F.col("bin").alias("time_window_start"), _window_end().alias("time_window_end"),
