@@ -42,9 +42,10 @@ def _metric_aggs(extra: dict[str, Column] | None = None) -> list[Column]:
         F.count(F.lit(1)).alias("num_rows"),
         (F.count_if(is_error()) / F.count(F.lit(1))).alias("error_rate"),
         (F.count_if(F.col("status_code") >= 500) / F.count(F.lit(1))).alias("http_5xx_rate"),
-        F.percentile("duration_ms", F.lit(0.95)).cast("double").alias("p95_duration_ms"),
-        F.percentile("duration_ms", F.lit(0.99)).cast("double").alias("p99_duration_ms"),
-        F.count_distinct("deployment_sha").alias("deployment_sha_count"),
+        F.percentile("duration_ms", F.array(F.lit(0.95), F.lit(0.99))).alias("_pct"),
+        # The distinct commits of one window and slice are few, so a set per
+        # group avoids the extra expansion Spark plans for distinct aggregates.
+        F.size(F.collect_set("deployment_sha")).cast("bigint").alias("deployment_sha_count"),
     ]
     for name, expr in (extra or {}).items():
         aggs.append(expr.alias(name))
@@ -56,6 +57,9 @@ def _sliced(df: DataFrame, keys: list[str], slices, aggs: list[Column]) -> DataF
     sets = [[F.col(k) for k in keys]] + [[F.col(k) for k in keys] + [F.col(s)] for s in slices]
     grouped = df.groupingSets(sets, *[F.col(k) for k in keys], *[F.col(s) for s in slices])
     out = grouped.agg(*aggs, *[F.grouping(s).alias(f"_g_{s}") for s in slices])
+    if "_pct" in out.columns:
+        out = (out.withColumn("p95_duration_ms", F.col("_pct")[0].cast("double"))
+               .withColumn("p99_duration_ms", F.col("_pct")[1].cast("double")).drop("_pct"))
     slice_key = F.lit(None).cast("string")
     slice_value = F.lit(None).cast("string")
     for s in reversed(slices):

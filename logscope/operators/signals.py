@@ -61,13 +61,13 @@ def zscore_bins(series: DataFrame, baseline_keys: list[str], metric: str, as_of:
     is_base = F.col(bin_col) < cutoff
     base_metric = F.when(is_base, F.col(metric))
     w = Window.partitionBy(*baseline_keys)
-    scored = (series
-              .filter(F.col(metric).isNotNull())
-              .withColumn("b_mean", F.avg(base_metric).over(w))
-              .withColumn("b_sd", F.stddev_samp(base_metric).over(w))
-              .withColumn("b_n", F.count(base_metric).over(w))
-              .withColumn("b_min", F.min(base_metric).over(w))
-              .withColumn("b_max", F.max(base_metric).over(w)))
+    scored = series.filter(F.col(metric).isNotNull()).select(
+        "*",
+        F.avg(base_metric).over(w).alias("b_mean"),
+        F.stddev_samp(base_metric).over(w).alias("b_sd"),
+        F.count(base_metric).over(w).alias("b_n"),
+        F.min(base_metric).over(w).alias("b_min"),
+        F.max(base_metric).over(w).alias("b_max"))
     keys_present = F.lit(True)
     for k in baseline_keys:
         keys_present = keys_present & F.col(k).isNotNull()
@@ -233,9 +233,9 @@ def _freshness_from_bins(fwd_bins: DataFrame, last_seen: DataFrame, as_of: datet
         is_base = F.col("bin") < cutoff
         w = Window.partitionBy("service")
         m = F.when(is_base, F.col("events"))
-        scored = (series.withColumn("b_mean", F.avg(m).over(w)).withColumn("b_sd", F.stddev_samp(m).over(w))
-                  .withColumn("b_n", F.count(m).over(w)).withColumn("b_min", F.min(m).over(w))
-                  .withColumn("b_max", F.max(m).over(w))
+        scored = (series.select("*", F.avg(m).over(w).alias("b_mean"), F.stddev_samp(m).over(w).alias("b_sd"),
+                                F.count(m).over(w).alias("b_n"), F.min(m).over(w).alias("b_min"),
+                                F.max(m).over(w).alias("b_max"))
                   .filter(~is_base & (F.col("b_n") >= 2)))
         varying = F.col("b_min") != F.col("b_max")
         z = F.when(varying, F.try_divide(F.col("events") - F.col("b_mean"), F.col("b_sd")))
@@ -390,17 +390,26 @@ def signal_order() -> list[Column]:
 
 
 def anomaly_signals(logs: DataFrame, as_of: datetime = DEFAULT_AS_OF, settings: Settings = DEFAULT_SETTINGS,
-                    last_seen_lookback: timedelta | None = None, ordered: bool = True) -> DataFrame:
+                    last_seen_lookback: timedelta | None = None, ordered: bool = True,
+                    materialize: bool = True) -> DataFrame:
     """All six detectors at one time, as one 22-column signal table, strongest first.
 
     The three HTTP detectors share one binned scan (7 days, flagged for the
-    2-day window) and the two forwarder detectors share another; Spark reuses
-    the shared exchanges inside the union.
+    2-day window) and the two forwarder detectors share another. With
+    ``materialize`` (the default) both binned tables are checkpointed into
+    ``spark.checkpoint.dir`` when this function is called, so the log table is
+    scanned once per family; pass ``False`` for a fully lazy plan.
     """
     two_days, week = timedelta(days=2), timedelta(days=7)
     fifteen = timedelta(minutes=15)
+    # The binned tables are small (keys x bins); materializing each once lets
+    # three HTTP detectors and two forwarder detectors share a single log scan
+    # instead of one pruned scan per detector.
     http_bins = _http_bins(logs, as_of, two_days, week, settings)
     fwd_bins = _forwarder_bins(logs, as_of, two_days, settings)
+    if materialize:
+        http_bins = http_bins.checkpoint(eager=True)
+        fwd_bins = fwd_bins.checkpoint(eager=True)
     seen = forwarder_last_seen(logs, as_of, settings, last_seen_lookback)
 
     z1 = _error_rate_from_bins(http_bins, as_of, fifteen, 20)
