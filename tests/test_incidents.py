@@ -64,7 +64,7 @@ def test_policy_truth_table(spark):
         signal(1, signature="TimeoutError:/api/x"),
         signal(2, anomaly_type="FORWARDER_STALE", route=None, severity="warning", alert="Forwarder Freshness Drop",
                name="forwarder_freshness_drop", service="log-forwarder"),
-        signal(3, anomaly_type="HIGH_LATENCY", severity="warning"),
+        signal(3, anomaly_type="HIGH_LATENCY", severity="warning", alert="Route Latency Anomaly"),
         signal(4, route=None, signature="E:/x", alert="Route Latency Anomaly"),
     ])
     routed = spark.createDataFrame([(1, "backend", "acme/backend"), (2, "log-forwarder", None), (3, "backend", "<ORG>/x"),
