@@ -98,6 +98,19 @@ def _window_end(col: str = "bin") -> Column:
     return F.col(col) + F.expr(f"INTERVAL {BIN_SECONDS} SECONDS")
 
 
+def _format_error_rate(hits: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Signal columns of the detector's firing rows (``keep`` passes extra columns through)."""
+    return hits.select(*(keep or []),
+        "service", "route",
+        F.col("bin").alias("time_window_start"), _window_end().alias("time_window_end"),
+        F.when((F.col("rate") >= 0.25) | (F.col("errors") >= 10), "critical").otherwise("error").alias("severity"),
+        F.round("z", 3).alias("anomaly_score"),
+        F.round("b_mean", 4).alias("baseline"),
+        F.round("rate", 4).alias("actual"),
+        F.col("total").cast("bigint").alias("total"),
+        F.col("errors").cast("bigint").alias("errors"))
+
+
 def _http_bins(logs: DataFrame, as_of: datetime, lookback: timedelta, wide_lookback: timedelta,
                settings: Settings) -> DataFrame:
     """HTTP requests of the wide window per (bin, service, route, inside the narrow window).
@@ -123,15 +136,20 @@ def _error_rate_from_bins(http_bins: DataFrame, as_of: datetime, detect: timedel
                       (F.col("errors") / F.col("total")).alias("rate")))
     z = zscore_bins(series, ["service", "route"], "rate", as_of, detect)
     hits = z.filter((F.col("total") >= min_requests) & (F.col("z") > Z_THRESHOLD))
-    return hits.select(
+    return _format_error_rate(hits)
+
+
+def _format_latency(hits: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Signal columns of the detector's firing rows (``keep`` passes extra columns through)."""
+    return hits.select(*(keep or []),
         "service", "route",
         F.col("bin").alias("time_window_start"), _window_end().alias("time_window_end"),
-        F.when((F.col("rate") >= 0.25) | (F.col("errors") >= 10), "critical").otherwise("error").alias("severity"),
+        F.when(F.col("p95") >= 5000, "critical").otherwise("warning").alias("severity"),
         F.round("z", 3).alias("anomaly_score"),
-        F.round("b_mean", 4).alias("baseline"),
-        F.round("rate", 4).alias("actual"),
+        F.round("b_mean", 2).alias("baseline"),
+        F.round("p95", 2).alias("actual"),
         F.col("total").cast("bigint").alias("total"),
-        F.col("errors").cast("bigint").alias("errors"))
+        F.lit(None).cast("bigint").alias("errors"))
 
 
 def error_rate_anomalies(logs: DataFrame, as_of: datetime = DEFAULT_AS_OF, lookback: timedelta = timedelta(days=2),
@@ -149,14 +167,19 @@ def _latency_from_bins(http_bins: DataFrame, as_of: datetime, detect: timedelta,
               .select("bin", "service", "route", F.col("timed").alias("total"), F.col("p95").cast("double").alias("p95")))
     z = zscore_bins(series, ["service", "route"], "p95", as_of, detect)
     hits = z.filter((F.col("total") >= min_requests) & (F.col("p95") >= min_p95) & (F.col("z") > Z_THRESHOLD))
-    return hits.select(
-        "service", "route",
+    return _format_latency(hits)
+
+
+def _format_signature(hits: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Signal columns of the detector's firing rows (``keep`` passes extra columns through)."""
+    return hits.select(*(keep or []),
+        "service", "route", "error_type", "error_signature",
         F.col("bin").alias("time_window_start"), _window_end().alias("time_window_end"),
-        F.when(F.col("p95") >= 5000, "critical").otherwise("warning").alias("severity"),
+        F.when(F.col("occurrences") >= 10, "critical").otherwise("error").alias("severity"),
         F.round("z", 3).alias("anomaly_score"),
         F.round("b_mean", 2).alias("baseline"),
-        F.round("p95", 2).alias("actual"),
-        F.col("total").cast("bigint").alias("total"),
+        F.col("occurrences").cast("double").alias("actual"),
+        F.lit(None).cast("bigint").alias("total"),
         F.lit(None).cast("bigint").alias("errors"))
 
 
@@ -184,15 +207,7 @@ def signature_spikes(logs: DataFrame, as_of: datetime = DEFAULT_AS_OF, lookback:
               .agg(F.count(F.lit(1)).alias("occurrences")))
     z = zscore_bins(series, ["service", "error_type", "error_signature"], "occurrences", as_of, detect)
     hits = z.filter((F.col("occurrences") >= min_occurrences) & (F.col("z") > Z_THRESHOLD))
-    return hits.select(
-        "service", "route", "error_type", "error_signature",
-        F.col("bin").alias("time_window_start"), _window_end().alias("time_window_end"),
-        F.when(F.col("occurrences") >= 10, "critical").otherwise("error").alias("severity"),
-        F.round("z", 3).alias("anomaly_score"),
-        F.round("b_mean", 2).alias("baseline"),
-        F.col("occurrences").cast("double").alias("actual"),
-        F.lit(None).cast("bigint").alias("total"),
-        F.lit(None).cast("bigint").alias("errors"))
+    return _format_signature(hits)
 
 
 def _forwarder_bins(logs: DataFrame, as_of: datetime, lookback: timedelta, settings: Settings) -> DataFrame:
@@ -204,6 +219,20 @@ def _forwarder_bins(logs: DataFrame, as_of: datetime, lookback: timedelta, setti
                  F.count_if(is_failed_forwarder()).alias("failed")))
 
 
+def _format_freshness(hits: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Signal columns of the detector's firing rows (``keep`` passes extra columns through)."""
+    return hits.select(*(keep or []),
+        "service",
+        F.col("bin").alias("time_window_start"), _window_end().alias("time_window_end"),
+        F.lit("warning").alias("severity"),
+        F.round(F.abs("z"), 3).alias("anomaly_score"),
+        F.round("b_mean", 2).alias("baseline"),
+        F.col("events").cast("double").alias("actual"),
+        "last_seen", "minutes_since_last_seen",
+        F.lit(None).cast("bigint").alias("total"),
+        F.lit(None).cast("bigint").alias("errors"))
+
+
 def forwarder_last_seen(logs: DataFrame, as_of: datetime = DEFAULT_AS_OF, settings: Settings = DEFAULT_SETTINGS,
                         lookback: timedelta | None = None) -> DataFrame:
     """Latest healthy forwarder event at or before ``as_of`` per service (all history by default)."""
@@ -247,16 +276,7 @@ def _freshness_from_bins(fwd_bins: DataFrame, last_seen: DataFrame, as_of: datet
         z = zscore_bins(series, ["service"], "events", as_of, detect)
         hits = z.filter((F.col("events") < F.col("b_mean"))
                         & (F.try_divide(F.col("b_mean") - F.col("events"), F.col("b_sd")) > Z_THRESHOLD))
-    return hits.join(last_seen, "service", "inner").select(
-        "service",
-        F.col("bin").alias("time_window_start"), _window_end().alias("time_window_end"),
-        F.lit("warning").alias("severity"),
-        F.round(F.abs("z"), 3).alias("anomaly_score"),
-        F.round("b_mean", 2).alias("baseline"),
-        F.col("events").cast("double").alias("actual"),
-        "last_seen", "minutes_since_last_seen",
-        F.lit(None).cast("bigint").alias("total"),
-        F.lit(None).cast("bigint").alias("errors"))
+    return _format_freshness(hits.join(last_seen, "service", "inner"))
 
 
 def forwarder_freshness_drops(logs: DataFrame, as_of: datetime = DEFAULT_AS_OF, lookback: timedelta = timedelta(days=2),
@@ -273,6 +293,19 @@ def forwarder_freshness_drops(logs: DataFrame, as_of: datetime = DEFAULT_AS_OF,
     return out.drop("total", "errors") if fill_gaps else out
 
 
+def _format_failure_spikes(hits: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Signal columns of the detector's firing rows (``keep`` passes extra columns through)."""
+    return hits.select(*(keep or []),
+        "service", "event_type",
+        F.col("bin").alias("time_window_start"), _window_end().alias("time_window_end"),
+        F.when(F.col("events") >= 5, "error").otherwise("warning").alias("severity"),
+        F.round("z", 3).alias("anomaly_score"),
+        F.round("b_mean", 2).alias("baseline"),
+        F.col("events").cast("double").alias("actual"),
+        F.lit(None).cast("bigint").alias("total"),
+        F.lit(None).cast("bigint").alias("errors"))
+
+
 def forwarder_freshness_filled(logs: DataFrame, as_of: datetime = DEFAULT_AS_OF,
                                settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Heartbeat drops with empty bins counted as zero."""
@@ -283,15 +316,7 @@ def _failure_spikes_from_bins(fwd_bins: DataFrame, as_of: datetime, detect: time
     series = fwd_bins.filter(F.col("failed") > 0).select("bin", "service", "event_type", F.col("failed").alias("events"))
     z = zscore_bins(series, ["service", "event_type"], "events", as_of, detect)
     hits = z.filter((F.col("events") > 0) & (F.col("z") > Z_THRESHOLD))
-    return hits.select(
-        "service", "event_type",
-        F.col("bin").alias("time_window_start"), _window_end().alias("time_window_end"),
-        F.when(F.col("events") >= 5, "error").otherwise("warning").alias("severity"),
-        F.round("z", 3).alias("anomaly_score"),
-        F.round("b_mean", 2).alias("baseline"),
-        F.col("events").cast("double").alias("actual"),
-        F.lit(None).cast("bigint").alias("total"),
-        F.lit(None).cast("bigint").alias("errors"))
+    return _format_failure_spikes(hits)
 
 
 def forwarder_failure_spikes(logs: DataFrame, as_of: datetime = DEFAULT_AS_OF, lookback: timedelta = timedelta(days=2),
@@ -347,7 +372,7 @@ def _dims(*fields: Column) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def _as_signal(df: DataFrame, detector: str, dimensions: Column) -> DataFrame:
+def _as_signal(df: DataFrame, detector: str, dimensions: Column, keep: list[str] | None = None) -> DataFrame:
     signal_name, anomaly_type, alert_name = DETECTORS[detector]
     present = set(df.columns)
 
@@ -355,6 +380,7 @@ def _as_signal(df: DataFrame, detector: str, dimensions: Column) -> DataFrame:
         return F.col(name) if name in present else F.lit(None).cast(dtype)
 
     out = df.select(
+        *(keep or []),
         F.col("time_window_start").alias("ingest_timestamp"),
         F.lit(alert_name).alias("alert_name"),
         F.col("severity"),
@@ -459,27 +485,10 @@ def signal_feed(signals: DataFrame, limit: int = 50) -> DataFrame:
     return signals.orderBy(*signal_order()).limit(limit).select(*cols)
 
 
-def materialize_signals(logs: DataFrame, as_of_times: list[datetime], dest: str,
-                        settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Store each evaluation time's signals under ``as_of`` and read the table back.
-
-    Dynamic partition overwrite replaces only the partitions being written,
-    so rerunning a time replaces its rows and leaves other times alone.
-    """
-    spark = logs.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    for t in as_of_times:
-        sig = anomaly_signals(logs, t, settings, ordered=False)
-        (sig.withColumn("as_of", ts_lit(t))
-            .withColumn("as_of_key", utc_text(F.col("as_of"), "yyyyMMddHHmmss"))
-            .coalesce(1)
-            .write.mode("overwrite").partitionBy("as_of_key").parquet(dest))
-    return read_signal_store(spark, dest)
-
-
 def read_signal_store(spark, dest: str) -> DataFrame:
     """Read a stored signal table (``as_of`` plus the 22 signal columns)."""
     schema = T.StructType(SIGNAL_SCHEMA.fields + [T.StructField("as_of", T.TimestampType()),
                                                    T.StructField("as_of_key", T.StringType())])
     df = spark.read.schema(schema).parquet(dest)
     return df.select("as_of", *SIGNAL_COLUMNS)
+
