@@ -96,6 +96,24 @@ def drift_alert(drift: DataFrame, as_of: datetime = DEFAULT_AS_OF, metric: str |
         F.col("window_start_time").desc(), *_asc(["granularity", "slice_key", "slice_value", "column_name"]))
 
 
+def recent_consecutive_drift(logs: DataFrame, as_of: datetime = DEFAULT_AS_OF, hours: int = 2) -> DataFrame:
+    """Consecutive drift of windows starting in ``[as_of - hours, as_of]``, computed from only the logs
+    those windows and their predecessors cover (one widest window before the range onward).
+
+    Every window starting at or after that bound is complete in the restricted
+    scan, so the result equals the rows of a full-history profile.
+    """
+    from logscope.operators.monitor import GRANULARITIES, consecutive_drift, profile_metrics
+
+    end = as_utc(as_of)
+    start = end - timedelta(hours=hours)
+    widest = max(GRANULARITIES.values())
+    first = int(start.timestamp()) // widest * widest - widest
+    rows = logs.filter(F.col("ingest_timestamp") >= F.timestamp_seconds(F.lit(first)))
+    drift = consecutive_drift(profile_metrics(rows))
+    return drift.filter((F.col("window_start_time") >= ts_lit(start)) & (F.col("window_start_time") <= ts_lit(end)))
+
+
 # Check interval of each rule in minutes.
 CHECK_MINUTES = {
     "http_error_spike": 5,
@@ -116,13 +134,12 @@ def evaluate_alerts(logs: DataFrame, as_of: datetime = DEFAULT_AS_OF, settings:
     Each rule's rows are counted by a global aggregate and the eight one-row
     results are unioned, so the whole evaluation is a single Spark job.
     """
-    from logscope.operators.monitor import consecutive_drift, profile_metrics
     from logscope.operators.signals import anomaly_signals
 
     if signals is None:
         signals = anomaly_signals(logs, as_of, settings, ordered=False)
     if drift is None:
-        drift = consecutive_drift(profile_metrics(logs))
+        drift = recent_consecutive_drift(logs, as_of)
     results = {
         "http_error_spike": http_error_spike(logs, as_of, settings=settings),
         "frontend_error_spike": frontend_error_spike(logs, as_of, settings=settings),

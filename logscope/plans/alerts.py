@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logscope.operators import alerts, monitor, signals
+from logscope.operators import alerts, signals
 from logscope.plans.common import load_logs
 
 
@@ -45,8 +45,7 @@ def active_anomaly_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drift_alert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error-rate drift in profile windows of the last 2 hours."""
-    logs = load_logs(spark, tables_dir)
-    return alerts.drift_alert(monitor.consecutive_drift(monitor.profile_metrics(logs)))
+    return alerts.drift_alert(alerts.recent_consecutive_drift(load_logs(spark, tables_dir)))
 
 
 def evaluate_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

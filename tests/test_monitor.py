@@ -55,3 +55,12 @@ def test_refresh_equals_full_recomputation(spark, sf001):
     full_drift = monitor.consecutive_drift(full)
     stored_drift = read_drift_store(spark, paths)
     assert stored_drift.exceptAll(full_drift).count() == 0 and full_drift.exceptAll(stored_drift).count() == 0
+
+
+def test_recent_drift_equals_full_history(spark, sf001):
+    from logscope.operators import alerts
+    logs = load_logs(spark, sf001)
+    full = alerts.drift_alert(monitor.consecutive_drift(monitor.profile_metrics(logs)), metric=None)
+    recent = alerts.drift_alert(alerts.recent_consecutive_drift(logs), metric=None)
+    assert full.count() > 0
+    assert full.exceptAll(recent).count() == 0 and recent.exceptAll(full).count() == 0
