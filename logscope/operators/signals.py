@@ -81,15 +81,13 @@ def fill_empty_bins(series: DataFrame, keys: list[str], metric: str, first_bin:
                     bin_seconds: int = BIN_SECONDS, bin_col: str = "bin") -> DataFrame:
     """Add zero-valued bins so every key present has every bin in ``[first_bin, last_bin]``.
 
-    The bin range is a parameter (bounded by the look-back), so the generated
-    grid is ``keys x bins`` and never grows with the number of log rows.
+    Each key generates its own bin sequence (a bounded generator, no join of
+    all pairs); the range is a parameter bounded by the look-back, so the
+    result is ``keys x bins`` and never grows with the number of log rows.
     """
-    spark = series.sparkSession
-    start_s = int(as_utc(first_bin).timestamp())
-    end_s = int(as_utc(last_bin).timestamp())
-    grid_bins = spark.range(start_s, end_s + 1, bin_seconds).select(F.timestamp_seconds("id").alias(bin_col))
-    key_rows = series.select(*keys).distinct()
-    grid = key_rows.join(F.broadcast(grid_bins), how="inner", on=F.lit(True))
+    grid = series.select(*keys).distinct().select(
+        *keys, F.explode(F.sequence(ts_lit(first_bin), ts_lit(last_bin),
+                                    F.expr(f"INTERVAL {int(bin_seconds)} SECONDS"))).alias(bin_col))
     return (grid.join(series, [*keys, bin_col], "left")
             .withColumn(metric, F.coalesce(F.col(metric), F.lit(0)).cast(series.schema[metric].dataType)))
 
