@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from logscope.config import DEFAULT_AS_OF, DEFAULT_SETTINGS, Settings
 from logscope.functions import has_value, in_window, is_error, is_failure, truthy, ts_lit, utc_text
+from logscope.functions.quantiles import group_quantiles
 from logscope.functions.timebins import as_utc
 from logscope.schema import SIGNAL_COLUMNS
 
@@ -165,15 +166,16 @@ def latency_evidence(top: DataFrame, logs: DataFrame, as_of: datetime = DEFAULT_
     rows = _rank_scoped(sig, req, prior_start, end, settings, use_route=True)
     recent = F.col("ingest_timestamp") >= ts_lit(recent_start)
     sha_ok = recent & has_value("deployment_sha")
+    q = group_quantiles(rows.withColumn("_recent", recent), ["rank", "_recent"], "duration_ms", [0.95], ["p95"])
+    pct = q.groupBy("rank").agg(F.max(F.when(F.col("_recent"), F.col("p95"))).alias("p95_recent"),
+                                F.max(F.when(~F.col("_recent"), F.col("p95"))).alias("p95_prior"))
     agg = rows.groupBy("rank").agg(
-        F.percentile(F.when(recent, F.col("duration_ms")), F.lit(0.95)).cast("double").alias("p95_recent"),
-        F.percentile(F.when(~recent, F.col("duration_ms")), F.lit(0.95)).cast("double").alias("p95_prior"),
         F.count_if(recent).alias("requests_recent"),
         F.count_if(~recent).alias("requests_prior"),
         F.max_by(F.when(sha_ok, F.col("deployment_sha")), F.when(sha_ok, F.struct("ingest_timestamp", "deployment_sha"))).alias("running_sha"))
     lat = latency_signals if latency_signals is not None else latency_anomalies(logs, as_of, settings=settings)
     began = lat.groupBy("service", "route").agg(F.min("time_window_start").alias("spike_started"))
-    out = (sig.select("rank", "service", "route").join(agg, "rank", "left")
+    out = (sig.select("rank", "service", "route").join(agg, "rank", "left").join(pct, "rank", "left")
            .join(F.broadcast(began) if latency_signals is not None else began, ["service", "route"], "left"))
     return out.select(F.col("rank").cast("int"), "p95_recent", "p95_prior",
                       F.coalesce("requests_recent", F.lit(0)).cast("bigint").alias("requests_recent"),

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from logscope.config import DEFAULT_AS_OF
 from logscope.functions import bin_start, is_error, truthy, utc_text
+from logscope.functions.quantiles import MAX_IN_MEMORY_GROUP, exact_quantiles, largest_group
 from logscope.functions.timebins import as_utc, ts_lit
 from logscope.schema import LOG_COLUMNS, PROFILE_KEYS, PROFILE_METRICS
 
@@ -37,12 +38,15 @@ def _windows(granularities) -> Column:
         for g in granularities])
 
 
-def _metric_aggs(extra: dict[str, Column] | None = None) -> list[Column]:
+def _metric_aggs(extra: dict[str, Column] | None = None, with_percentiles: bool = True) -> list[Column]:
     aggs = [
         F.count(F.lit(1)).alias("num_rows"),
         (F.count_if(is_error()) / F.count(F.lit(1))).alias("error_rate"),
         (F.count_if(F.col("status_code") >= 500) / F.count(F.lit(1))).alias("http_5xx_rate"),
-        F.percentile("duration_ms", F.array(F.lit(0.95), F.lit(0.99))).alias("_pct"),
+    ]
+    if with_percentiles:
+        aggs.append(F.percentile("duration_ms", F.array(F.lit(0.95), F.lit(0.99))).alias("_pct"))
+    aggs += [
         # The distinct commits of one window and slice are few, so a set per
         # group avoids the extra expansion Spark plans for distinct aggregates.
         F.size(F.collect_set("deployment_sha")).cast("bigint").alias("deployment_sha_count"),
@@ -71,14 +75,21 @@ def _sliced(df: DataFrame, keys: list[str], slices, aggs: list[Column]) -> DataF
 
 
 def profile_metrics(logs: DataFrame, granularities=DEFAULT_GRANULARITIES, slices=DEFAULT_SLICES,
-                    extra_metrics: dict[str, Column] | None = None) -> DataFrame:
+                    extra_metrics: dict[str, Column] | None = None,
+                    max_in_memory_group: int = MAX_IN_MEMORY_GROUP) -> DataFrame:
     """Row count, error and 5xx shares, exact p95/p99 latency and distinct commits per window and slice.
 
     Each row is expanded once per granularity and once per grouping set before
     the partial aggregate, so the shuffle carries partial results, not rows.
-    Exact percentiles keep each group's values in memory; for very large
-    windows pass ``extra_metrics`` with ``percentile_approx`` instead.
+    The widest unsliced window is the largest percentile group; when it holds
+    more than ``max_in_memory_group`` durations, the percentiles come from the
+    bracketed two-pass method instead of the in-memory aggregate (still exact).
     """
+    widest = max(granularities, key=lambda g: GRANULARITIES[g])
+    big = largest_group(logs.select(bin_start("ingest_timestamp", GRANULARITIES[widest]).alias("_w"), "duration_ms"),
+                        ["_w"], "duration_ms") > max_in_memory_group
+    if big:
+        return _profile_metrics_large(logs, granularities, slices, extra_metrics)
     rows = (logs.select("ingest_timestamp", "severity", "status_code", "duration_ms", "deployment_sha", *slices)
             .withColumn("_w", F.explode(_windows(granularities)))
             .select("_w.granularity", "_w.window_start_time", "severity", "status_code", "duration_ms", "deployment_sha",
@@ -92,6 +103,30 @@ def profile_metrics(logs: DataFrame, granularities=DEFAULT_GRANULARITIES, slices
     return out.select(*PROFILE_KEYS, *PROFILE_METRICS, *extra_cols)
 
 
+def _profile_metrics_large(logs: DataFrame, granularities, slices, extra_metrics) -> DataFrame:
+    """``profile_metrics`` with percentiles from the bracketed method, joined to the other metrics."""
+    rows = (logs.select("ingest_timestamp", "severity", "status_code", "duration_ms", "deployment_sha",
+                        *[F.col(s).cast("string").alias(f"_s_{s}") for s in slices])
+            .withColumn("_w", F.explode(_windows(granularities)))
+            .select("_w.granularity", "_w.window_start_time", "severity", "status_code", "duration_ms", "deployment_sha",
+                    *[f"_s_{s}" for s in slices]))
+    others = _sliced(rows, ["granularity", "window_start_time"], [f"_s_{s}" for s in slices],
+                     _metric_aggs(extra_metrics, with_percentiles=False))
+    others = others.withColumn("slice_key", F.regexp_replace("slice_key", "^_s_", ""))
+    sliced = rows.select("granularity", "window_start_time", "duration_ms", F.explode(F.array(
+        F.struct(F.lit(None).cast("string").alias("slice_key"), F.lit(None).cast("string").alias("slice_value")),
+        *[F.struct(F.lit(s).alias("slice_key"), F.col(f"_s_{s}").alias("slice_value")) for s in slices])).alias("_sl")
+    ).select("granularity", "window_start_time", "_sl.slice_key", "_sl.slice_value", "duration_ms")
+    q = exact_quantiles(sliced, PROFILE_KEYS, "duration_ms", [0.95, 0.99], ["p95_duration_ms", "p99_duration_ms"])
+    cond = F.lit(True)
+    for k in PROFILE_KEYS:
+        cond = cond & F.col(f"o.{k}").eqNullSafe(F.col(f"q.{k}"))
+    out = others.alias("o").join(q.alias("q"), cond, "left").select(
+        "o.*", F.col("q.p95_duration_ms").alias("p95_duration_ms"), F.col("q.p99_duration_ms").alias("p99_duration_ms"))
+    extra_cols = list((extra_metrics or {}).keys())
+    return out.select(*PROFILE_KEYS, *PROFILE_METRICS, *extra_cols)
+
+
 def snapshot_metrics(baseline_logs: DataFrame, slices=DEFAULT_SLICES) -> DataFrame:
     """The profile metrics over a whole snapshot, per slice, without windows."""
     rows = baseline_logs.select("severity", "status_code", "duration_ms", "deployment_sha", "ingest_timestamp",

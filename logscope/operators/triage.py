@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from logscope.config import DEFAULT_AS_OF, DEFAULT_SETTINGS, Settings
 from logscope.functions import bin_start, in_window, is_error, is_failed_forwarder, is_healthy_forwarder, truthy
+from logscope.functions.quantiles import group_quantiles
 from logscope.functions.timebins import as_utc
 from logscope.operators import views
 
@@ -80,15 +81,20 @@ def slowest_routes(logs: DataFrame, as_of: datetime = DEFAULT_AS_OF, n: int = 25
                    approximate: bool = False, accuracy: int = 10000, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Route and service pairs with the highest 95th-percentile duration over the last day.
 
-    The exact percentile keeps each group's values in memory; ``approximate``
-    switches to a bounded-memory quantile sketch whose rank error is
-    ``1 / accuracy`` of the group size.
+    The exact percentile checks the largest group first and switches to the
+    bracketed two-pass method when one group is too large to hold in memory;
+    ``approximate`` uses a quantile sketch whose rank error is ``1 / accuracy``
+    of the group size.
     """
     start, end = _last(as_of, hours=hours)
     req = views.http_requests(logs).filter(in_window(start, end, settings) & F.col("duration_ms").isNotNull())
-    p95 = (F.percentile_approx("duration_ms", 0.95, accuracy) if approximate
-           else F.percentile("duration_ms", F.lit(0.95))).cast("double")
-    out = req.groupBy("route", "service").agg(p95.alias("p95_ms"), F.count(F.lit(1)).alias("request_count"))
+    if approximate:
+        out = req.groupBy("route", "service").agg(
+            F.percentile_approx("duration_ms", 0.95, accuracy).cast("double").alias("p95_ms"),
+            F.count(F.lit(1)).alias("request_count"))
+    else:
+        q = group_quantiles(req, ["route", "service"], "duration_ms", [0.95], ["p95_ms"])
+        out = q.select("route", "service", "p95_ms", F.col("count").alias("request_count"))
     return ranked(out, [F.col("p95_ms").desc(), F.col("request_count").desc(), *_asc(["route", "service"])], n)
 
 

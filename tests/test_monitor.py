@@ -64,3 +64,11 @@ def test_recent_drift_equals_full_history(spark, sf001):
     recent = alerts.drift_alert(alerts.recent_consecutive_drift(logs), metric=None)
     assert full.count() > 0
     assert full.exceptAll(recent).count() == 0 and recent.exceptAll(full).count() == 0
+
+
+def test_large_group_path_equals_in_memory_path(spark, odd):
+    logs = load_logs(spark, odd)
+    small = monitor.profile_metrics(logs)
+    large = monitor.profile_metrics(logs, max_in_memory_group=0)
+    assert large.count() == small.count()
+    assert_same_rows(rows_of(large.toPandas()), rows_of(small.toPandas()))
