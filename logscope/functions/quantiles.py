@@ -31,7 +31,7 @@ def _key_match(keys: list[str], left: str, right: str) -> Column:
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float], names: list[str],
-                    accuracy: int = 10000) -> DataFrame:
+                    accuracy: int = 10000, max_broadcast_rows: int = 1_000_000) -> DataFrame:
     """One row per group with ``count`` of non-NULL values and one column per quantile (NULL if none).
 
     Results equal ``percentile(value, p)`` (position ``p x (n - 1)``, linear
@@ -53,7 +53,11 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
     pos = F.col("_p") * (F.col("_n") - 1)
     brackets = brackets.withColumn("_klo", F.floor(pos)).withColumn("_khi", F.ceil(pos))
 
-    joined = rows.alias("r").join(brackets.alias("b"), _key_match(keys, "r", "b"), "inner").select(
+    # One bracket row per group and quantile: broadcast it when its size is known
+    # to be small, so a hot group's rows never meet in a single join task.
+    n_brackets = stats.count() * k
+    side = F.broadcast(brackets) if n_brackets <= max_broadcast_rows else brackets
+    joined = rows.alias("r").join(side.alias("b"), _key_match(keys, "r", "b"), "inner").select(
         *[F.col(f"b.{c}").alias(c) for c in keys], "b._i", "b._p", "b._n", "b._klo", "b._khi", "b._lo", "b._hi", "r._v")
     below = (joined.groupBy(*keys, "_i").agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below")))
     inside = (joined.filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))

@@ -34,14 +34,23 @@ def read_logs(spark: SparkSession, path: str, since: date | None = None) -> Data
     return df
 
 
-def append_logs(logs: DataFrame, dest: str) -> None:
+def spread_key() -> Column:
+    """A per-row hash used as the last range-partitioning key, so one hot date or
+    (service, event type, severity) group is split over several tasks."""
+    return F.xxhash64(*[F.col(c) for c in LOG_COLUMNS])
+
+
+def append_logs(logs: DataFrame, dest: str, partitions: int | None = None) -> None:
     """Append typed log rows to a table partitioned by ``log_date``.
 
-    Rows are clustered by date before the write so each task writes few files;
-    nothing is deduplicated, so appending a batch twice stores it twice.
+    Rows are range-partitioned by (log_date, row hash) before the write, so
+    each task writes one or two dates and a busy day is spread over many
+    tasks; nothing is deduplicated, so appending a batch twice stores it twice.
     """
+    spark = logs.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     (logs.select(*LOG_COLUMNS)
-        .repartition("log_date")
+        .repartitionByRange(n, F.col("log_date"), spread_key())
         .write.mode("append").partitionBy("log_date").parquet(dest))
 
 
@@ -68,16 +77,17 @@ def dedupe_logs(logs: DataFrame) -> DataFrame:
 def compact_logs(logs: DataFrame, dest: str, files_per_date: int = 1) -> DataFrame:
     """Write a compacted copy of the log table to ``dest`` and return it read back.
 
-    Range partitioning on (log_date, service, event_type, severity) gives
-    large files each holding a contiguous slice of the sort order; the sort
-    within partitions clusters rows for min/max skipping. The source is never
-    touched.
+    Range partitioning on (log_date, service, event_type, severity, row hash)
+    gives large files each holding a contiguous slice of the sort order, and
+    the trailing hash splits a hot group over several files; the sort within
+    partitions clusters rows for min/max skipping. The source is never touched.
     """
     spark = logs.sparkSession
     n_dates = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    keys = [F.col("log_date"), F.col("service"), F.col("event_type"), F.col("severity")]
     (logs.select(*LOG_COLUMNS)
-        .repartitionByRange(n_dates * max(1, files_per_date), "log_date", "service", "event_type", "severity")
-        .sortWithinPartitions("log_date", "service", "event_type", "severity")
+        .repartitionByRange(n_dates * max(1, files_per_date), *keys, spread_key())
+        .sortWithinPartitions(*keys)
         .write.mode("errorifexists").partitionBy("log_date").parquet(dest))
     return read_logs(spark, dest)
 
