@@ -96,7 +96,11 @@ def _slide(series: DataFrame, base_keys: list[str], full: str, edge: str, lookba
                 idx.append(i), ts.append(int(t)), edges.append(bool(at_t)), means.append(mean), sds.append(sd)
                 zs.append((m - mean) / sd)
         out = pdf.iloc[idx].reset_index(drop=True)
-        out["_t"], out["_edge"], out["b_mean"], out["b_sd"], out["z"] = ts, edges, means, sds, zs
+        out["_t"] = pd.Series(ts, dtype="int64")
+        out["_edge"] = pd.Series(edges, dtype="bool")
+        out["b_mean"] = pd.Series(means, dtype="float64")
+        out["b_sd"] = pd.Series(sds, dtype="float64")
+        out["z"] = pd.Series(zs, dtype="float64")
         return out[[f.name for f in schema.fields]]
 
     present = F.lit(True)
@@ -128,6 +132,38 @@ def _http_series(logs: DataFrame, lo: datetime, hi: datetime, settings: Settings
         F.percentile(F.when(edge & timed, F.col("duration_ms")), F.lit(0.95)).cast("double").alias("p95_e"))
 
 
+def build_bins(logs: DataFrame, times: list[datetime], settings: Settings = DEFAULT_SETTINGS) -> dict[str, DataFrame]:
+    """Scan the logs once per detector family and keep the binned tables the detectors need for ``times``.
+
+    Each table is small (keys x bins) and checkpointed, so evaluating the
+    times in several chunks never scans the logs again.
+    """
+    secs = sorted({_epoch(t) for t in times})
+    tz = as_utc(times[0]).tzinfo
+    first, last = datetime.fromtimestamp(secs[0], tz), datetime.fromtimestamp(secs[-1], tz)
+    two_days, week = timedelta(days=2), timedelta(days=7)
+    edge = _at_bin_start()
+    errs = views.application_errors(logs).filter(
+        in_window(first - two_days, last, settings) & F.col("service").isNotNull() & F.col("error_signature").isNotNull())
+    fwd = views.forwarder_health(logs, settings).filter(in_window(first - two_days, last, settings))
+    healthy_all = views.forwarder_health(logs, settings).filter(is_healthy_forwarder() & in_window(None, last, settings))
+    deploy_rows = views.deployments(logs).filter(
+        in_window(first - week, last, settings) & F.col("service").isNotNull() & F.col("deployment_sha").isNotNull())
+    tables = {
+        "http": _http_series(logs, first - week, last, settings),
+        "sig": errs.groupBy(_bin_s().alias("_bs"), "service", "route", "error_type", "error_signature").agg(
+            F.count(F.lit(1)).cast("double").alias("occ"), F.count_if(edge).cast("double").alias("occ_e")),
+        "fwd": fwd.groupBy(_bin_s().alias("_bs"), "service", "event_type").agg(
+            F.count_if(is_healthy_forwarder()).alias("healthy"), F.count_if(is_failed_forwarder()).alias("failed"),
+            F.count_if(edge & is_healthy_forwarder()).alias("healthy_e"), F.count_if(edge & is_failed_forwarder()).alias("failed_e")),
+        "seen": healthy_all.groupBy(_bin_s().alias("_bs"), "service").agg(
+            F.max("ingest_timestamp").alias("max_ts"), F.count_if(edge).alias("at_start")),
+        "deploy": deploy_rows.groupBy(_bin_s().alias("_bs"), "service", "deployment_sha").agg(
+            F.min("ingest_timestamp").alias("min_ts"), F.count_if(edge).alias("at_start")),
+    }
+    return {name: df.checkpoint(eager=True) for name, df in tables.items()}
+
+
 def signals_over_time(logs: DataFrame, times: list[datetime], settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """``as_of`` plus the 22 signal columns for every evaluation time in ``times``.
 
@@ -135,16 +171,26 @@ def signals_over_time(logs: DataFrame, times: list[datetime], settings: Settings
     ``signals.anomaly_signals(logs, t)`` for each ``t``.
     """
     if not times:
-        return S.empty_signals(logs.sparkSession).withColumn("as_of", F.lit(None).cast("timestamp")).select("as_of", *SIGNAL_COLUMNS)
-    secs = sorted({_epoch(t) for t in times})
-    if any(s % BIN for s in secs):
+        return _no_signals(logs.sparkSession)
+    _check_grid(times)
+    return signals_from_bins(build_bins(logs, times, settings), times)
+
+
+def _no_signals(spark) -> DataFrame:
+    return S.empty_signals(spark).withColumn("as_of", F.lit(None).cast("timestamp")).select("as_of", *SIGNAL_COLUMNS)
+
+
+def _check_grid(times: list[datetime]) -> None:
+    if any(_epoch(t) % BIN for t in times):
         raise ValueError("evaluation times must lie on the 5-minute grid")
-    first, last = datetime.fromtimestamp(secs[0], as_utc(times[0]).tzinfo), datetime.fromtimestamp(secs[-1], as_utc(times[0]).tzinfo)
-    two_days, week, fifteen, thirty = timedelta(days=2), timedelta(days=7), timedelta(minutes=15), timedelta(minutes=30)
-    keep = ["as_of"]
 
-    http = _http_series(logs, first - week, last, settings).checkpoint(eager=True)
 
+def signals_from_bins(bins: dict[str, DataFrame], times: list[datetime]) -> DataFrame:
+    """The signals at ``times`` from binned tables built by ``build_bins`` for the same or a wider span."""
+    secs = sorted({_epoch(t) for t in times})
+    two_days, week, fifteen, thirty = timedelta(days=2), timedelta(days=7), timedelta(minutes=15), timedelta(minutes=30)
+    keep = ["as_of"]
+    http = bins["http"]
     # Error rate per (service, route).
     rate = http.filter(F.col("service").isNotNull() & F.col("route").isNotNull()).select(
         "_bs", "service", "route", "total", "errors", "total_e", "errors_e",
@@ -166,12 +212,7 @@ def signals_over_time(logs: DataFrame, times: list[datetime], settings: Settings
     z2 = S._format_latency(z2.filter((F.col("total") >= 20) & (F.col("p95") >= 1000) & (F.col("z") > S.Z_THRESHOLD)), keep)
 
     # Error signatures per (service, route, error type, signature); baseline pools routes.
-    edge = _at_bin_start()
-    errs = views.application_errors(logs).filter(
-        in_window(first - two_days, last, settings) & F.col("service").isNotNull() & F.col("error_signature").isNotNull())
-    sig = errs.groupBy(_bin_s().alias("_bs"), "service", "route", "error_type", "error_signature").agg(
-        F.count(F.lit(1)).cast("double").alias("occ"), F.count_if(edge).cast("double").alias("occ_e"))
-    sig = sig.withColumn("occ_e", F.when(F.col("occ_e") > 0, F.col("occ_e")))
+    sig = bins["sig"].withColumn("occ_e", F.when(F.col("occ_e") > 0, F.col("occ_e")))
     z3 = _with_time(_slide(sig, ["service", "error_type", "error_signature"], "occ", "occ_e", two_days, fifteen, secs,
                            F.col("occ") >= 3))
     z3 = z3.select("as_of", "bin", "service", "route", "error_type", "error_signature", "b_mean", "z",
@@ -179,11 +220,7 @@ def signals_over_time(logs: DataFrame, times: list[datetime], settings: Settings
     z3 = S._format_signature(z3.filter((F.col("occurrences") >= 3) & (F.col("z") > S.Z_THRESHOLD)), keep)
 
     # Forwarder bins: healthy and failed counts.
-    fwd = views.forwarder_health(logs, settings).filter(in_window(first - two_days, last, settings))
-    fwd_bins = fwd.groupBy(_bin_s().alias("_bs"), "service", "event_type").agg(
-        F.count_if(is_healthy_forwarder()).alias("healthy"), F.count_if(is_failed_forwarder()).alias("failed"),
-        F.count_if(edge & is_healthy_forwarder()).alias("healthy_e"), F.count_if(edge & is_failed_forwarder()).alias("failed_e"))
-    fwd_bins = fwd_bins.checkpoint(eager=True)
+    fwd_bins = bins["fwd"]
 
     healthy = (fwd_bins.groupBy("_bs", "service").agg(F.sum("healthy").cast("double").alias("events"),
                                                       F.sum("healthy_e").cast("double").alias("events_e"))
@@ -191,7 +228,7 @@ def signals_over_time(logs: DataFrame, times: list[datetime], settings: Settings
     z4 = _with_time(_slide(healthy, ["service"], "events", "events_e", two_days, fifteen, secs))
     z4 = z4.select("as_of", "bin", "service", "b_mean", "b_sd", "z", _pick("events", "events_e").alias("events"))
     z4 = z4.filter((F.col("events") < F.col("b_mean")) & (F.try_divide(F.col("b_mean") - F.col("events"), F.col("b_sd")) > S.Z_THRESHOLD))
-    z4 = S._format_freshness(z4.join(_last_seen_over_time(logs, secs, last, settings), ["service", "as_of"], "inner"), keep)
+    z4 = S._format_freshness(z4.join(_last_seen_over_time(bins["seen"], secs), ["service", "as_of"], "inner"), keep)
 
     failed = fwd_bins.filter((F.col("failed") > 0)).select(
         "_bs", "service", "event_type", F.col("failed").cast("double").alias("events"),
@@ -210,7 +247,7 @@ def signals_over_time(logs: DataFrame, times: list[datetime], settings: Settings
     z6 = z6.select("as_of", "bin", "service", "b_mean", "z", _pick("total", "total_e").alias("total"),
                    _pick("errors", "errors_e").alias("errors"), _pick("rate", "rate_e").alias("rate"))
     z6 = z6.filter((F.col("total") >= 20) & (F.col("z") > S.Z_THRESHOLD))
-    deploys = _deployments_over_time(logs, secs, first - week, last, settings)
+    deploys = _deployments_over_time(bins["deploy"], secs)
     j = z6.alias("h").join(deploys.alias("d"), (F.col("h.service") == F.col("d.service")) & (F.col("h.as_of") == F.col("d.as_of"))
                            & (F.col("d.deployed_at") <= F.col("h.bin"))
                            & (F.col("h.bin") <= F.col("d.deployed_at") + F.expr("INTERVAL 2 HOURS")), "inner")
@@ -237,12 +274,8 @@ def signals_over_time(logs: DataFrame, times: list[datetime], settings: Settings
     return out.select("as_of", *SIGNAL_COLUMNS)
 
 
-def _last_seen_over_time(logs: DataFrame, secs: list[int], last: datetime, settings: Settings) -> DataFrame:
+def _last_seen_over_time(bins: DataFrame, secs: list[int]) -> DataFrame:
     """Latest healthy forwarder time at or before each evaluation time, per service (all history)."""
-    edge = _at_bin_start()
-    rows = views.forwarder_health(logs, settings).filter(is_healthy_forwarder() & in_window(None, last, settings))
-    bins = rows.groupBy(_bin_s().alias("_bs"), "service").agg(
-        F.max("ingest_timestamp").alias("max_ts"), F.count_if(edge).alias("at_start"))
     wanted = np.array(secs, dtype=np.int64)
     schema = "service string, _t long, last_seen timestamp"
 
@@ -259,20 +292,18 @@ def _last_seen_over_time(logs: DataFrame, secs: list[int], last: datetime, setti
                 seen = pd.Timestamp(int(t), unit="s", tz="UTC")
             if seen is not None and not pd.isna(seen):
                 out_t.append(int(t)), out_seen.append(seen)
-        return pd.DataFrame({"service": pdf["service"].iloc[0] if len(pdf) else None, "_t": out_t,
-                             "last_seen": pd.to_datetime(pd.Series(out_seen, dtype="object"), utc=True)})
+        n = len(out_t)
+        return pd.DataFrame({"service": pd.Series([pdf["service"].iloc[0]] * n, dtype="object"),
+                             "_t": pd.Series(out_t, dtype="int64"),
+                             "last_seen": pd.Series(pd.to_datetime(out_seen, utc=True), dtype="datetime64[ns, UTC]")})
 
     seen = bins.filter(F.col("service").isNotNull()).groupBy("service").applyInPandas(lookup, schema)
     return seen.select("service", F.timestamp_seconds("_t").alias("as_of"), "last_seen",
                        F.floor((F.col("_t") - F.unix_seconds("last_seen")) / 60).cast("int").alias("minutes_since_last_seen"))
 
 
-def _deployments_over_time(logs: DataFrame, secs: list[int], lo: datetime, hi: datetime, settings: Settings) -> DataFrame:
+def _deployments_over_time(bins: DataFrame, secs: list[int]) -> DataFrame:
     """Per evaluation time, each (service, commit) deployed within the week before it and its first time in that week."""
-    edge = _at_bin_start()
-    rows = views.deployments(logs).filter(in_window(lo, hi, settings) & F.col("service").isNotNull() & F.col("deployment_sha").isNotNull())
-    bins = rows.groupBy(_bin_s().alias("_bs"), "service", "deployment_sha").agg(
-        F.min("ingest_timestamp").alias("min_ts"), F.count_if(edge).alias("at_start"))
     wanted = np.array(secs, dtype=np.int64)
     week = 7 * 86400
     schema = "service string, deployment_sha string, _t long, deployed_at timestamp"
@@ -289,8 +320,10 @@ def _deployments_over_time(logs: DataFrame, secs: list[int], lo: datetime, hi: d
             elif hi_i < len(bs) and bs[hi_i] == t and pdf["at_start"].iloc[hi_i] > 0:
                 out_t.append(int(t)), out_at.append(pd.Timestamp(int(t), unit="s", tz="UTC"))
         n = len(out_t)
-        return pd.DataFrame({"service": [pdf["service"].iloc[0]] * n, "deployment_sha": [pdf["deployment_sha"].iloc[0]] * n,
-                             "_t": out_t, "deployed_at": pd.to_datetime(pd.Series(out_at, dtype="object"), utc=True)})
+        return pd.DataFrame({"service": pd.Series([pdf["service"].iloc[0]] * n, dtype="object"),
+                             "deployment_sha": pd.Series([pdf["deployment_sha"].iloc[0]] * n, dtype="object"),
+                             "_t": pd.Series(out_t, dtype="int64"),
+                             "deployed_at": pd.Series(pd.to_datetime(out_at, utc=True), dtype="datetime64[ns, UTC]")})
 
     out = bins.groupBy("service", "deployment_sha").applyInPandas(lookup, schema)
     return out.select("service", "deployment_sha", F.timestamp_seconds("_t").alias("as_of"), "deployed_at")
@@ -320,13 +353,15 @@ def materialize_signals(logs: DataFrame, as_of_times: list[datetime], dest: str,
     return S.read_signal_store(logs.sparkSession, dest)
 
 
-def backfill_signals(logs: DataFrame, start: datetime, end: datetime, dest: str, chunk: int = 96,
+def backfill_signals(logs: DataFrame, start: datetime, end: datetime, dest: str, chunk: int = 145,
                      settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Replay the detectors at every 5-minute time from ``start`` to ``end`` and store each time's signals.
 
-    Times are processed in chunks; after a chunk's signals are committed its
-    times are recorded in ``dest/done``, so a restarted run computes only the
-    missing times, and partition overwrite keeps a repeated time from doubling.
+    The logs are scanned once per run into small binned tables; the times are
+    then evaluated in chunks from those tables. After a chunk's signals are
+    committed its times are recorded in ``dest/done``, so a restarted run
+    computes only the missing times, and partition overwrite keeps a repeated
+    time from doubling.
     """
     spark = logs.sparkSession
     done_path, store_path = f"{dest}/done", f"{dest}/signals"
@@ -335,11 +370,12 @@ def backfill_signals(logs: DataFrame, start: datetime, end: datetime, dest: str,
     except Exception:
         done = set()
     todo = [t for t in evaluation_times(start, end) if _epoch(t) not in done]
+    bins = build_bins(logs, todo, settings) if todo else None
     for i in range(0, len(todo), chunk):
         part = todo[i:i + chunk]
-        _store(signals_over_time(logs, part, settings), store_path)
+        _store(signals_from_bins(bins, part), store_path)
         spark.createDataFrame([(t,) for t in part], "as_of timestamp").coalesce(1).write.mode("append").parquet(done_path)
     try:
         return S.read_signal_store(spark, store_path)
     except Exception:
-        return S.empty_signals(spark).withColumn("as_of", F.lit(None).cast("timestamp")).select("as_of", *SIGNAL_COLUMNS)
+        return _no_signals(spark)
