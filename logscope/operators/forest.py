@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 from logscope.config import DEFAULT_AS_OF
 from logscope.functions.timebins import as_utc, ts_lit
 from logscope.schema import FEATURES
+from logscope.session import ship_package
 
 NODE_SCHEMA = T.StructType([
     T.StructField("tree_id", T.IntegerType()),
@@ -136,6 +137,7 @@ def _row_key() -> F.Column:
 def fit_forest(std_features: DataFrame, trees: int = 200, max_samples: int = 256, seed: int = 42,
                oversample: float = 3.0) -> tuple[DataFrame, int]:
     """Train the forest on standardized features; returns (node table, sample size)."""
+    ship_package(std_features.sparkSession)
     n = std_features.count()
     sample_size = int(min(max_samples, n))
     rate = 1.0 if n == 0 else min(1.0, oversample * sample_size / n)
@@ -199,6 +201,7 @@ def _path_lengths(x: np.ndarray, m: dict[str, np.ndarray]) -> np.ndarray:
 def score_rows(std: DataFrame, nodes: DataFrame, sample_size: int, zcols: list[str]) -> DataFrame:
     """Add ``anomaly_score = -2^(-mean path / c(sample size))`` (lower is more anomalous)."""
     spark = std.sparkSession
+    ship_package(spark)
     bc = spark.sparkContext.broadcast(_model_arrays(nodes))
     norm = average_path_length(sample_size) or 1.0
     schema = T.StructType(std.schema.fields + [T.StructField("anomaly_score", T.DoubleType())])

@@ -23,6 +23,7 @@ from logscope.functions import bin_start, is_error, truthy, utc_text
 from logscope.functions.quantiles import MAX_IN_MEMORY_GROUP, exact_quantiles, largest_group
 from logscope.functions.timebins import as_utc, ts_lit
 from logscope.schema import LOG_COLUMNS, PROFILE_KEYS, PROFILE_METRICS
+from logscope.session import ship_package
 
 # Supported window lengths in seconds.
 GRANULARITIES = {"5 minutes": 300, "1 hour": 3600, "1 day": 86400}
@@ -350,6 +351,7 @@ def drift_tests(logs: DataFrame, granularity: str = "1 hour") -> DataFrame:
     distinct durations with their counts, so ties collapse before the
     cumulative sums.
     """
+    ship_package(logs.sparkSession)
     seconds = GRANULARITIES[granularity]
     win = bin_start("ingest_timestamp", seconds)
     base = logs.select(win.alias("w"), "severity", "duration_ms")

@@ -31,6 +31,7 @@ from logscope.functions.timebins import as_utc
 from logscope.operators import signals as S
 from logscope.operators import views
 from logscope.schema import SIGNAL_COLUMNS
+from logscope.session import ship_package
 
 BIN = S.BIN_SECONDS
 
@@ -138,6 +139,7 @@ def build_bins(logs: DataFrame, times: list[datetime], settings: Settings = DEFA
     Each table is small (keys x bins) and checkpointed, so evaluating the
     times in several chunks never scans the logs again.
     """
+    ship_package(logs.sparkSession)
     secs = sorted({_epoch(t) for t in times})
     tz = as_utc(times[0]).tzinfo
     first, last = datetime.fromtimestamp(secs[0], tz), datetime.fromtimestamp(secs[-1], tz)
