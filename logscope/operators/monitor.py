@@ -293,7 +293,7 @@ def _normal_sf2(z: Column) -> Column:
     poly = F.lit(coeffs[-1])
     for c in reversed(coeffs[:-1]):
         poly = F.lit(c) + t * poly
-    return t * F.exp(-x * x + poly)
+    return F.least(F.lit(1.0), F.greatest(F.lit(0.0), t * F.exp(-x * x + poly)))
 
 
 def _kolmogorov_sf(lam: Column) -> Column:
@@ -343,6 +343,34 @@ def _chi2_sf(stat: pd.Series, dof: pd.Series) -> pd.Series:
                       else _gammq(float(d) / 2.0, float(s) / 2.0) for s, d in zip(stat, dof)], dtype="float64")
 
 
+def _ecdf_gaps(cells: DataFrame) -> DataFrame:
+    """Largest gap between two empirical distributions per pair: ``pair, d, m1, m0``.
+
+    ``cells`` holds (pair, duration_ms, c1, c0): counts of each distinct value
+    in the current and previous window. The cells are range-partitioned by
+    (pair, value) and each row's partition id is frozen by a checkpoint; the
+    counts before each partition come from a small per-partition table, so
+    the running sums walk one partition's slice at a time and no pair, however
+    large, is sorted in a single task.
+    """
+    n = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (cells.repartitionByRange(n, "pair", "duration_ms")
+              .withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True))
+    per_part = ranged.groupBy("pair", "_pid").agg(F.sum("c1").alias("p1"), F.sum("c0").alias("p0"))
+    before = Window.partitionBy("pair").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("pair")
+    offsets = per_part.select(
+        "pair", "_pid",
+        F.coalesce(F.sum("p1").over(before), F.lit(0)).alias("o1"), F.coalesce(F.sum("p0").over(before), F.lit(0)).alias("o0"),
+        F.sum("p1").over(whole).alias("m1"), F.sum("p0").over(whole).alias("m0"))
+    run = Window.partitionBy("pair", "_pid").orderBy("duration_ms").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    walked = ranged.join(offsets, ["pair", "_pid"], "inner").select(
+        "pair", "m1", "m0",
+        F.abs(F.try_divide(F.col("o1") + F.sum("c1").over(run), F.col("m1"))
+              - F.try_divide(F.col("o0") + F.sum("c0").over(run), F.col("m0"))).alias("gap"))
+    return walked.groupBy("pair").agg(F.max("gap").alias("d"), F.first("m1").alias("m1"), F.first("m0").alias("m0"))
+
+
 def drift_tests(logs: DataFrame, granularity: str = "1 hour") -> DataFrame:
     """Two-proportion z (error share), chi-square (severity mix) and Kolmogorov-Smirnov
     (durations) between each non-empty window and the non-empty window before it.
@@ -396,13 +424,8 @@ def drift_tests(logs: DataFrame, granularity: str = "1 hour") -> DataFrame:
     dur_cells = (dur_sides.groupBy("pair", "duration_ms")
                  .agg(F.sum(F.when(F.col("cur") == 1, F.col("k")).otherwise(0)).alias("c1"),
                       F.sum(F.when(F.col("cur") == 0, F.col("k")).otherwise(0)).alias("c0")))
-    ww = Window.partitionBy("pair")
-    run = Window.partitionBy("pair").orderBy("duration_ms").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ecdf = (dur_cells
-            .withColumn("m1", F.sum("c1").over(ww)).withColumn("m0", F.sum("c0").over(ww))
-            .withColumn("gap", F.abs(F.try_divide(F.sum("c1").over(run), F.col("m1")) - F.try_divide(F.sum("c0").over(run), F.col("m0")))))
-    ks = (ecdf.groupBy("pair").agg(F.max("gap").alias("d"), F.first("m1").alias("m1"), F.first("m0").alias("m0"))
-          .join(pairs.select(F.col("w").alias("pair"), "pw"), "pair", "inner"))
+    ecdf = _ecdf_gaps(dur_cells)
+    ks = ecdf.join(pairs.select(F.col("w").alias("pair"), "pw"), "pair", "inner")
     valid = (F.col("m1") > 0) & (F.col("m0") > 0)
     lam = F.col("d") * F.sqrt(F.col("m1") * F.col("m0") / (F.col("m1") + F.col("m0")))
     ks_out = ks.select(F.col("pair").alias("w"), "pw", F.lit("duration_ms").alias("column_name"),
