@@ -20,15 +20,20 @@ from logscope.schema import LOG_COLUMNS
 from logscope.sources import landing
 
 
-def read_landing_files(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming lines of the export files: file_path, line_number, arrived_at, line.
+def read_landing_files(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None,
+                       streaming: bool = True) -> DataFrame:
+    """Lines of the export files: file_path, line_number, arrived_at, line.
 
-    Files are taken oldest first by modification time (their arrival).
+    As a stream, files are taken oldest first by modification time (their
+    arrival); ``streaming=False`` reads the same lines as a batch.
     """
-    reader = (spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
-              .option("latestFirst", "false"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if streaming:
+        reader = (spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+                  .option("latestFirst", "false"))
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = spark.read.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
     files = reader.load(landing_dir).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),

@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 
 from logscope.schema import LANDING_SCHEMA, LOG_SCHEMA
 from logscope.sources import landing
-from logscope.streaming.ingest import run_ingest
+from logscope.streaming.ingest import read_landing_files, run_ingest
 
 ARRIVED = datetime(2024, 1, 30, 12, tzinfo=timezone.utc)
 # Made-up export lines covering the dirty forms the parser must handle.
@@ -73,3 +73,6 @@ def test_stream_equals_batch_across_restart(spark):
     batch = landing.normalize_landing(lines_frame(spark), keep_position=False)
     assert stream.count() == batch.count() == 6
     assert stream.exceptAll(batch).count() == 0
+    files = read_landing_files(spark, land, streaming=False)
+    assert files.count() == len(LINES)
+    assert sorted(r.line for r in files.collect()) == sorted(LINES)
