@@ -99,11 +99,13 @@ def run_incident_cycle(logs: DataFrame, repos: DataFrame, sent: DataFrame, as_of
     last_hour = incidents.evidence_last_hour(top, logs, as_of, settings=settings).checkpoint(eager=True)
     evidence = incidents.evidence_text(rows, last_hour)
     questions = incidents.evidence_question(top)
-    routed = incidents.route_incidents(top, repos, fallback_repo).checkpoint(eager=True)
-    policy = incidents.classify_policy(top, routed, rows).checkpoint(eager=True)
+    routed = incidents.route_incidents(top, repos, fallback_repo)
+    policy = incidents.classify_policy(top, routed, rows)
     titles = incidents.incident_title(top)
-    reports = incidents.incident_report(top, evidence, policy, as_of, handoff_enabled).checkpoint(eager=True)
+    reports = incidents.incident_report(top, evidence, policy, as_of, handoff_enabled)
     history = sent_history(sent, outbox_dest)
+    # The decision is materialized before it is appended, so the summary below
+    # reports this run's dispatch rather than re-deciding against the new row.
     outbox = incidents.incident_outbox(top, routed, titles, reports, policy, history, as_of, dry_run,
                                        delivery_configured, handoff_enabled).checkpoint(eager=True)
     if outbox_dest is not None:
