@@ -109,27 +109,62 @@ def _format_error_rate(hits: DataFrame, keep: list[str] | None = None) -> DataFr
         F.col("errors").cast("bigint").alias("errors"))
 
 
-def _http_bins(logs: DataFrame, as_of: datetime, lookback: timedelta, wide_lookback: timedelta,
-               settings: Settings) -> DataFrame:
-    """HTTP requests of the wide window per (bin, service, route, inside the narrow window).
+# Candidate key sets up to this size are broadcast to the semi-join.
+MAX_BROADCAST_KEYS = 1_000_000
 
-    One scan serves the error-rate, latency and post-deployment detectors: the
-    narrow-window flag is part of the key, so a bin cut by the narrow window's
-    start splits into an inside and an outside group and all three stay exact.
+
+def detection_candidates(rows: DataFrame, keys: list[str], as_of: datetime, detect: timedelta, gate: Column) -> DataFrame:
+    """Keys with at least one detection bin (starting at or after ``as_of - detect``) that passes ``gate``.
+
+    Only such keys can fire, and the detection window is a few minutes, so
+    this small set prunes the look-back aggregation (routes with raw ids
+    otherwise make the binned table nearly as large as the rows).
     """
     end = as_utc(as_of)
-    narrow = F.col("ingest_timestamp") >= ts_lit(end - lookback)
+    recent = rows.filter(F.col("ingest_timestamp") >= ts_lit(end - detect))
+    series_keys = [k for k in recent.columns if k in ("service", "route", "error_type", "error_signature")]
+    per_bin = (recent.groupBy(bin_start("ingest_timestamp", BIN_SECONDS).alias("bin"), *series_keys)
+               .agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("duration_ms") >= 0).alias("timed"))
+               if "duration_ms" in recent.columns else
+               recent.groupBy(bin_start("ingest_timestamp", BIN_SECONDS).alias("bin"), *series_keys)
+               .agg(F.count(F.lit(1)).alias("total")))
+    return per_bin.filter((F.col("bin") >= ts_lit(end - detect)) & gate).select(*keys).distinct()
+
+
+def _semi_join(rows: DataFrame, candidates: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows whose keys are candidates; the candidate set is broadcast when its counted size allows."""
+    cands = candidates.checkpoint(eager=True)
+    side = F.broadcast(cands) if cands.count() <= MAX_BROADCAST_KEYS else cands
+    return rows.join(side, keys, "left_semi")
+
+
+def _route_bins(logs: DataFrame, as_of: datetime, lookback: timedelta, detect: timedelta, min_requests: int,
+                settings: Settings) -> DataFrame:
+    """HTTP requests per (bin, service, route) over the look-back, for routes that can fire."""
+    end = as_utc(as_of)
     timed = F.col("duration_ms") >= 0
-    req = views.http_requests(logs).filter(in_window(end - wide_lookback, end, settings))
-    return (req.groupBy(bin_start("ingest_timestamp", BIN_SECONDS).alias("bin"), "service", "route", narrow.alias("narrow"))
+    req = (views.http_requests(logs).filter(in_window(end - lookback, end, settings)
+                                            & F.col("service").isNotNull() & F.col("route").isNotNull()))
+    cands = detection_candidates(req.select("ingest_timestamp", "service", "route", "duration_ms"),
+                                 ["service", "route"], as_of, detect, F.col("total") >= min_requests)
+    return (_semi_join(req, cands, ["service", "route"])
+            .groupBy(bin_start("ingest_timestamp", BIN_SECONDS).alias("bin"), "service", "route")
             .agg(F.count(F.lit(1)).alias("total"),
                  F.count_if(is_failure()).alias("errors"),
                  F.count_if(timed).alias("timed"),
-                 F.percentile(F.when(timed & narrow, F.col("duration_ms")), F.lit(0.95)).alias("p95")))
+                 F.percentile(F.when(timed, F.col("duration_ms")), F.lit(0.95)).alias("p95")))
+
+
+def _service_bins(logs: DataFrame, as_of: datetime, lookback: timedelta, settings: Settings) -> DataFrame:
+    """HTTP requests per (bin, service) over the look-back (all routes pooled)."""
+    end = as_utc(as_of)
+    req = views.http_requests(logs).filter(in_window(end - lookback, end, settings) & F.col("service").isNotNull())
+    return (req.groupBy(bin_start("ingest_timestamp", BIN_SECONDS).alias("bin"), "service")
+            .agg(F.count(F.lit(1)).alias("total"), F.count_if(is_failure()).alias("errors")))
 
 
-def _error_rate_from_bins(http_bins: DataFrame, as_of: datetime, detect: timedelta, min_requests: int) -> DataFrame:
-    series = (http_bins.filter(F.col("narrow") & F.col("service").isNotNull() & F.col("route").isNotNull())
+def _error_rate_from_bins(route_bins: DataFrame, as_of: datetime, detect: timedelta, min_requests: int) -> DataFrame:
+    series = (route_bins
               .select("bin", "service", "route", "total", "errors",
                       (F.col("errors") / F.col("total")).alias("rate")))
     z = zscore_bins(series, ["service", "route"], "rate", as_of, detect)
@@ -154,14 +189,13 @@ def error_rate_anomalies(logs: DataFrame, as_of: datetime = DEFAULT_AS_OF, lookb
                          detect: timedelta = timedelta(minutes=15), min_requests: int = 20,
                          settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Bins where a (service, route) HTTP failure rate jumps above its own baseline."""
-    bins = _http_bins(logs, as_of, lookback, lookback, settings)
+    bins = _route_bins(logs, as_of, lookback, detect, min_requests, settings)
     return _error_rate_from_bins(bins, as_of, detect, min_requests)
 
 
-def _latency_from_bins(http_bins: DataFrame, as_of: datetime, detect: timedelta, min_requests: int,
+def _latency_from_bins(route_bins: DataFrame, as_of: datetime, detect: timedelta, min_requests: int,
                        min_p95: float) -> DataFrame:
-    series = (http_bins.filter(F.col("narrow") & F.col("service").isNotNull() & F.col("route").isNotNull()
-                               & (F.col("timed") > 0))
+    series = (route_bins.filter(F.col("timed") > 0)
               .select("bin", "service", "route", F.col("timed").alias("total"), F.col("p95").cast("double").alias("p95")))
     z = zscore_bins(series, ["service", "route"], "p95", as_of, detect)
     hits = z.filter((F.col("total") >= min_requests) & (F.col("p95") >= min_p95) & (F.col("z") > Z_THRESHOLD))
@@ -185,7 +219,7 @@ def latency_anomalies(logs: DataFrame, as_of: datetime = DEFAULT_AS_OF, lookback
                       detect: timedelta = timedelta(minutes=15), min_requests: int = 20, min_p95: float = 1000.0,
                       settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Bins where a (service, route) exact p95 latency jumps above its baseline."""
-    bins = _http_bins(logs, as_of, lookback, lookback, settings)
+    bins = _route_bins(logs, as_of, lookback, detect, min_requests, settings)
     return _latency_from_bins(bins, as_of, detect, min_requests, min_p95)
 
 
@@ -200,7 +234,10 @@ def signature_spikes(logs: DataFrame, as_of: datetime = DEFAULT_AS_OF, lookback:
     end = as_utc(as_of)
     errs = views.application_errors(logs).filter(
         in_window(end - lookback, end, settings) & F.col("service").isNotNull() & F.col("error_signature").isNotNull())
-    series = (errs.groupBy(bin_start("ingest_timestamp", BIN_SECONDS).alias("bin"),
+    base_keys = ["service", "error_type", "error_signature"]
+    cands = detection_candidates(errs.select("ingest_timestamp", "service", "route", "error_type", "error_signature"),
+                                 base_keys, as_of, detect, F.col("total") >= min_occurrences)
+    series = (_semi_join(errs, cands, base_keys).groupBy(bin_start("ingest_timestamp", BIN_SECONDS).alias("bin"),
                            "service", "route", "error_type", "error_signature")
               .agg(F.count(F.lit(1)).alias("occurrences")))
     z = zscore_bins(series, ["service", "error_type", "error_signature"], "occurrences", as_of, detect)
@@ -323,12 +360,10 @@ def forwarder_failure_spikes(logs: DataFrame, as_of: datetime = DEFAULT_AS_OF, l
     return _failure_spikes_from_bins(_forwarder_bins(logs, as_of, lookback, settings), as_of, detect)
 
 
-def _post_deploy_from_bins(http_bins: DataFrame, logs: DataFrame, as_of: datetime, lookback: timedelta,
+def _post_deploy_from_bins(service_bins: DataFrame, logs: DataFrame, as_of: datetime, lookback: timedelta,
                            detect: timedelta, min_requests: int, after: timedelta, settings: Settings) -> DataFrame:
     end = as_utc(as_of)
-    series = (http_bins.filter(F.col("service").isNotNull())
-              .groupBy("bin", "service").agg(F.sum("total").alias("total"), F.sum("errors").alias("errors"))
-              .withColumn("rate", F.col("errors") / F.col("total")))
+    series = service_bins.withColumn("rate", F.col("errors") / F.col("total"))
     z = zscore_bins(series, ["service"], "rate", as_of, detect)
     hits = z.filter((F.col("total") >= min_requests) & (F.col("z") > Z_THRESHOLD))
     deploys = (views.deployments(logs)
@@ -362,7 +397,7 @@ def post_deploy_regressions(logs: DataFrame, as_of: datetime = DEFAULT_AS_OF, lo
     The deployment side is one row per (service, commit), so the range join
     works on two small aggregated tables.
     """
-    bins = _http_bins(logs, as_of, lookback, lookback, settings)
+    bins = _service_bins(logs, as_of, lookback, settings)
     return _post_deploy_from_bins(bins, logs, as_of, lookback, detect, min_requests, after, settings)
 
 
@@ -418,30 +453,30 @@ def anomaly_signals(logs: DataFrame, as_of: datetime = DEFAULT_AS_OF, settings:
                     materialize: bool = True) -> DataFrame:
     """All six detectors at one time, as one 22-column signal table, strongest first.
 
-    The three HTTP detectors share one binned scan (7 days, flagged for the
-    2-day window) and the two forwarder detectors share another. With
-    ``materialize`` (the default) both binned tables are checkpointed into
-    ``spark.checkpoint.dir`` when this function is called, so the log table is
-    scanned once per family; pass ``False`` for a fully lazy plan.
+    The error-rate and latency detectors share one binned table of the routes
+    that can fire (a route needs a detection bin with enough requests), the
+    two forwarder detectors share another, and post-deployment regressions use
+    a per-service table. With ``materialize`` (the default) the shared tables
+    are checkpointed into ``spark.checkpoint.dir`` when this function is
+    called, so each is computed from one log scan; pass ``False`` for a fully
+    lazy plan (candidate sets are still materialized to size their broadcast).
     """
     two_days, week = timedelta(days=2), timedelta(days=7)
     fifteen = timedelta(minutes=15)
-    # The binned tables are small (keys x bins); materializing each once lets
-    # three HTTP detectors and two forwarder detectors share a single log scan
-    # instead of one pruned scan per detector.
-    http_bins = _http_bins(logs, as_of, two_days, week, settings)
+    route_bins = _route_bins(logs, as_of, two_days, fifteen, 20, settings)
+    service_bins = _service_bins(logs, as_of, week, settings)
     fwd_bins = _forwarder_bins(logs, as_of, two_days, settings)
     if materialize:
-        http_bins = http_bins.checkpoint(eager=True)
+        route_bins = route_bins.checkpoint(eager=True)
         fwd_bins = fwd_bins.checkpoint(eager=True)
     seen = forwarder_last_seen(logs, as_of, settings, last_seen_lookback)
 
-    z1 = _error_rate_from_bins(http_bins, as_of, fifteen, 20)
-    z2 = _latency_from_bins(http_bins, as_of, fifteen, 20, 1000.0)
+    z1 = _error_rate_from_bins(route_bins, as_of, fifteen, 20)
+    z2 = _latency_from_bins(route_bins, as_of, fifteen, 20, 1000.0)
     z3 = signature_spikes(logs, as_of, settings=settings)
     z4 = _freshness_from_bins(fwd_bins, seen, as_of, fifteen, False, two_days)
     z5 = _failure_spikes_from_bins(fwd_bins, as_of, fifteen)
-    z6 = _post_deploy_from_bins(http_bins, logs, as_of, week, timedelta(minutes=30), 20, timedelta(hours=2), settings)
+    z6 = _post_deploy_from_bins(service_bins, logs, as_of, week, timedelta(minutes=30), 20, timedelta(hours=2), settings)
 
     parts = [
         _as_signal(z1, "error_rate_anomalies", _dims(F.col("service"), F.col("route"))),
