@@ -121,10 +121,19 @@ def _with_time(df: DataFrame) -> DataFrame:
     return df.withColumn("bin", F.timestamp_seconds("_bs")).withColumn("as_of", F.timestamp_seconds("_t"))
 
 
-def _http_series(logs: DataFrame, lo: datetime, hi: datetime, settings: Settings) -> DataFrame:
+def _service_series(logs: DataFrame, lo: datetime, hi: datetime, settings: Settings) -> DataFrame:
+    """HTTP requests per (bin, service), full bin and rows at the bin start."""
+    edge = _at_bin_start()
+    req = views.http_requests(logs).filter(in_window(lo, hi, settings) & F.col("service").isNotNull())
+    return req.groupBy(_bin_s().alias("_bs"), "service").agg(
+        F.count(F.lit(1)).alias("total"), F.count_if(is_failure()).alias("errors"),
+        F.count_if(edge).alias("total_e"), F.count_if(edge & is_failure()).alias("errors_e"))
+
+
+def _http_series(req: DataFrame, lo: datetime, hi: datetime, settings: Settings) -> DataFrame:
+    """HTTP requests (already windowed and pruned) per (bin, service, route), full bin and rows at the bin start."""
     edge = _at_bin_start()
     timed = F.col("duration_ms") >= 0
-    req = views.http_requests(logs).filter(in_window(lo, hi, settings))
     return req.groupBy(_bin_s().alias("_bs"), "service", "route").agg(
         F.count(F.lit(1)).alias("total"), F.count_if(is_failure()).alias("errors"), F.count_if(timed).alias("timed"),
         F.percentile(F.when(timed, F.col("duration_ms")), F.lit(0.95)).cast("double").alias("p95"),
@@ -151,8 +160,18 @@ def build_bins(logs: DataFrame, times: list[datetime], settings: Settings = DEFA
     healthy_all = views.forwarder_health(logs, settings).filter(is_healthy_forwarder() & in_window(None, last, settings))
     deploy_rows = views.deployments(logs).filter(
         in_window(first - week, last, settings) & F.col("service").isNotNull() & F.col("deployment_sha").isNotNull())
+    # Only keys with a gate-passing bin somewhere in the evaluated span can fire.
+    span = timedelta(seconds=secs[-1] - secs[0]) + timedelta(minutes=15)
+    req = views.http_requests(logs).filter(
+        in_window(first - two_days, last, settings) & F.col("service").isNotNull() & F.col("route").isNotNull())
+    route_cands = S.detection_candidates(req.select("ingest_timestamp", "service", "route", "duration_ms"),
+                                         ["service", "route"], last, span, F.col("total") >= 20)
+    sig_cands = S.detection_candidates(errs.select("ingest_timestamp", "service", "route", "error_type", "error_signature"),
+                                       ["service", "error_type", "error_signature"], last, span, F.col("total") >= 3)
+    errs = S._semi_join(errs, sig_cands, ["service", "error_type", "error_signature"])
     tables = {
-        "http": _http_series(logs, first - week, last, settings),
+        "http": _http_series(S._semi_join(req, route_cands, ["service", "route"]), first - two_days, last, settings),
+        "http_service": _service_series(logs, first - week, last, settings),
         "sig": errs.groupBy(_bin_s().alias("_bs"), "service", "route", "error_type", "error_signature").agg(
             F.count(F.lit(1)).cast("double").alias("occ"), F.count_if(edge).cast("double").alias("occ_e")),
         "fwd": fwd.groupBy(_bin_s().alias("_bs"), "service", "event_type").agg(
@@ -240,8 +259,7 @@ def signals_from_bins(bins: dict[str, DataFrame], times: list[datetime]) -> Data
     z5 = S._format_failure_spikes(z5.filter((F.col("events") > 0) & (F.col("z") > S.Z_THRESHOLD)), keep)
 
     # Post-deployment regressions per service over a week.
-    svc = (http.filter(F.col("service").isNotNull()).groupBy("_bs", "service")
-           .agg(*[F.sum(c).alias(c) for c in ("total", "errors", "total_e", "errors_e")])
+    svc = (bins["http_service"]
            .withColumn("rate", F.try_divide(F.col("errors"), F.col("total")))
            .withColumn("rate_e", F.try_divide(F.col("errors_e"), F.nullif(F.col("total_e"), F.lit(0)))))
     z6 = _with_time(_slide(svc, ["service"], "rate", "rate_e", week, thirty, secs,
