@@ -109,10 +109,6 @@ def _format_error_rate(hits: DataFrame, keep: list[str] | None = None) -> DataFr
         F.col("errors").cast("bigint").alias("errors"))
 
 
-# Candidate key sets up to this size are broadcast to the semi-join.
-MAX_BROADCAST_KEYS = 1_000_000
-
-
 def detection_candidates(rows: DataFrame, keys: list[str], as_of: datetime, detect: timedelta, gate: Column) -> DataFrame:
     """Keys with at least one detection bin (starting at or after ``as_of - detect``) that passes ``gate``.
 
@@ -132,10 +128,13 @@ def detection_candidates(rows: DataFrame, keys: list[str], as_of: datetime, dete
 
 
 def _semi_join(rows: DataFrame, candidates: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows whose keys are candidates; the candidate set is broadcast when its counted size allows."""
-    cands = candidates.checkpoint(eager=True)
-    side = F.broadcast(cands) if cands.count() <= MAX_BROADCAST_KEYS else cands
-    return rows.join(side, keys, "left_semi")
+    """Rows whose keys are candidates.
+
+    No hint: adaptive execution measures the candidate side once it is
+    computed and broadcasts it only if it is actually small, otherwise it
+    keeps a shuffled semi-join.
+    """
+    return rows.join(candidates, keys, "left_semi")
 
 
 def _route_bins(logs: DataFrame, as_of: datetime, lookback: timedelta, detect: timedelta, min_requests: int,
