@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from logscope.config import DEFAULT_AS_OF, DEFAULT_SETTINGS, Settings
 from logscope.functions import bin_start, in_window, is_error, is_failed_forwarder, is_failure, is_healthy_forwarder, ts_lit, utc_text
+from logscope.functions.quantiles import group_quantiles
 from logscope.functions.timebins import as_utc, seconds_between
 from logscope.operators import views
 from logscope.schema import SIGNAL_COLUMNS, SIGNAL_SCHEMA
@@ -139,19 +140,25 @@ def _semi_join(rows: DataFrame, candidates: DataFrame, keys: list[str]) -> DataF
 
 def _route_bins(logs: DataFrame, as_of: datetime, lookback: timedelta, detect: timedelta, min_requests: int,
                 settings: Settings) -> DataFrame:
-    """HTTP requests per (bin, service, route) over the look-back, for routes that can fire."""
+    """HTTP requests per (bin, service, route) over the look-back, for routes that can fire.
+
+    Counts come from one partial aggregate; the exact p95 of timed requests
+    comes from the size-checked quantile step, so a route holding a large
+    share of the traffic never needs one bin's durations in one task's memory.
+    """
     end = as_utc(as_of)
     timed = F.col("duration_ms") >= 0
     req = (views.http_requests(logs).filter(in_window(end - lookback, end, settings)
                                             & F.col("service").isNotNull() & F.col("route").isNotNull()))
     cands = detection_candidates(req.select("ingest_timestamp", "service", "route", "duration_ms"),
                                  ["service", "route"], as_of, detect, F.col("total") >= min_requests)
-    return (_semi_join(req, cands, ["service", "route"])
-            .groupBy(bin_start("ingest_timestamp", BIN_SECONDS).alias("bin"), "service", "route")
-            .agg(F.count(F.lit(1)).alias("total"),
-                 F.count_if(is_failure()).alias("errors"),
-                 F.count_if(timed).alias("timed"),
-                 F.percentile(F.when(timed, F.col("duration_ms")), F.lit(0.95)).alias("p95")))
+    rows = _semi_join(req, cands, ["service", "route"]).withColumn(
+        "bin", bin_start("ingest_timestamp", BIN_SECONDS))
+    counts = rows.groupBy("bin", "service", "route").agg(
+        F.count(F.lit(1)).alias("total"), F.count_if(is_failure()).alias("errors"), F.count_if(timed).alias("timed"))
+    p95 = group_quantiles(rows.select("bin", "service", "route", F.when(timed, F.col("duration_ms")).alias("_d")),
+                          ["bin", "service", "route"], "_d", [0.95], ["p95"])
+    return counts.join(p95.drop("count"), ["bin", "service", "route"], "left")
 
 
 def _service_bins(logs: DataFrame, as_of: datetime, lookback: timedelta, settings: Settings) -> DataFrame:
