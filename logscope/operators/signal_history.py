@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from logscope.config import DEFAULT_SETTINGS, Settings
 from logscope.functions import bin_start, in_window, is_error, is_failed_forwarder, is_failure, is_healthy_forwarder, utc_text
+from logscope.functions.quantiles import group_quantiles
 from logscope.functions.timebins import as_utc
 from logscope.operators import signals as S
 from logscope.operators import views
@@ -131,15 +132,24 @@ def _service_series(logs: DataFrame, lo: datetime, hi: datetime, settings: Setti
 
 
 def _http_series(req: DataFrame, lo: datetime, hi: datetime, settings: Settings) -> DataFrame:
-    """HTTP requests (already windowed and pruned) per (bin, service, route), full bin and rows at the bin start."""
+    """HTTP requests (already windowed and pruned) per (bin, service, route), full bin and rows at the bin start.
+
+    Counts come from one partial aggregate; both p95 columns come from the
+    size-checked exact quantile step, so a hot route's bin never has to fit in
+    one task's memory.
+    """
     edge = _at_bin_start()
     timed = F.col("duration_ms") >= 0
-    return req.groupBy(_bin_s().alias("_bs"), "service", "route").agg(
+    rows = req.withColumn("_bs", _bin_s())
+    keys = ["_bs", "service", "route"]
+    counts = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("total"), F.count_if(is_failure()).alias("errors"), F.count_if(timed).alias("timed"),
-        F.percentile(F.when(timed, F.col("duration_ms")), F.lit(0.95)).cast("double").alias("p95"),
         F.count_if(edge).alias("total_e"), F.count_if(edge & is_failure()).alias("errors_e"),
-        F.count_if(edge & timed).alias("timed_e"),
-        F.percentile(F.when(edge & timed, F.col("duration_ms")), F.lit(0.95)).cast("double").alias("p95_e"))
+        F.count_if(edge & timed).alias("timed_e"))
+    p95 = group_quantiles(rows.select(*keys, F.when(timed, F.col("duration_ms")).alias("_d")), keys, "_d", [0.95], ["p95"])
+    p95_e = group_quantiles(rows.select(*keys, F.when(edge & timed, F.col("duration_ms")).alias("_d")), keys, "_d",
+                            [0.95], ["p95_e"])
+    return (counts.join(p95.drop("count"), keys, "left").join(p95_e.drop("count"), keys, "left"))
 
 
 def build_bins(logs: DataFrame, times: list[datetime], settings: Settings = DEFAULT_SETTINGS) -> dict[str, DataFrame]:
