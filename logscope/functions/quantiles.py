@@ -102,13 +102,17 @@ def largest_group(df: DataFrame, keys: list[str], value: str) -> int:
 
 
 def group_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float], names: list[str],
-                    max_in_memory: int = MAX_IN_MEMORY_GROUP) -> DataFrame:
+                    max_in_memory: int = MAX_IN_MEMORY_GROUP, largest: int | None = None) -> DataFrame:
     """Exact quantiles per group, choosing the plan by the largest group's size.
 
     Small groups use Spark's single-pass ``percentile``; if any group is larger
     than ``max_in_memory`` values, the bracketed two-pass method is used.
+    ``largest`` (non-NULL values in the biggest group) skips the counting pass
+    when the caller already knows it.
     """
-    if largest_group(df, keys, value) <= max_in_memory:
+    if largest is None:
+        largest = largest_group(df, keys, value)
+    if largest <= max_in_memory:
         rows = df.filter(F.col(value).isNotNull())
         pct = F.percentile(F.col(value), F.array(*[F.lit(float(p)) for p in probs]))
         out = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"), pct.alias("_pct"))

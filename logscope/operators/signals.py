@@ -155,9 +155,11 @@ def _route_bins(logs: DataFrame, as_of: datetime, lookback: timedelta, detect: t
     rows = _semi_join(req, cands, ["service", "route"]).withColumn(
         "bin", bin_start("ingest_timestamp", BIN_SECONDS))
     counts = rows.groupBy("bin", "service", "route").agg(
-        F.count(F.lit(1)).alias("total"), F.count_if(is_failure()).alias("errors"), F.count_if(timed).alias("timed"))
+        F.count(F.lit(1)).alias("total"), F.count_if(is_failure()).alias("errors"),
+        F.count_if(timed).alias("timed")).checkpoint(eager=True)
+    largest = int(counts.agg(F.max("timed")).first()[0] or 0)
     p95 = group_quantiles(rows.select("bin", "service", "route", F.when(timed, F.col("duration_ms")).alias("_d")),
-                          ["bin", "service", "route"], "_d", [0.95], ["p95"])
+                          ["bin", "service", "route"], "_d", [0.95], ["p95"], largest=largest)
     return counts.join(p95.drop("count"), ["bin", "service", "route"], "left")
 
 
