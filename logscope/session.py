@@ -15,6 +15,7 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    checkpoint_root(spark)
     ship_package(spark)
     return spark
 
@@ -25,16 +26,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster this must be set to shared storage. Only a local session
     without it gets a fresh folder of its own, as tests need.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        sc = spark.sparkContext
-        root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running logscope jobs")
         root = tempfile.mkdtemp(prefix="logscope-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root
 
 
