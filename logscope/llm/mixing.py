@@ -115,3 +115,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_copie
             .select(F.col("_row").alias("row"), "doc_id", "size", "source_size", "target",
                     F.coalesce("copies", F.lit(0)).alias("copies"))
             .withColumn("taken", F.col("size") * F.col("copies")))
+
+
+def repeat_to_targets(docs: DataFrame, **options) -> DataFrame:
+    """The mixed corpus: every document as often as ``mix_sources`` takes it, with all its columns.
+
+    Documents without words are left out. Rows that share a ``doc_id`` are repeated as often as the first of them.
+    """
+    copies = mix_sources(docs, **options).filter("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
+    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"])).select(
+        *[docs[c] for c in docs.columns], F.explode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_copy")).drop("_copy")

@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logscope.llm import (decontamination, language_model, mixing, relative_parsing, suffix_buckets, token_files, toxicity, urls,
+from logscope.llm import (decontamination, jaccard, language_model, mixing, relative_parsing, suffix_buckets, token_files, toxicity, urls,
                           vectors)
 from logscope.llm.common import load, text_bytes
 from logscope.session import new_work_dir
@@ -81,3 +81,8 @@ def remove_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def remove_document_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of every document without strings of 100 bytes that start earlier."""
     return suffix_buckets.remove_repeated_strings(load(spark, tables_dir, "documents")).drop("kept")
+
+
+def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share three quarters of their five-word sequences."""
+    return jaccard.group_similar(load(spark, tables_dir, "documents"))
