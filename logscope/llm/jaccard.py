@@ -22,6 +22,7 @@ from logscope.llm.repeats import Grams
 
 MARGIN = 10  # percent of a set that the first screen reads beyond the shortest safe prefix; the more, the fewer accidental partners
 TRIE_ROWS = 256
+FILTER_SLOTS = 1 << 22
 
 
 def shingles(text: bytes, length: int) -> np.ndarray:
@@ -57,12 +58,32 @@ def prefixes(texts: DataFrame, length: int, percent: int) -> DataFrame:
                 if sets:
                     sizes = np.array([len(s) for s in sets])
                     kept = (100 - percent) * sizes // 100 + (MARGIN * sizes + 99) // 100
-                    yield pd.DataFrame({"gram": np.concatenate([s[:k] for s, k in zip(sets, kept)]),
+                    yield pd.DataFrame({"gram": np.concatenate([s[:k] for s, k in zip(sets, kept)]) >> 16,
                                         "set": np.repeat([set_name(s) for s in sets], kept), "n": np.repeat(sizes, kept).astype(np.int32)})
 
     return texts.select("text").mapInPandas(fronts, "gram long, set long, n int")
 
 
+def filter_slot(name: int) -> int:
+    """The slot of a set in the fixed-size filter that spares most texts the way through a shuffle."""
+    return name & (FILTER_SLOTS - 1)
+
+
+def read_sets(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """``set, grams`` for the ``wanted`` sets. At most ``FILTER_SLOTS`` small numbers reach the driver."""
+    slots = wanted.select(F.col("set").bitwiseAND(F.lit(FILTER_SLOTS - 1)).alias("slot")).distinct().toPandas()["slot"]
+    present = np.zeros(FILTER_SLOTS, bool)
+    present[slots.to_numpy(np.int64)] = True
+    shared = texts.sparkSession.sparkContext.broadcast(present)
+
+    def read(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            named = [(set_name(s), s) for s in (shingles(t, length) for t in frame["text"]) if len(s)]
+            yield pd.DataFrame([x for x in named if shared.value[filter_slot(x[0])]], columns=["set", "grams"])
+
+    return texts.select("text").mapInPandas(read, "set long, grams array<long>").join(wanted, "set", "left_semi").dropDuplicates(["set"])
+
+
 def shared_elements(elements: DataFrame, percent: int) -> DataFrame:
     """The rows ``gram, set, n`` whose element another set of fitting size has, too."""
     def meet(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -176,17 +197,9 @@ def group_similar(docs: DataFrame, length: int = 5, percent: int = 75) -> DataFr
     """
     texts = text_bytes(docs)
     described = describe_sets(texts, length).checkpoint()
-    met = rarest_shared(shared_elements(prefixes(texts, length, percent), percent), MARGIN * percent / 10_000).select("set").distinct()
-
-    def read_sets(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            sets = [shingles(t, length) for t in frame["text"]]
-            yield pd.DataFrame({"set": [set_name(s) for s in sets], "grams": sets})
+    screened = rarest_shared(shared_elements(prefixes(texts, length, percent), percent), MARGIN * percent / 10_000)
+    sets = read_sets(texts, screened.select("set").distinct().checkpoint(), length).checkpoint()
 
-    holders = (described.join(met, "set", "left_semi").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
-               .select("doc_id"))
-    sets = texts.join(holders, "doc_id", "left_semi").select("text").mapInPandas(read_sets, "set long, grams array<long>").dropDuplicates(
-        ["set"]).checkpoint()
     # The few sets that are left are looked at whole, so that a passage they share no longer makes them partners.
     whole = sets.select(F.explode("grams").alias("gram"), "set", F.size("grams").alias("n"))
     shared = rarest_shared(shared_elements(whole, percent), percent / 100).checkpoint()

@@ -37,7 +37,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
             rows = []
             for doc_id, text, spans in zip(frame["doc_id"], frame["text"], frame["spans"]):
                 words = text.split()
-                gone = covered(spans, len(words))
+                gone = covered(spans, len(words), window)
                 kept = b" ".join(w for w, g in zip(words, gone.tolist()) if not g)
                 rows.append((doc_id, len(words), int(gone.sum()), hashlib.sha256(kept).hexdigest(), kept.decode()))
             yield pd.DataFrame(rows, columns=["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"]).astype({"doc_id": "Int64"})

@@ -64,14 +64,17 @@ class Picker:
 
 
 def repeated_grams(texts: DataFrame, picker: Picker, symbols: Callable[[bytes], np.ndarray]) -> DataFrame:
-    """``doc_id, marks``: where each document has picked grams that occur more than once."""
+    """``doc_id, marks``: where each document has picked grams that occur more than once.
+
+    48 bits of a gram's identifier are enough here: a chance match only adds runs that the exact comparison drops.
+    """
     def pick(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for part in range(0, len(frame), 500):
                 piece = frame.iloc[part:part + 500]
                 found = [picker.pick(symbols(t))[:2] for t in piece["text"]]
                 yield pd.DataFrame({
-                    "gram": np.concatenate([names for _, names in found]).view(np.int64),
+                    "gram": (np.concatenate([names for _, names in found]) >> np.uint64(16)).view(np.int64),
                     "doc_id": piece["doc_id"].repeat([len(at) for at, _ in found]).to_numpy(),
                     "at": np.concatenate([at for at, _ in found]).astype(np.int32)})
 
@@ -166,15 +169,29 @@ def later_runs(candidates: DataFrame, window: int, inside: bool) -> DataFrame:
 def repeated_spans(texts: DataFrame, window: int, part: int, symbols: Callable[[bytes], np.ndarray], inside: bool) -> DataFrame:
     """``texts`` (``doc_id, text`` as bytes) with ``spans``, the stretches in symbols that repeat earlier text (NULL: none)."""
     picker = Picker(window, part)
-    placed = texts.repartition("doc_id")  # both joins below read this one shuffle of the texts
-    marked = placed.join(repeated_grams(texts, picker, symbols), "doc_id")
-    return placed.join(later_runs(candidate_runs(marked, picker, symbols), window, inside), "doc_id", "left")
-
-
-def covered(spans: object, length: int) -> np.ndarray:
-    """True for every symbol inside a span."""
+    placed = mark_copies(texts)
+    whole = F.array(F.struct(F.lit(0).alias("start"), F.lit(2 ** 31 - 1).alias("end")))
+    fresh = placed.filter("not copy").drop("copy")
+    marked = fresh.join(repeated_grams(fresh, picker, symbols), "doc_id")
+    found = later_runs(candidate_runs(marked, picker, symbols), window, inside)
+    return placed.join(found, "doc_id", "left").select("doc_id", "text", F.when(F.col("copy"), whole).otherwise(F.col("spans")).alias("spans"))
+
+
+def mark_copies(texts: DataFrame) -> DataFrame:
+    """``texts`` with ``copy``: whether a smaller ``doc_id`` has the very same text. A copy repeats earlier text from
+    end to end and adds nothing to compare with. The texts are shuffled once, by ``doc_id``, for all readers of the result."""
+    name = F.struct(F.xxhash64("text"), F.xxhash64(F.lit(1), "text"))
+    names = texts.filter("doc_id is not null").select("doc_id", name.alias("name"))
+    several = names.groupBy("name").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
+    copies = names.join(several, "name").filter("doc_id > first").groupBy("doc_id").agg(F.collect_set("name").alias("copies"))
+    return texts.repartition("doc_id").join(copies, "doc_id", "left").select(
+        "doc_id", "text", F.coalesce(F.array_contains("copies", name), F.lit(False)).alias("copy"))
+
+
+def covered(spans: object, length: int, window: int) -> np.ndarray:
+    """True for every symbol inside a span, for a text of ``length`` symbols; shorter ones than a window have none."""
     steps = np.zeros(length + 1, np.int64)
-    if spans is not None and len(spans):
+    if spans is not None and len(spans) and length >= window:
         starts, ends = np.array([(s["start"], s["end"]) for s in spans]).clip(0, length).T
         np.add.at(steps, starts, 1)
         np.add.at(steps, ends, -1)

@@ -36,7 +36,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 100) -> DataFrame:
         for frame in frames:
             rows = []
             for doc_id, text, spans in zip(frame["doc_id"], frame["text"], frame["spans"]):
-                gone = covered(spans, len(text))
+                gone = covered(spans, len(text), length)
                 kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
                 runs = int(np.count_nonzero(np.diff(gone.astype(np.int8), prepend=0) == 1))
                 rows.append((doc_id, len(text), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest(), kept))

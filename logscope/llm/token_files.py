@@ -73,6 +73,7 @@ class SequenceWriter:
         kind = pa.from_numpy_dtype(dtype)
         self.schema = pa.schema([("ids", pa.list_(kind, length)), ("mask", pa.list_(pa.bool_(), length))])
         system, inner = file_system(path)
+        system.create_dir(inner.rpartition("/")[0], recursive=True)
         self.sink = system.open_output_stream(inner)
         self.writer = pa.ipc.new_file(self.sink, self.schema)
 
