@@ -86,10 +86,10 @@ def evidence_last_hour(top: DataFrame, logs: DataFrame, as_of: datetime = DEFAUL
         "latest_sha").orderBy("rank")
 
 
-def _cell(c: Column, width: int = 100) -> Column:
+def _cell(c: Column, width: int | None = 100) -> Column:
     text = F.coalesce(F.nullif(c.cast("string"), F.lit("")), F.lit("N/A"))
     text = F.regexp_replace(F.regexp_replace(text, r"\|", r"\\|"), r"[\r\n]+", " ")
-    return F.substring(text, 1, width)
+    return text if width is None else F.substring(text, 1, width)
 
 
 def evidence_text(rows: DataFrame, last_hour: DataFrame) -> DataFrame:
@@ -338,7 +338,7 @@ def incident_report(top: DataFrame, evidence: DataFrame, policy: DataFrame, as_o
                     handoff_enabled: bool = True, max_evidence_chars: int = 6000, table_rows: int = 10) -> DataFrame:
     """Markdown issue body per signal: metadata, the strongest signals, evidence, policy, hand-off, checklist."""
     strongest = top.filter(F.col("rank") <= table_rows)
-    row = F.concat(F.lit("| "), F.concat_ws(" | ", *[_cell(F.col(c), 80) for c in (
+    row = F.concat(F.lit("| "), F.concat_ws(" | ", *[_cell(F.col(c), None) for c in (
         "rank", "signal_name", "service", "route", "severity", "anomaly_score", "time_window_start")]), F.lit(" |"))
     table = (strongest.select(F.struct("rank", row.alias("line")).alias("r")).agg(F.sort_array(F.collect_list("r")).alias("rs"))
              .select(F.concat_ws("\n", F.lit("| # | Signal | Service | Route | Severity | Score | Window start |\n|---|---|---|---|---|---|---|"),

@@ -361,8 +361,12 @@ def _deployments_over_time(bins: DataFrame, secs: list[int]) -> DataFrame:
     return out.select("service", "deployment_sha", F.timestamp_seconds("_t").alias("as_of"), "deployed_at")
 
 
-def _store(sig: DataFrame, dest: str) -> None:
+def _store(sig: DataFrame, dest: str, times: list[datetime]) -> None:
+    """Replace the stored signals of ``times``. Every time gets a marker row, so that one without signals loses its old rows, too."""
     spark = sig.sparkSession
+    empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in sig.schema.fields if f.name != "as_of"]
+    marks = spark.range(1).select(F.explode(F.array(*[F.lit(as_utc(t)) for t in times])).alias("as_of")).select("as_of", *empty)
+    sig = sig.unionByName(marks)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (sig.withColumn("as_of_key", utc_text(F.col("as_of"), "yyyyMMddHHmmss"))
         .repartition("as_of_key").write.mode("overwrite").partitionBy("as_of_key").parquet(dest))
@@ -377,11 +381,11 @@ def materialize_signals(logs: DataFrame, as_of_times: list[datetime], dest: str,
     """
     aligned = [t for t in as_of_times if _epoch(t) % BIN == 0]
     if aligned:
-        _store(signals_over_time(logs, aligned, settings), dest)
+        _store(signals_over_time(logs, aligned, settings), dest, aligned)
     for t in as_of_times:
         if _epoch(t) % BIN:
             sig = S.anomaly_signals(logs, t, settings, ordered=False).withColumn("as_of", F.lit(as_utc(t)))
-            _store(sig.select("as_of", *SIGNAL_COLUMNS), dest)
+            _store(sig.select("as_of", *SIGNAL_COLUMNS), dest, [t])
     return S.read_signal_store(logs.sparkSession, dest)
 
 
@@ -405,7 +409,7 @@ def backfill_signals(logs: DataFrame, start: datetime, end: datetime, dest: str,
     bins = build_bins(logs, todo, settings) if todo else None
     for i in range(0, len(todo), chunk):
         part = todo[i:i + chunk]
-        _store(signals_from_bins(bins, part), store_path)
+        _store(signals_from_bins(bins, part), store_path, part)
         spark.createDataFrame([(t,) for t in part], "as_of timestamp").coalesce(1).write.mode("append").parquet(done_path)
     try:
         return S.read_signal_store(spark, store_path)

@@ -531,5 +531,6 @@ def read_signal_store(spark, dest: str) -> DataFrame:
     schema = T.StructType(SIGNAL_SCHEMA.fields + [T.StructField("as_of", T.TimestampType()),
                                                    T.StructField("as_of_key", T.StringType())])
     df = spark.read.schema(schema).parquet(dest)
-    return df.select("as_of", *SIGNAL_COLUMNS)
+    # Rows without a signal name only mark a time as stored.
+    return df.filter("signal_name is not null").select("as_of", *SIGNAL_COLUMNS)
 

@@ -109,7 +109,8 @@ def run_incident_cycle(logs: DataFrame, repos: DataFrame, sent: DataFrame, as_of
     outbox = incidents.incident_outbox(top, routed, titles, reports, policy, history, as_of, dry_run,
                                        delivery_configured, handoff_enabled).checkpoint(eager=True)
     if outbox_dest is not None:
-        outbox.select(*OUTBOX_COLUMNS).coalesce(1).write.mode("append").parquet(outbox_dest)
+        stored = history.select("incident_id", "status")
+        outbox.join(stored, ["incident_id", "status"], "left_anti").select(*OUTBOX_COLUMNS).coalesce(1).write.mode("append").parquet(outbox_dest)
     summary = incidents.run_summary(top, routed, policy, outbox, as_of, threshold)
     return CycleResult(top, rows, last_hour, evidence, questions, routed, policy, titles, reports, outbox, summary)
 

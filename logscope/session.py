@@ -14,6 +14,7 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     """Pin the session to UTC (all log times are UTC) and turn on adaptive execution."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # a log record may repeat a key; the last value counts
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     checkpoint_root(spark)
     ship_package(spark)

@@ -32,9 +32,16 @@ def trimmed_line(col: str = "line") -> Column:
     return F.regexp_replace(F.col(col), r"(?U)^[\s\x{FEFF}]+|(?U)\s+$", "")
 
 
+def is_json_value(text: Column) -> Column:
+    """True when the whole text is one JSON value. Spark's parser stops after the first value, so
+    the text is parsed as a member of an object: anything after the value breaks that object."""
+    inside = F.concat(F.lit('{"v":'), text, F.lit(',"_end":1}'))
+    return F.try_parse_json(inside).isNotNull() & F.coalesce(F.json_object_keys(inside) == F.array(F.lit("v"), F.lit("_end")), F.lit(False))
+
+
 def is_json_object(text: Column) -> Column:
-    """True when the text parses as a JSON object."""
-    return F.try_parse_json(text).isNotNull() & F.json_object_keys(text).isNotNull()
+    """True when the whole text is one JSON object."""
+    return is_json_value(text) & F.json_object_keys(text).isNotNull()
 
 
 def parse_time(text: Column) -> Column:
@@ -79,7 +86,7 @@ def quarantine_landing_lines(landing: DataFrame) -> DataFrame:
     text = trimmed_line()
     df = landing.withColumn("_t", text)
     reason = (F.when(F.col("_t") == "", F.lit("empty"))
-              .when(F.try_parse_json(F.col("_t")).isNotNull(), F.lit("not_object"))
+              .when(is_json_value(F.col("_t")), F.lit("not_object"))
               .otherwise(F.lit("malformed")))
     return (df.filter(~is_json_object(F.col("_t")))
             .select("file_path", "line_number", "arrived_at", "line", reason.alias("reason")))
@@ -98,14 +105,11 @@ def landing_new_keys(landing: DataFrame, known: list[str] | None = None) -> Data
     known = KNOWN_KEYS if known is None else known
     text = trimmed_line()
     objs = landing.withColumn("_t", text).filter(is_json_object(F.col("_t")))
-    entries = objs.select("arrived_at", F.monotonically_increasing_id().alias("_line"),
-                          F.explode(F.from_json(F.col("_t"), "map<string,variant>")).alias("key_name", "v"))
+    entries = objs.select("arrived_at", F.explode(F.from_json(F.col("_t"), "map<string,variant>")).alias("key_name", "v"))
     new = entries.filter(~F.col("key_name").isin(*known))
-    per_line = new.groupBy("_line", "key_name").agg(F.min("arrived_at").alias("arrived_at"),
-                                                    F.collect_set(_kind(F.col("v"))).alias("kinds"))
-    return per_line.groupBy("key_name").agg(
+    return new.groupBy("key_name").agg(
         F.count(F.lit(1)).alias("lines"), F.min("arrived_at").alias("first_arrived_at"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_list("kinds")))).alias("value_kinds"))
+        F.sort_array(F.collect_set(_kind(F.col("v")))).alias("value_kinds"))
 
 
 # Expectations ------------------------------------------------------------------------

@@ -1,14 +1,16 @@
 """Drop redelivered log rows by ``insert_id`` while a log stream is ingested.
 
-State is bounded by a watermark on ingest time: an id is remembered for
-``delay`` after the newest ingest time seen, so redeliveries later than that
-pass through. Rows without an id are never deduplicated.
+Each micro-batch is compared with the ids stored before it. Only rows stored
+with an ingest time in reach of the batch, ``delay`` to either side, are read, so
+redeliveries later than that pass through. A row is never dropped for being late,
+and rows without an id are never deduplicated.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logscope.schema import LOG_COLUMNS, LOG_SCHEMA
 
@@ -23,18 +25,35 @@ def read_log_stream(spark: SparkSession, path: str, glob: str | None = None, max
     return reader.parquet(path)
 
 
-def dedupe_stream(logs: DataFrame, delay: str = "2 hours") -> DataFrame:
-    """Streaming rows with repeated non-NULL ``insert_id`` values dropped within the watermark."""
-    with_id = (logs.filter(F.col("insert_id").isNotNull()).withWatermark("ingest_timestamp", delay)
-               .dropDuplicatesWithinWatermark(["insert_id"]))
-    without_id = logs.filter(F.col("insert_id").isNull())
-    return with_id.select(*LOG_COLUMNS).unionByName(without_id.select(*LOG_COLUMNS))
+def dedupe_batch(batch: DataFrame, batch_id: int, dest: str, delay: str = "2 hours") -> None:
+    """Store the rows of one micro-batch whose ``insert_id`` was not stored before, under the batch's id.
+
+    A batch that is replayed after a failure replaces its own rows.
+    """
+    spark = batch.sparkSession
+    batch = batch.select(*LOG_COLUMNS)
+    with_id = batch.filter("insert_id is not null").dropDuplicates(["insert_id"])
+    if batch_id > 0:
+        first, last = batch.agg(F.min("ingest_timestamp"), F.max("ingest_timestamp")).first()
+        if first is not None:
+            reach = F.expr(f"interval {delay}")
+            stored = read_deduped(spark, dest, before=batch_id).filter(F.col("ingest_timestamp").between(
+                F.lit(first) - reach, F.lit(last) + reach)).select("insert_id")
+            with_id = with_id.join(stored, "insert_id", "left_anti").select(*LOG_COLUMNS)
+    with_id.unionByName(batch.filter("insert_id is null")).write.mode("overwrite").partitionBy("log_date").parquet(
+        f"{dest}/batch_id={batch_id}")
+
+
+def read_deduped(spark: SparkSession, dest: str, before: int | None = None) -> DataFrame:
+    """The deduplicated log table; ``before`` leaves out that micro-batch and later ones."""
+    rows = spark.read.schema(T.StructType(LOG_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])).parquet(dest)
+    return (rows if before is None else rows.filter(F.col("batch_id") < before)).select(*LOG_COLUMNS)
 
 
 def run_dedupe(spark: SparkSession, source: str, dest: str, checkpoint_dir: str, glob: str | None = None,
                delay: str = "2 hours") -> DataFrame:
     """Deduplicate everything available in ``source`` into a Parquet table and read it back."""
-    q = (dedupe_stream(read_log_stream(spark, source, glob), delay).writeStream.format("parquet")
-         .option("checkpointLocation", checkpoint_dir).partitionBy("log_date").trigger(availableNow=True).start(dest))
+    q = (read_log_stream(spark, source, glob).writeStream.option("checkpointLocation", checkpoint_dir)
+         .foreachBatch(lambda batch, batch_id: dedupe_batch(batch, batch_id, dest, delay)).trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.schema(LOG_SCHEMA).parquet(dest)
+    return read_deduped(spark, dest)

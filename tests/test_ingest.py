@@ -7,6 +7,7 @@ import tempfile
 from datetime import datetime, timezone
 
 from logscope.schema import LANDING_SCHEMA, LOG_SCHEMA
+from logscope.session import prepare_session
 from logscope.sources import landing
 from logscope.streaming.ingest import read_landing_files, run_ingest
 
@@ -28,6 +29,15 @@ LINES = [
 ]
 
 
+def test_whole_line_must_be_one_object(spark):
+    lines = ['{"service":"a"}{"service":"b"}', '{"service":"a"} trailing', '{"service":"a"},"x":{}', '{"service":"a","service":"b"}']
+    rows = spark.createDataFrame([("f", i, ARRIVED, line) for i, line in enumerate(lines)], LANDING_SCHEMA)
+    prepare_session(spark)
+    assert [(r.line_number, r.service) for r in landing.normalize_landing(rows).collect()] == [(3, "b")]
+    assert [(r.line_number, r.reason) for r in landing.quarantine_landing_lines(rows).orderBy("line_number").collect()] == [
+        (i, "malformed") for i in range(3)]
+
+
 def lines_frame(spark):
     rows = [("f1.jsonl", i + 1, ARRIVED, line) for i, line in enumerate(LINES)]
     return spark.createDataFrame(rows, LANDING_SCHEMA)

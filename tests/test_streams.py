@@ -8,7 +8,7 @@ from datetime import timedelta
 
 from pyspark.sql import functions as F
 
-from logscope.operators import signals
+from logscope.operators import signal_history, signals
 from logscope.schema import LOG_COLUMNS
 from logscope.streaming import dedupe, refresh
 from tests.builders import T, frame, incident_rows, row
@@ -40,3 +40,18 @@ def test_stream_dedupe(spark):
     out = dedupe.run_dedupe(spark, src, os.path.join(work, "out"), os.path.join(work, "cp"))
     got = sorted((r.insert_id or "") for r in out.collect())
     assert got == ["", "", "a", "b"]
+
+
+def test_late_unique_rows_survive_a_second_run(spark):
+    src, work = os.path.join(tempfile.mkdtemp(prefix="dedupe-src-"), "logs"), tempfile.mkdtemp(prefix="dedupe-")
+    for rows in ([row(T, insert_id="new")], [row(T - timedelta(hours=5), insert_id="late"), row(T + timedelta(minutes=1), insert_id="new")]):
+        frame(spark, rows).coalesce(1).write.mode("append").parquet(src)
+        out = dedupe.run_dedupe(spark, src, os.path.join(work, "out"), os.path.join(work, "cp"))
+    assert sorted(r.insert_id for r in out.collect()) == ["late", "new"]
+
+
+def test_a_refresh_without_signals_replaces_earlier_ones(spark):
+    logs, quiet = frame(spark, incident_rows()), frame(spark, [row(T - timedelta(days=9))])
+    dest = os.path.join(tempfile.mkdtemp(prefix="signals-"), "signals")
+    assert signal_history.materialize_signals(logs, [T], dest).count() == 6
+    assert signal_history.materialize_signals(quiet, [T], dest).count() == 0
