@@ -113,7 +113,7 @@ def exchange(pairs: np.ndarray, n_classes: int, rounds: int = 40, seed: int = 3)
     return classes
 
 
-def fit_class_model(texts: DataFrame, counts: DataFrame, n_classes: int = 32, clustered: int = 2048,
+def fit_class_model(texts: DataFrame, counts: DataFrame, n_classes: int = 32, clustered: int = 1024,
                     frequent: int = 1 << 18) -> ClassModel:
     """Cluster the words of ``texts`` and estimate the model from all of them. ``counts`` is their word table.
 

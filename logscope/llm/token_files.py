@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from logscope.llm.common import text_bytes
 
 SEQUENCES_PER_BATCH = 256
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_200_000
 _ENCODERS: dict[int, WordEncoder] = {}
 
 
@@ -40,15 +41,16 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(model)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.code = "H" if self.dtype.itemsize == 2 else "I"
         self.known: dict[bytes, bytes] = {}
 
     def __call__(self, text: bytes) -> bytes:
         words = text.split()
-        fresh = [w for w in set(words) if w not in self.known]
+        fresh = list(set(words).difference(self.known))
         found = self.tokenizer.encode_batch_fast([w.decode() for w in fresh], add_special_tokens=False)
         if len(self.known) + len(fresh) > CACHED_WORDS:
             self.known = {w: self.known[w] for w in set(words) if w in self.known}
-        self.known.update((w, np.array(e.ids, self.dtype).tobytes()) for w, e in zip(fresh, found))
+        self.known.update((w, array(self.code, e.ids).tobytes()) for w, e in zip(fresh, found))
         return b"".join(map(self.known.__getitem__, words))
 
 
