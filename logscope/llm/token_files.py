@@ -11,8 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
-from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -25,6 +24,7 @@ from logscope.llm.common import text_bytes
 
 SEQUENCES_PER_BATCH = 256
 CACHED_WORDS = 1_200_000
+TEXTS_PER_CALL, WORDS_PER_CALL = 500, 64
 _ENCODERS: dict[int, WordEncoder] = {}
 
 
@@ -32,7 +32,8 @@ class WordEncoder:
     """Encodes texts word by word and remembers the ids of words it has seen.
 
     For a vocabulary that drops white space this gives the ids of the whole
-    text, several times faster. The memory is emptied when it is full.
+    text, several times faster. The memory is emptied when it is full. New words
+    are encoded many at a time, with a line break between them, which no word holds.
     """
 
     def __init__(self, model: str):
@@ -41,17 +42,30 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(model)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.code = "H" if self.dtype.itemsize == 2 else "I"
+        self.tokenizer.add_special_tokens(["\n"])
+        self.line_break = self.tokenizer.token_to_id("\n")
         self.known: dict[bytes, bytes] = {}
 
-    def __call__(self, text: bytes) -> bytes:
-        words = text.split()
-        fresh = list(set(words).difference(self.known))
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in fresh], add_special_tokens=False)
-        if len(self.known) + len(fresh) > CACHED_WORDS:
-            self.known = {w: self.known[w] for w in set(words) if w in self.known}
-        self.known.update((w, array(self.code, e.ids).tobytes()) for w, e in zip(fresh, found))
-        return b"".join(map(self.known.__getitem__, words))
+    def learn(self, words: list[bytes]) -> None:
+        lines = [b"".join(w + b"\n" for w in words[i:i + WORDS_PER_CALL]).decode() for i in range(0, len(words), WORDS_PER_CALL)]
+        encoded = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.concatenate([np.empty(0, np.int64), *[np.array(e.ids, np.int64) for e in encoded]])
+        data, width, start = ids.astype(self.dtype).tobytes(), self.dtype.itemsize, 0
+        for word, end in zip(words, (np.flatnonzero(ids == self.line_break) * width).tolist()):
+            self.known[word] = data[start:end]
+            start = end + width
+
+    def __call__(self, texts: Sequence[bytes]) -> Iterator[bytes]:
+        """The ids of each text, as bytes."""
+        for part in range(0, len(texts), TEXTS_PER_CALL):
+            split = [t.split() for t in texts[part:part + TEXTS_PER_CALL]]
+            words = set().union(*split)
+            fresh = words.difference(self.known)
+            if len(self.known) + len(fresh) > CACHED_WORDS:
+                self.known = {w: self.known[w] for w in words if w in self.known}
+            self.learn(list(fresh))
+            for found in split:
+                yield b"".join(map(self.known.__getitem__, found))
 
 
 def encoder_for(model: str) -> WordEncoder:
@@ -134,12 +148,13 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
 
     def encode(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, path, writer = encoder_for(model.value), f"{folder}/{uuid.uuid4().hex}.arrow", None
+        end = np.array([end_id], encoder.dtype).tobytes()
         for frame in frames:
             starts, counts = [], []
-            for text in frame["text"]:
+            for ids in encoder(frame["text"].tolist()):
                 writer = writer or SequenceWriter(path, encoder.dtype, length)
                 starts.append(writer.written)
-                writer.append(encoder(text) + np.array([end_id], encoder.dtype).tobytes())
+                writer.append(ids + end)
                 counts.append(writer.written - starts[-1])
             yield pd.DataFrame({"doc_id": frame["doc_id"], "file": path, "start": starts, "n_tokens": counts})
         if writer:
