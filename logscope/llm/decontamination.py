@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -22,13 +23,16 @@ from logscope.llm.common import MULTIPLIER, hash_words, mix
 MASKS = ("110110111010", "111010011101", "101111010011")
 SPAN, MARGIN = 12, 8
 FILTER_SLOTS = 1 << 22
-TOKEN = re.compile(r"[^\W_]+")
+OTHER_MARKS = re.compile(r"[^\w\x00-\x7F]+")
+ASCII_MARKS = bytes(c if c > 127 or chr(c).isalnum() else ord(" ") for c in range(256))
+TEXTS_PER_STEP = 100
 SEED_SCHEMA = "id long, seed long, around binary, n_tokens int"
 
 
-def token_hashes(text: str | None) -> np.ndarray:
-    """Hashes of the letter and digit runs of a text, in lower case."""
-    return hash_words(TOKEN.findall(text.lower())) if text else np.empty(0, np.uint64)
+def tokenize(text: str | None) -> list[bytes]:
+    """The letter and digit runs of a text, in lower case."""
+    text = (text or "").lower()
+    return (text if text.isascii() else OTHER_MARKS.sub(" ", text)).encode().translate(ASCII_MARKS).split()
 
 
 def masked_seeds(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,22 +60,28 @@ def seed_rows(rows: DataFrame, id_column: str, present: np.ndarray | None = None
 
     def seeds_of(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            ids, seeds, around, sizes = [], [], [], []
-            for key, text in zip(frame["id"], frame["text"]):
-                tokens = token_hashes(text)
+            for part in range(0, len(frame), TEXTS_PER_STEP):
+                piece = frame.iloc[part:part + TEXTS_PER_STEP]
+                found = [tokenize(t) for t in piece["text"]]
+                sizes = np.array([len(t) for t in found])
+                # The texts stand in one row with gaps of empty tokens, wide enough for what is read around a span.
+                starts = MARGIN + np.cumsum(sizes + MARGIN) - (sizes + MARGIN)
+                row = np.repeat(np.arange(len(piece)), sizes)
+                place = np.arange(len(row)) + MARGIN * (row + 1)
+                tokens = np.zeros(MARGIN + int((sizes + MARGIN).sum()), np.uint64)
+                tokens[place] = hash_words(list(chain.from_iterable(found)))
                 at, seed = masked_seeds(tokens)
+                text = np.searchsorted(starts, at, "right") - 1
+                kept = (text >= 0) & (at + SPAN <= (starts + sizes)[text])
                 if shared is not None:
                     one, two = filter_slots(seed)
-                    kept = shared.value[one] & shared.value[two]
-                    at, seed = at[kept], seed[kept]
-                if len(seed):
-                    padded = np.pad((tokens >> np.uint64(32)).astype(np.uint32) | np.uint32(1), MARGIN)
-                    ids += [key] * len(seed)
-                    seeds.append(seed.view(np.int64))
-                    around += [padded[i:i + SPAN + 2 * MARGIN].tobytes() for i in at]
-                    sizes += [len(tokens)] * len(seed)
-            yield pd.DataFrame({"id": pd.array(ids, "Int64"), "seed": np.concatenate(seeds) if seeds else np.empty(0, np.int64),
-                                "around": around, "n_tokens": np.array(sizes, np.int32)})
+                    kept &= shared.value[one] & shared.value[two]
+                at, seed, text = at[kept], seed[kept], text[kept]
+                short = (tokens >> np.uint64(32)).astype(np.uint32)
+                short[place] |= np.uint32(1)
+                around = short[at[:, None] + np.arange(-MARGIN, SPAN + MARGIN)]
+                yield pd.DataFrame({"id": piece["id"].astype("Int64").array[text], "seed": seed.view(np.int64),
+                                    "around": [a.tobytes() for a in around], "n_tokens": sizes[text].astype(np.int32)})
 
     return rows.select(F.col(id_column).cast("long").alias("id"), "text").mapInPandas(seeds_of, SEED_SCHEMA)
 
