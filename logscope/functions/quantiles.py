@@ -1,20 +1,11 @@
-"""Exact quantiles for groups too large to hold in one task.
-
-Spark's ``percentile`` keeps every distinct value of a group in memory, which
-fails for a group holding a large share of the data (a day of one hot route).
-This computes the same linear-interpolated quantiles in two passes:
-
-1. per group, ``percentile_approx`` brackets each target rank from both sides
-   (its rank error is at most ``1/accuracy`` of the group, and the bracket is
-   widened by three times that);
-2. only rows inside a bracket are kept, counted per distinct value, and walked
-   in value order to find the exact order statistics; rows below the bracket
-   only contribute a count.
-
-Per-group work after the first pass is bounded by the bracket width, about
-``6 / accuracy`` of the group. A group whose bracket misses its target rank
-(the sketch's guarantee failing) is recomputed with ``percentile``, so the
-result is always exact.
+"""Exact quantiles per group, however large a group is.
+
+Spark's ``percentile`` keeps every distinct value of a group in one task's
+memory, which fails for a group holding a large share of the data (a day of
+one hot route). Here rows are first counted per distinct value. The counts are
+range-partitioned by (group, value), so a large group spreads over several
+partitions; each partition adds up its own slice, starting from what the slices
+before it hold. The value at any rank then follows from the running sums.
 """
 
 from __future__ import annotations
@@ -23,98 +14,48 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _key_match(keys: list[str], left: str, right: str) -> Column:
+def same_keys(keys: list[str], left: str, right: str) -> Column:
+    """Join condition on ``keys`` of two aliased tables; NULL keys match each other."""
     cond = F.lit(True)
     for k in keys:
         cond = cond & F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}"))
     return cond
 
 
-def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float], names: list[str],
-                    accuracy: int = 10000, max_broadcast_rows: int = 1_000_000) -> DataFrame:
-    """One row per group with ``count`` of non-NULL values and one column per quantile (NULL if none).
+def group_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float], names: list[str]) -> DataFrame:
+    """One row per group with ``count`` of non-NULL values and one column per quantile.
 
     Results equal ``percentile(value, p)`` (position ``p x (n - 1)``, linear
-    interpolation). Keys match NULL-safely, so a NULL key is its own group.
-    """
-    eps = 3.0 / accuracy
-    rows = df.filter(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
-    lo_p = [max(0.0, p - eps) for p in probs]
-    hi_p = [min(1.0, p + eps) for p in probs]
-    stats = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
-        F.percentile_approx("_v", F.array(*[F.lit(p) for p in lo_p + hi_p]), accuracy).alias("_b"))
-    k = len(probs)
-    brackets = stats.select(*keys, "_n", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("_i"), F.lit(float(p)).alias("_p"),
-                 (F.col("_min") if lo_p[i] == 0.0 else F.col("_b")[i]).alias("_lo"),
-                 (F.col("_max") if hi_p[i] == 1.0 else F.col("_b")[k + i]).alias("_hi"))
-        for i, p in enumerate(probs)])).alias("_q")).select(*keys, "_n", "_q.*")
-    pos = F.col("_p") * (F.col("_n") - 1)
-    brackets = brackets.withColumn("_klo", F.floor(pos)).withColumn("_khi", F.ceil(pos))
-
-    # One bracket row per group and quantile: broadcast it when its size is known
-    # to be small, so a hot group's rows never meet in a single join task.
-    n_brackets = stats.count() * k
-    side = F.broadcast(brackets) if n_brackets <= max_broadcast_rows else brackets
-    joined = rows.alias("r").join(side.alias("b"), _key_match(keys, "r", "b"), "inner").select(
-        *[F.col(f"b.{c}").alias(c) for c in keys], "b._i", "b._p", "b._n", "b._klo", "b._khi", "b._lo", "b._hi", "r._v")
-    below = (joined.groupBy(*keys, "_i").agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below")))
-    inside = (joined.filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-              .groupBy(*keys, "_i", "_p", "_n", "_klo", "_khi", "_v").agg(F.count(F.lit(1)).alias("_c")))
-    w = Window.partitionBy(*keys, "_i").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    walked = (inside.alias("x").join(below.alias("y"), _key_match(keys + ["_i"], "x", "y"), "inner")
-              .select(*[F.col(f"x.{c}").alias(c) for c in keys], "x._i", "x._p", "x._n", "x._klo", "x._khi", "x._v", "x._c",
-                      "y._below")
-              .withColumn("_end", F.col("_below") + F.sum("_c").over(w)))
-    # The value at rank r is the smallest value whose cumulative end passes r.
-    picked = walked.groupBy(*keys, "_i", "_p", "_n", "_klo", "_khi", "_below").agg(
-        F.min(F.when(F.col("_end") > F.col("_klo"), F.col("_v"))).alias("_vlo"),
-        F.min(F.when(F.col("_end") > F.col("_khi"), F.col("_v"))).alias("_vhi"),
-        F.max("_end").alias("_top"))
-    ok = (F.col("_below") <= F.col("_klo")) & (F.col("_top") > F.col("_khi"))
-    position = F.col("_p") * (F.col("_n") - 1)
-    value_expr = F.when((F.col("_klo") == F.col("_khi")) | (F.col("_vlo") == F.col("_vhi")), F.col("_vlo")).otherwise(
-        (F.col("_khi") - position) * F.col("_vlo") + (position - F.col("_klo")) * F.col("_vhi"))
-    exact = picked.select(*keys, "_i", F.when(ok, value_expr).alias("_q"), ok.alias("_ok"))
-    wide = exact.groupBy(*keys).agg(*[F.max(F.when(F.col("_i") == i, F.col("_q"))).alias(names[i]) for i in range(k)],
-                                    F.min(F.col("_ok").cast("int")).alias("_all_ok"))
-    good = wide.filter(F.col("_all_ok") == 1).drop("_all_ok")
-    # Groups whose bracket missed (never expected from the sketch's bound) fall back to the exact aggregate.
-    missed = wide.filter(F.coalesce(F.col("_all_ok"), F.lit(0)) == 0).select(*keys)
-    fallback = (rows.alias("r").join(missed.alias("m"), _key_match(keys, "r", "m"), "left_semi")
-                .groupBy(*keys).agg(*[F.percentile("_v", F.lit(float(p))).cast("double").alias(names[i]) for i, p in enumerate(probs)]))
-    out = good.unionByName(fallback)
-    counts = stats.select(*keys, F.col("_n").alias("count"))
-    return counts.alias("c").join(out.alias("o"), _key_match(keys, "c", "o"), "left").select(
-        *[F.col(f"c.{c}").alias(c) for c in keys], "c.count", *[F.col(f"o.{n}").alias(n) for n in names])
-
-
-# Largest group (values) for which the single-pass ``percentile`` aggregate is used.
-MAX_IN_MEMORY_GROUP = 2_000_000
-
-
-def largest_group(df: DataFrame, keys: list[str], value: str) -> int:
-    """Non-NULL values in the largest group (one small aggregate; a single number reaches the driver)."""
-    counts = df.filter(F.col(value).isNotNull()).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    top = counts.agg(F.max("_n")).first()[0]
-    return int(top or 0)
-
-
-def group_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[float], names: list[str],
-                    max_in_memory: int = MAX_IN_MEMORY_GROUP, largest: int | None = None) -> DataFrame:
-    """Exact quantiles per group, choosing the plan by the largest group's size.
-
-    Small groups use Spark's single-pass ``percentile``; if any group is larger
-    than ``max_in_memory`` values, the bracketed two-pass method is used.
-    ``largest`` (non-NULL values in the biggest group) skips the counting pass
-    when the caller already knows it.
+    interpolation). A NULL key is its own group; groups without values give no row.
     """
-    if largest is None:
-        largest = largest_group(df, keys, value)
-    if largest <= max_in_memory:
-        rows = df.filter(F.col(value).isNotNull())
-        pct = F.percentile(F.col(value), F.array(*[F.lit(float(p)) for p in probs]))
-        out = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"), pct.alias("_pct"))
-        return out.select(*keys, "count", *[F.col("_pct")[i].cast("double").alias(n) for i, n in enumerate(names)])
-    return exact_quantiles(df, keys, value, probs, names)
+    cells = (df.filter(F.col(value).isNotNull()).groupBy(*keys, F.col(value).cast("double").alias("_v"))
+             .agg(F.count(F.lit(1)).alias("_c")))
+    return counted_quantiles(cells, keys, probs, names)
+
+
+def counted_quantiles(cells: DataFrame, keys: list[str], probs: list[float], names: list[str]) -> DataFrame:
+    """``group_quantiles`` of values already counted: one row of ``cells`` per group and distinct
+    value ``_v``, with its count ``_c``."""
+    # The checkpoint freezes which partition each row is in.
+    ranged = cells.repartitionByRange(*keys, "_v").withColumn("_part", F.spark_partition_id()).checkpoint()
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = ranged.groupBy(*keys, "_part").agg(F.sum("_c").alias("_sum")).select(
+        *keys, "_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"),
+        F.sum("_sum").over(Window.partitionBy(*keys)).alias("_n"))
+    run = Window.partitionBy(*keys, "_part").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    walked = (ranged.alias("r").join(parts.alias("p"), same_keys([*keys, "_part"], "r", "p")).select("r.*", "p._before", "p._n")
+              .withColumn("_end", F.col("_before") + F.sum("_c").over(run)))
+
+    def value_at(rank: Column) -> Column:
+        return F.min(F.when(F.col("_end") > rank, F.col("_v")))
+
+    positions = [F.lit(float(p)) * (F.col("_n") - 1) for p in probs]
+    picked = walked.groupBy(*keys, "_n").agg(
+        *[value_at(F.floor(p)).alias(f"_low{i}") for i, p in enumerate(positions)],
+        *[value_at(F.ceil(p)).alias(f"_high{i}") for i, p in enumerate(positions)])
+
+    def between(i: int, position: Column) -> Column:
+        low, high = F.col(f"_low{i}"), F.col(f"_high{i}")
+        return F.when(low == high, low).otherwise((F.ceil(position) - position) * low + (position - F.floor(position)) * high)
+
+    return picked.select(*keys, F.col("_n").alias("count"), *[between(i, p).alias(names[i]) for i, p in enumerate(positions)])

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from logscope.config import DEFAULT_AS_OF
 from logscope.functions import bin_start, is_error, truthy, utc_text
-from logscope.functions.quantiles import MAX_IN_MEMORY_GROUP, exact_quantiles, largest_group
+from logscope.functions.quantiles import counted_quantiles, same_keys
 from logscope.functions.timebins import as_utc, ts_lit
 from logscope.schema import LOG_COLUMNS, PROFILE_KEYS, PROFILE_METRICS
 from logscope.session import ship_package
@@ -39,15 +39,11 @@ def _windows(granularities) -> Column:
         for g in granularities])
 
 
-def _metric_aggs(extra: dict[str, Column] | None = None, with_percentiles: bool = True) -> list[Column]:
+def _metric_aggs(extra: dict[str, Column] | None = None) -> list[Column]:
     aggs = [
         F.count(F.lit(1)).alias("num_rows"),
         (F.count_if(is_error()) / F.count(F.lit(1))).alias("error_rate"),
         (F.count_if(F.col("status_code") >= 500) / F.count(F.lit(1))).alias("http_5xx_rate"),
-    ]
-    if with_percentiles:
-        aggs.append(F.percentile("duration_ms", F.array(F.lit(0.95), F.lit(0.99))).alias("_pct"))
-    aggs += [
         # The distinct commits of one window and slice are few, so a set per
         # group avoids the extra expansion Spark plans for distinct aggregates.
         F.size(F.collect_set("deployment_sha")).cast("bigint").alias("deployment_sha_count"),
@@ -62,9 +58,6 @@ def _sliced(df: DataFrame, keys: list[str], slices, aggs: list[Column]) -> DataF
     sets = [[F.col(k) for k in keys]] + [[F.col(k) for k in keys] + [F.col(s)] for s in slices]
     grouped = df.groupingSets(sets, *[F.col(k) for k in keys], *[F.col(s) for s in slices])
     out = grouped.agg(*aggs, *[F.grouping(s).alias(f"_g_{s}") for s in slices])
-    if "_pct" in out.columns:
-        out = (out.withColumn("p95_duration_ms", F.col("_pct")[0].cast("double"))
-               .withColumn("p99_duration_ms", F.col("_pct")[1].cast("double")).drop("_pct"))
     slice_key = F.lit(None).cast("string")
     slice_value = F.lit(None).cast("string")
     for s in reversed(slices):
@@ -75,65 +68,59 @@ def _sliced(df: DataFrame, keys: list[str], slices, aggs: list[Column]) -> DataF
         *slices, *[f"_g_{s}" for s in slices])
 
 
+def _with_latency(metrics: DataFrame, cells: DataFrame, keys: list[str], slices) -> DataFrame:
+    """``metrics`` per ``keys`` and slice with the exact p95 and p99 duration added.
+
+    ``cells`` counts rows per key, slice columns and duration, so what is repeated
+    for every slice are counts and not log rows.
+    """
+    nothing = F.lit(None).cast("string")
+    each_slice = F.inline(F.array(
+        F.struct(nothing.alias("slice_key"), nothing.alias("slice_value")),
+        *[F.struct(F.lit(s).alias("slice_key"), F.col(s).cast("string").alias("slice_value")) for s in slices]))
+    keys = [*keys, "slice_key", "slice_value"]
+    counts = cells.select(*[k for k in keys if k in cells.columns], F.col("duration_ms").cast("double").alias("_v"), "_c", each_slice).groupBy(
+        *keys, "_v").agg(F.sum("_c").alias("_c"))
+    latency = counted_quantiles(counts, keys, [0.95, 0.99], ["p95_duration_ms", "p99_duration_ms"])
+    return metrics.alias("m").join(latency.alias("l"), same_keys(keys, "m", "l"), "left").select(
+        "m.*", "l.p95_duration_ms", "l.p99_duration_ms")
+
+
 def profile_metrics(logs: DataFrame, granularities=DEFAULT_GRANULARITIES, slices=DEFAULT_SLICES,
-                    extra_metrics: dict[str, Column] | None = None,
-                    max_in_memory_group: int = MAX_IN_MEMORY_GROUP) -> DataFrame:
+                    extra_metrics: dict[str, Column] | None = None) -> DataFrame:
     """Row count, error and 5xx shares, exact p95/p99 latency and distinct commits per window and slice.
 
     Each row is expanded once per granularity and once per grouping set before
     the partial aggregate, so the shuffle carries partial results, not rows.
-    The widest unsliced window is the largest percentile group; when it holds
-    more than ``max_in_memory_group`` durations, the percentiles come from the
-    bracketed two-pass method instead of the in-memory aggregate (still exact).
+    ``extra_metrics`` are aggregates over severity, status code, duration, commit and the slice columns.
     """
-    widest = max(granularities, key=lambda g: GRANULARITIES[g])
-    big = largest_group(logs.select(bin_start("ingest_timestamp", GRANULARITIES[widest]).alias("_w"), "duration_ms"),
-                        ["_w"], "duration_ms") > max_in_memory_group
-    if big:
-        return _profile_metrics_large(logs, granularities, slices, extra_metrics)
-    rows = (logs.select("ingest_timestamp", "severity", "status_code", "duration_ms", "deployment_sha", *slices)
+    rows = (logs.select("ingest_timestamp", "severity", "status_code", "duration_ms", "deployment_sha",
+                        *[s for s in slices if s != "severity"])
             .withColumn("_w", F.explode(_windows(granularities)))
             .select("_w.granularity", "_w.window_start_time", "severity", "status_code", "duration_ms", "deployment_sha",
                     *[F.col(s).alias(s) for s in slices if s != "severity"],
                     *([F.col("severity").alias("_slice_severity")] if "severity" in slices else [])))
-    if "severity" in slices:
-        slices = tuple("_slice_severity" if s == "severity" else s for s in slices)
-    out = _sliced(rows, ["granularity", "window_start_time"], slices, _metric_aggs(extra_metrics))
-    out = out.withColumn("slice_key", F.when(F.col("slice_key") == "_slice_severity", "severity").otherwise(F.col("slice_key")))
-    extra_cols = list((extra_metrics or {}).keys())
-    return out.select(*PROFILE_KEYS, *PROFILE_METRICS, *extra_cols)
-
+    named = tuple("_slice_severity" if s == "severity" else s for s in slices)
+    metrics = _sliced(rows, ["granularity", "window_start_time"], named, _metric_aggs(extra_metrics))
+    metrics = metrics.withColumn("slice_key", F.when(F.col("slice_key") == "_slice_severity", "severity").otherwise(F.col("slice_key")))
 
-def _profile_metrics_large(logs: DataFrame, granularities, slices, extra_metrics) -> DataFrame:
-    """``profile_metrics`` with percentiles from the bracketed method, joined to the other metrics."""
-    rows = (logs.select("ingest_timestamp", "severity", "status_code", "duration_ms", "deployment_sha",
-                        *[F.col(s).cast("string").alias(f"_s_{s}") for s in slices])
-            .withColumn("_w", F.explode(_windows(granularities)))
-            .select("_w.granularity", "_w.window_start_time", "severity", "status_code", "duration_ms", "deployment_sha",
-                    *[f"_s_{s}" for s in slices]))
-    others = _sliced(rows, ["granularity", "window_start_time"], [f"_s_{s}" for s in slices],
-                     _metric_aggs(extra_metrics, with_percentiles=False))
-    others = others.withColumn("slice_key", F.regexp_replace("slice_key", "^_s_", ""))
-    sliced = rows.select("granularity", "window_start_time", "duration_ms", F.explode(F.array(
-        F.struct(F.lit(None).cast("string").alias("slice_key"), F.lit(None).cast("string").alias("slice_value")),
-        *[F.struct(F.lit(s).alias("slice_key"), F.col(f"_s_{s}").alias("slice_value")) for s in slices])).alias("_sl")
-    ).select("granularity", "window_start_time", "_sl.slice_key", "_sl.slice_value", "duration_ms")
-    q = exact_quantiles(sliced, PROFILE_KEYS, "duration_ms", [0.95, 0.99], ["p95_duration_ms", "p99_duration_ms"])
-    cond = F.lit(True)
-    for k in PROFILE_KEYS:
-        cond = cond & F.col(f"o.{k}").eqNullSafe(F.col(f"q.{k}"))
-    out = others.alias("o").join(q.alias("q"), cond, "left").select(
-        "o.*", F.col("q.p95_duration_ms").alias("p95_duration_ms"), F.col("q.p99_duration_ms").alias("p99_duration_ms"))
-    extra_cols = list((extra_metrics or {}).keys())
-    return out.select(*PROFILE_KEYS, *PROFILE_METRICS, *extra_cols)
+    # Every granularity is a multiple of the finest, so durations are counted once per finest window.
+    finest = bin_start("ingest_timestamp", min(GRANULARITIES[g] for g in granularities))
+    cells = (logs.filter("duration_ms is not null").groupBy(finest.alias("ingest_timestamp"), *slices, "duration_ms")
+             .agg(F.count(F.lit(1)).alias("_c")).withColumn("_w", F.explode(_windows(granularities)))
+             .select("_w.*", *slices, "duration_ms", "_c"))
+    out = _with_latency(metrics, cells, ["granularity", "window_start_time"], slices)
+    return out.select(*PROFILE_KEYS, *PROFILE_METRICS, *(extra_metrics or {}))
 
 
 def snapshot_metrics(baseline_logs: DataFrame, slices=DEFAULT_SLICES) -> DataFrame:
     """The profile metrics over a whole snapshot, per slice, without windows."""
     rows = baseline_logs.select("severity", "status_code", "duration_ms", "deployment_sha", "ingest_timestamp",
                                 *[F.col(s).alias(f"_s_{s}") for s in slices]).withColumn("_all", F.lit(0))
-    out = _sliced(rows, ["_all"], [f"_s_{s}" for s in slices], _metric_aggs())
-    return out.withColumn("slice_key", F.regexp_replace("slice_key", "^_s_", "")).drop("_all")
+    metrics = _sliced(rows, ["_all"], [f"_s_{s}" for s in slices], _metric_aggs())
+    metrics = metrics.withColumn("slice_key", F.regexp_replace("slice_key", "^_s_", "")).drop("_all")
+    cells = baseline_logs.filter("duration_ms is not null").groupBy(*slices, "duration_ms").agg(F.count(F.lit(1)).alias("_c"))
+    return _with_latency(metrics, cells, [], slices)
 
 
 def _drift_rows(wide: DataFrame, drift_type: str, threshold: float) -> DataFrame:

@@ -146,11 +146,9 @@ def _http_series(req: DataFrame, lo: datetime, hi: datetime, settings: Settings)
         F.count(F.lit(1)).alias("total"), F.count_if(is_failure()).alias("errors"), F.count_if(timed).alias("timed"),
         F.count_if(edge).alias("total_e"), F.count_if(edge & is_failure()).alias("errors_e"),
         F.count_if(edge & timed).alias("timed_e")).checkpoint(eager=True)
-    sizes = counts.agg(F.max("timed"), F.max("timed_e")).first()
-    p95 = group_quantiles(rows.select(*keys, F.when(timed, F.col("duration_ms")).alias("_d")), keys, "_d", [0.95], ["p95"],
-                          largest=int(sizes[0] or 0))
+    p95 = group_quantiles(rows.select(*keys, F.when(timed, F.col("duration_ms")).alias("_d")), keys, "_d", [0.95], ["p95"])
     p95_e = group_quantiles(rows.select(*keys, F.when(edge & timed, F.col("duration_ms")).alias("_d")), keys, "_d",
-                            [0.95], ["p95_e"], largest=int(sizes[1] or 0))
+                            [0.95], ["p95_e"])
     return (counts.join(p95.drop("count"), keys, "left").join(p95_e.drop("count"), keys, "left"))
 
 

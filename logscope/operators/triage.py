@@ -81,9 +81,7 @@ def slowest_routes(logs: DataFrame, as_of: datetime = DEFAULT_AS_OF, n: int = 25
                    approximate: bool = False, accuracy: int = 10000, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Route and service pairs with the highest 95th-percentile duration over the last day.
 
-    The exact percentile checks the largest group first and switches to the
-    bracketed two-pass method when one group is too large to hold in memory;
-    ``approximate`` uses a quantile sketch whose rank error is ``1 / accuracy``
+    The exact percentile spreads large groups over tasks; ``approximate`` uses a quantile sketch whose rank error is ``1 / accuracy``
     of the group size.
     """
     start, end = _last(as_of, hours=hours)

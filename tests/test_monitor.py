@@ -66,9 +66,17 @@ def test_recent_drift_equals_full_history(spark, sf001):
     assert full.exceptAll(recent).count() == 0 and recent.exceptAll(full).count() == 0
 
 
-def test_large_group_path_equals_in_memory_path(spark, odd):
+def test_latency_per_slice_and_custom_metrics(spark, odd):
     logs = load_logs(spark, odd)
-    small = monitor.profile_metrics(logs)
-    large = monitor.profile_metrics(logs, max_in_memory_group=0)
-    assert large.count() == small.count()
-    assert_same_rows(rows_of(large.toPandas()), rows_of(small.toPandas()))
+    staging = {"staging_rows": F.count_if(F.col("environment") == "staging")}
+    rows = monitor.profile_metrics(logs, granularities=("1 day",), slices=("service", "environment"), extra_metrics=staging)
+    day = F.date_trunc("day", "ingest_timestamp")
+    p95 = F.percentile("duration_ms", F.lit(0.95)).cast("double")
+    for key, group in ((None, []), ("service", ["service"]), ("environment", ["environment"])):
+        value = F.col(group[0]) if group else F.lit(None).cast("string")
+        want = logs.groupBy(day.alias("w"), value.alias("v")).agg(p95, staging["staging_rows"], F.count(F.lit(1)))
+        got = rows.filter(F.col("slice_key").eqNullSafe(F.lit(key))).select(
+            "window_start_time", "slice_value", "p95_duration_ms", "staging_rows", "num_rows")
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    snapshot = monitor.snapshot_metrics(logs).filter("slice_key is null").first()
+    assert snapshot.p95_duration_ms == logs.agg(p95).first()[0]

@@ -1,34 +1,30 @@
-"""The bracketed exact quantiles equal Spark's in-memory percentile, including NULL keys, ties and a coarse sketch."""
+"""Exact quantiles equal Spark's in-memory percentile, including NULL keys, ties and groups spread over partitions."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
-from logscope.functions.quantiles import exact_quantiles, group_quantiles
+from logscope.functions.quantiles import group_quantiles
 from logscope.plans.common import load_logs
 
 PROBS = [0.0, 0.5, 0.95, 0.99, 1.0]
 NAMES = ["p0", "p50", "p95", "p99", "p100"]
 
 
-def reference(df, keys):
-    rows = df.filter(F.col("duration_ms").isNotNull())
-    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"),
-                                   *[F.percentile("duration_ms", F.lit(p)).cast("double").alias(n) for p, n in zip(PROBS, NAMES)])
-
-
-@pytest.mark.parametrize("accuracy", [10000, 20])
-def test_equals_percentile(spark, odd, accuracy):
-    logs = load_logs(spark, odd)
-    keys = ["route", "service"]
-    got = {(r.route, r.service): tuple(r) for r in exact_quantiles(logs, keys, "duration_ms", PROBS, NAMES, accuracy).collect()}
-    want = {(r.route, r.service): tuple(r) for r in reference(logs, keys).collect()}
-    assert got == want
-
-
-def test_size_check_picks_either_plan(spark, odd):
+@pytest.mark.parametrize("keys", [["route", "service"], ["environment"]])
+def test_equals_percentile(spark, odd, keys):
     logs = load_logs(spark, odd)
-    a = group_quantiles(logs, ["service"], "duration_ms", [0.95], ["p95"])
-    b = group_quantiles(logs, ["service"], "duration_ms", [0.95], ["p95"], max_in_memory=0)
-    assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # keep every range, however small
+    try:
+        got = sorted(map(tuple, group_quantiles(logs, keys, "duration_ms", PROBS, NAMES).collect()), key=str)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    want = logs.filter("duration_ms is not null").groupBy(*keys).agg(
+        F.count(F.lit(1)), *[F.percentile("duration_ms", F.lit(p)).cast("double") for p in PROBS])
+    assert got == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_no_values_no_rows(spark):
+    rows = spark.createDataFrame([("a", None)], "k string, v double")
+    assert group_quantiles(rows, ["k"], "v", [0.5], ["p50"]).count() == 0
