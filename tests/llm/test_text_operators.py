@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import json
 import random
 import zlib
@@ -129,6 +130,21 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_every_layout_of_replaced_words_is_found(spark):
+    items = {n: [f"i{n}x{j}" for j in range(n)] for n in range(1, 21)} | {40: [f"long{j}" for j in range(40)]}
+    docs, expected = [], set()
+    for n, item in items.items():
+        start, size = (10, 20) if n == 40 else (0, n)
+        for gone in itertools.combinations(range(size), size // 5):
+            expected.add((len(docs), n, size - len(gone)))
+            docs.append((len(docs), " ".join("changed" if j in gone else item[start + j] for j in range(size))))
+        if n < 40:  # one more word replaced than the share allows
+            docs.append((len(docs), " ".join(["changed"] * (n // 5 + 1) + item[n // 5 + 1:])))
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items.items()], "item_id long, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), benchmark)
+    assert {(r.doc_id, r.item_id, r.matched) for r in found.collect()} == expected
+
+
 def test_mixing_reaches_targets(spark):
     docs = [(i, words(i, 5 + i % 40), ["a", "b", None][i % 3]) for i in range(300)] + [(900, None, "a"), (901, "", "b"), (0, words(0, 5), "a")]
     first, again = (sorted(map(tuple, mixing.mix_sources(table(spark, docs)).drop("row").collect())) for _ in range(2))
