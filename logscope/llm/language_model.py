@@ -1,9 +1,9 @@
 """Class-based n-gram language model: words belong to classes, and classes follow each other.
 
 The probability of a word is that of its class after the class before it, times
-that of the word inside its class. Exchange clustering finds the classes of the
-most frequent words: each moves to the class under which its neighbours are
-most likely, until no word moves. All other words share one more class.
+that of the word inside its class. Exchange clustering finds the classes: each
+word moves to the class under which its neighbours are most likely, until no
+word moves. Words seen too seldom to tell share one more class.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,9 @@ from logscope.llm.common import hash_words
 
 END = hash_words([b" "])  # stands for the end of a text: no word holds a space
 SMOOTHING = 0.1
+LEAST_COUNT = 5  # words seen less often share a class: their few neighbours fit many classes equally well
+PAIRS_PER_STEP = 1 << 22
+WORDS_PER_BUCKET = 4096
 
 
 def tokens(text: bytes) -> np.ndarray:
@@ -29,13 +33,12 @@ def tokens(text: bytes) -> np.ndarray:
 
 @dataclass
 class WordTable:
-    """Frequent words in order of their hash, with their counts. The most frequent have a ``slot``
-    from 0 and take part in clustering; the others have the slot after the last."""
+    """The clustered words in order of their hash, with their counts and their ``slots``: 0 for the most
+    frequent word, and so on. All other words have the slot after the last."""
 
     words: np.ndarray
     counts: np.ndarray
     slots: np.ndarray
-    clustered: int
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Positions of words in the table, or -1."""
@@ -43,7 +46,7 @@ class WordTable:
         return np.where(self.words[at] == hashes, at, -1)
 
     def slots_of(self, at: np.ndarray) -> np.ndarray:
-        return np.where(at < 0, self.clustered, self.slots[at])
+        return np.where(at < 0, len(self.words), self.slots[at])
 
 
 @dataclass
@@ -70,72 +73,123 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInPandas(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def count_pairs(texts: DataFrame, table: WordTable) -> np.ndarray:
-    """How often each slot follows each slot, over all texts; the last row is the start of a text.
+def neighbour_lists(texts: DataFrame, table: WordTable) -> DataFrame:
+    """How often each slot follows each slot, over all texts, listed for both; the last slot is the start of a text.
 
-    There are at most (clustered words + 2) squared cells, whatever the size of the corpus.
+    Slots are dealt over buckets, and all rows of a bucket are in one partition. ``packed`` holds three columns of
+    numbers: place of the slot in its bucket, neighbour and count. ``after``: the neighbours follow the slot.
     """
-    shared, width = texts.sparkSession.sparkContext.broadcast(table), table.clustered + 2
+    shared, width = texts.sparkSession.sparkContext.broadcast(table), len(table.words) + 2
+    buckets = width // WORDS_PER_BUCKET + 1
+
+    def pack(keys: list[np.ndarray]) -> Iterator[pd.DataFrame]:
+        pairs, counts = np.unique(np.concatenate(keys), return_counts=True)
+        before, behind = pairs // width, pairs % width
+        for after, slots, others in ((True, before, behind), (False, behind, before)):
+            order = np.lexsort((slots, slots % buckets))
+            ends = np.searchsorted((slots % buckets)[order], np.arange(buckets + 1))
+            columns = np.stack([slots // buckets, others, counts]).astype(np.uint32)[:, order]
+            parts = [columns[:, start:end].tobytes() for start, end in zip(ends, ends[1:])]
+            rows = pd.DataFrame({"bucket": np.arange(buckets), "after": after, "size": np.diff(ends),
+                                 "packed": [pa.compress(part, "zstd", asbytes=True) for part in parts]})
+            yield rows[rows["size"] > 0]
 
     def count(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cells = np.zeros(width * width, np.int32)
+        keys, held = [], 0
         for frame in frames:
             for text in frame["text"]:
                 slots = shared.value.slots_of(shared.value.find(tokens(text)))
-                np.add.at(cells, np.concatenate([[width - 1], slots[:-1]]) * width + slots, 1)
-        used = np.flatnonzero(cells)
-        yield pd.DataFrame({"cell": used, "count": cells[used].astype(np.int64)})
+                keys.append(np.concatenate([[width - 1], slots[:-1]]) * width + slots)
+                held += len(slots)
+                if held >= PAIRS_PER_STEP:
+                    yield from pack(keys)
+                    keys, held = [], 0
+        if keys:
+            yield from pack(keys)
 
-    rows = texts.select("text").mapInPandas(count, "cell int, count long").groupBy("cell").agg(F.sum("count").alias("count")).toPandas()
-    pairs = np.zeros(width * width, np.float32)
-    pairs[rows["cell"]] = rows["count"]
-    return pairs.reshape(width, width)
+    return texts.select("text").mapInPandas(count, "bucket int, after boolean, size int, packed binary").repartition("bucket").checkpoint()
 
 
-def exchange(pairs: np.ndarray, n_classes: int, rounds: int = 40, seed: int = 3) -> np.ndarray:
-    """The class of each slot. The last slot (all other words) and the start of a text keep classes of their own."""
-    free = len(pairs) - 2
-    classes = np.concatenate([np.random.default_rng(seed).integers(0, n_classes, free), [n_classes, n_classes + 1]])
-    totals = pairs[:, :free].sum(0)
+def class_neighbours(lists: DataFrame, classes: np.ndarray, chances: np.ndarray | None = None,
+                     sizes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """How often each class follows each class, and the best class of every slot.
+
+    ``chances`` (logarithms) of each class after each class and ``sizes`` (logarithms) of
+    the classes say which class is best; without them every slot keeps its own.
+    """
+    kinds, buckets = int(classes.max()) + 1, len(classes) // WORDS_PER_BUCKET + 1
+    shared = lists.sparkSession.sparkContext.broadcast((classes, chances, sizes))
+
+    def gather(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        classes, chances, sizes = shared.value
+        sums: dict[int, np.ndarray] = {}
+        for frame in frames:
+            for bucket, after, size, packed in zip(frame["bucket"], frame["after"], frame["size"], frame["packed"]):
+                places, others, counts = np.frombuffer(pa.decompress(packed, 12 * size, "zstd", asbytes=True), np.uint32).reshape(3, -1)
+                if bucket not in sums:
+                    sums[bucket] = np.zeros((2, len(range(bucket, len(classes), buckets)), kinds))
+                part = sums[bucket][int(after)]
+                part += np.bincount(places.astype(np.int64) * kinds + classes[others], counts, part.size).reshape(part.shape)
+        for bucket, (before, after) in sums.items():
+            own = classes[bucket::buckets]
+            links = np.zeros((kinds, kinds))
+            np.add.at(links, own, after)
+            if chances is not None:
+                free = kinds - 2
+                gain = before @ chances[:, :free] + after @ chances[:free].T - before.sum(1, keepdims=True) * sizes
+                own = gain.argmax(1).astype(classes.dtype)
+            yield pd.DataFrame({"bucket": [bucket], "best": [own.tobytes()], "links": [links.tobytes()]})
+
+    needed = lists if chances is not None else lists.filter("after")
+    rows = needed.mapInPandas(gather, "bucket int, best binary, links binary").toPandas()
+    shared.unpersist()
+    best, links = classes.copy(), np.zeros((kinds, kinds))
+    for bucket, own, part in zip(rows["bucket"], rows["best"], rows["links"]):
+        best[bucket::buckets] = np.frombuffer(own, classes.dtype)
+        links += np.frombuffer(part).reshape(kinds, kinds)
+    best[-2:] = classes[-2:]
+    return links, best
+
+
+def exchange(lists: DataFrame, counts: np.ndarray, n_classes: int, rounds: int = 40, seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
+    """The class of each slot, and how often each class follows each class. ``counts`` are those of the words by slot.
+    The last two slots (all other words, the start of a text) keep classes of their own."""
+    free = len(counts)
+    classes = np.concatenate([np.random.default_rng(seed).integers(0, n_classes, free), [n_classes, n_classes + 1]]).astype(np.int16)
+    links, _ = class_neighbours(lists, classes)
     for step in range(rounds):
-        member = np.eye(n_classes + 2, dtype=np.float32)[classes]
-        after, before = pairs @ member, pairs.T @ member
-        links = member.T @ after + SMOOTHING
-        follow = np.log(links / links.sum(1, keepdims=True))
-        sizes = np.log(member[:free].T @ totals + 1.0)
-        gain = before[:free] @ follow[:, :n_classes] + after[:free] @ follow[:n_classes].T - totals[:, None] * sizes[:n_classes]
-        best = gain.argmax(1)
-        moved = best != classes[:free]
+        smooth = links + SMOOTHING
+        _, best = class_neighbours(lists, classes, np.log(smooth / smooth.sum(1, keepdims=True)),
+                                       np.log(np.bincount(classes[:free], counts, n_classes) + 1.0))
+        moved = best != classes
         if not moved.any():
             break
         # Half of the words that want to move do so at a time; all at once they could swap for ever.
-        classes[:free] = np.where(moved & ((np.arange(free) + step) % 2 == 0), best, classes[:free])
-    return classes
-
+        classes = np.where(moved & ((np.arange(free + 2) + step) % 2 == 0), best, classes)
+        links, _ = class_neighbours(lists, classes)
+    return classes, links
 
-def fit_class_model(texts: DataFrame, counts: DataFrame, n_classes: int = 32, clustered: int = 1024,
-                    frequent: int = 1 << 18) -> ClassModel:
-    """Cluster the words of ``texts`` and estimate the model from all of them. ``counts`` is their word table.
 
-    ``clustered`` and ``frequent`` bound what reaches the driver; they do not bound what is counted.
+def fit_class_model(texts: DataFrame, counts: DataFrame, n_classes: int = 32, least_count: int = LEAST_COUNT) -> ClassModel:
+    """Cluster the words that ``texts`` hold ``least_count`` times or more and estimate the model from all words.
+    ``counts`` is their word table. The clustered words (26 bytes each) are held in memory; their neighbours are not.
     """
     n_tokens, n_words = (int(v or 0) for v in counts.agg(F.sum("count"), F.count("count")).first())
-    top = counts.orderBy(F.desc("count"), "word").limit(frequent).toPandas()
+    top = counts.filter((F.col("count") >= least_count) | (F.col("word") == int(END.view(np.int64)[0]))).toPandas()
     if top.empty:
         top = pd.DataFrame({"word": END.view(np.int64), "count": [0]})
-    clustered = min(clustered, len(top))
-    words = top["word"].to_numpy(np.int64).view(np.uint64)
+    top = top.sort_values(["count", "word"], ascending=[False, True])
+    words, by_slot = top["word"].to_numpy(np.int64).view(np.uint64), top["count"].to_numpy(np.int64)
     order = np.argsort(words)
-    table = WordTable(words[order], top["count"].to_numpy(np.int64)[order], np.minimum(order, clustered), clustered)
-
-    pairs = count_pairs(texts, table)
-    classes = exchange(pairs, n_classes)
-    member = np.eye(n_classes + 2)[classes]
-    links = (member.T @ pairs @ member)[:, :n_classes + 1] + SMOOTHING
-    links[:, :n_classes][:, member[:clustered].sum(0)[:n_classes] == 0] = 0  # empty classes have no words to give
-    sizes = np.bincount(classes[:clustered], top["count"].to_numpy(float)[:clustered], n_classes + 1)
-    words_in = np.bincount(classes[:clustered], minlength=n_classes + 1).astype(float)
-    sizes[-1], words_in[-1] = n_tokens - sizes.sum(), n_words - clustered + 1
+    table = WordTable(words[order], by_slot[order], order)
+
+    classes, links = exchange(neighbour_lists(texts, table), by_slot, n_classes)
+    own = classes[:-2]
+    words_in = np.bincount(own, minlength=n_classes + 1).astype(float)
+    links = links[:, :n_classes + 1] + SMOOTHING
+    links[:, :n_classes][:, words_in[:n_classes] == 0] = 0  # empty classes have no words to give
+    sizes = np.bincount(own, by_slot, n_classes + 1)
+    sizes[-1], words_in[-1] = n_tokens - sizes.sum(), n_words - len(own) + 1
     with np.errstate(divide="ignore"):
         return ClassModel(table, classes[:-1], np.log10(links / links.sum(1, keepdims=True)), np.log10(sizes + SMOOTHING * words_in),
                           float(np.log10(n_tokens + SMOOTHING * (n_words + 1))), n_tokens)
@@ -145,7 +199,7 @@ def score_texts(docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFr
     """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` for every row of ``doc_id, text`` (bytes).
 
     Both scores are base-10 logarithms of the text's probability: ``base_score``
-    under smoothed word frequencies, ``score`` under the class model. Frequent
+    under smoothed word frequencies, ``score`` under the class model. Clustered
     words are looked up in memory, all others by a join with the word table.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)

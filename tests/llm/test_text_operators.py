@@ -194,7 +194,7 @@ def test_language_model_counts_and_gain(spark):
     texts = text_bytes(table(spark, docs))
     training = texts.filter("doc_id < 150")
     counts = language_model.count_words(training)
-    model = language_model.fit_class_model(training, counts, n_classes=4, clustered=60, frequent=80)
+    model = language_model.fit_class_model(training, counts, n_classes=4)
     rows = {r.doc_id: r for r in language_model.score_texts(texts, model, counts).collect()}
     assert rows[500].n_tokens == 1 and (rows[501].n_tokens, rows[501].n_known) == (2, 1) and rows[3].train_tokens == 150 * 81
     assert all(rows[i].score > rows[i].base_score for i in range(150, 200))
@@ -202,6 +202,19 @@ def test_language_model_counts_and_gain(spark):
     assert len(set(used.tolist())) > 1
 
 
+def test_seldom_words_get_classes_too(spark):
+    draw = random.Random(8)
+    docs = [(i, " ".join(f"{'ab'[j % 2]}{draw.randrange(1500)}" for j in range(200))) for i in range(300)]
+    texts = text_bytes(table(spark, docs))
+    model = language_model.fit_class_model(texts, language_model.count_words(texts), n_classes=2)
+    found = {}
+    for kind in "ab":
+        hashes = language_model.tokens(" ".join(f"{kind}{i}" for i in range(1500)).encode())[:-1]
+        found[kind] = model.classes[model.table.slots_of(model.table.find(hashes))]
+    common = [np.bincount(found[kind], minlength=3) for kind in "ab"]
+    assert common[0].argmax() != common[1].argmax() and min(c[:2].max() for c in common) > 1450
+
+
 def test_token_files_round_trip(spark, tmp_path):
     from tokenizers import Tokenizer, models, pre_tokenizers
 
