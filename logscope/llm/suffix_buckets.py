@@ -1,9 +1,8 @@
-"""Remove repeated byte strings by bucket-pointer refinement of text positions.
+"""Remove repeated byte strings.
 
-Positions are first put into buckets by a short gram. Positions alone in their
-bucket are done. The other buckets are refined by the identifiers of later
-offsets, which name ever longer strings from the shorter ones already named,
-until every bucket holds equal strings of the full length.
+Positions picked by their content are put into buckets by a short gram. Grams
+alone in their bucket are done. Strings of the full length whose picked grams
+all occur again are compared by their hashes.
 """
 
 from __future__ import annotations
