@@ -1,10 +1,7 @@
-"""Remove passages that repeat earlier documents, by relative Lempel-Ziv parsing.
+"""Remove passages that repeat earlier documents.
 
-Every document is reference text for all others: its word grams are indexed.
-A document is parsed from left to right into factors, the longest stretches
-whose grams the index knows from elsewhere. Only factors of at least ``window``
-words matter; because a factor may be pieced together from several references,
-its windows are compared exactly with the reference text before they count.
+Word grams of all documents, picked by their content, are indexed. Windows of
+words whose picked grams all occur again are compared by their hashes.
 """
 
 from __future__ import annotations
