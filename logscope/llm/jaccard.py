@@ -38,14 +38,14 @@ def set_name(grams: np.ndarray) -> int:
 
 
 def describe_sets(texts: DataFrame, length: int) -> DataFrame:
-    """``doc_id, n, set`` for every row; ``set`` is NULL for an empty one."""
+    """``doc_id, key, n, set`` for every row: ``key`` is the hash of its text; ``set`` is NULL for an empty one."""
     def describe(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             sets = [shingles(t, length) for t in frame["text"]]
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "n": [len(s) for s in sets],
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "key": frame["key"], "n": [len(s) for s in sets],
                                 "set": pd.array([set_name(s) if len(s) else None for s in sets], "Int64")})
 
-    return texts.mapInPandas(describe, "doc_id long, n long, set long")
+    return texts.withColumn("key", F.xxhash64("text")).mapInPandas(describe, "doc_id long, key long, n long, set long")
 
 
 def prefixes(texts: DataFrame, length: int, percent: int) -> DataFrame:
@@ -188,13 +188,9 @@ def link_remaining(placed: DataFrame, sets: DataFrame, percent: int) -> DataFram
         compare, "a long, b long").distinct()
 
 
-def group_similar(docs: DataFrame, length: int = 5, percent: int = 75) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row.
-
-    Two documents link when their intersection is at least ``percent`` hundredths of
-    their union; ``component_id`` is the smallest ``doc_id`` reachable by links. NULL and
-    empty texts have no n-grams and link with nothing. Equal sets count as one. Other columns are ignored.
-    """
+def name_groups(docs: DataFrame, length: int, percent: int) -> DataFrame:
+    """``doc_id, key, n, component`` for every row: the hash of its text, the size of its set and
+    a name that linked sets share (NULL for an empty set)."""
     texts = text_bytes(docs)
     described = describe_sets(texts, length).checkpoint()
     screened = rarest_shared(shared_elements(prefixes(texts, length, percent), percent), MARGIN * percent / 10_000)
@@ -218,14 +214,36 @@ def group_similar(docs: DataFrame, length: int = 5, percent: int = 75) -> DataFr
         "gram", "set", F.coalesce("component", "set").alias("component")).checkpoint()
     groups = connected_components(links.union(link_remaining(placed, sets, percent)))
 
-    named = described.join(groups, described["set"] == groups["node"], "left").select(
-        "doc_id", "n", F.coalesce("component", "set").alias("component"))
+    return described.join(groups, described["set"] == groups["node"], "left").select(
+        "doc_id", "key", "n", F.coalesce("component", "set").alias("component"))
+
+
+def group_similar(docs: DataFrame, length: int = 5, percent: int = 75) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for every row.
+
+    Two documents link when their intersection is at least ``percent`` hundredths of
+    their union; ``component_id`` is the smallest ``doc_id`` reachable by links. NULL and
+    empty texts have no n-grams and link with nothing. Equal sets count as one. Other columns are ignored.
+    """
+    named = name_groups(docs, length, percent).checkpoint()
     firsts = named.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("first_id"))
     return named.join(firsts, "component", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("first_id", "doc_id").alias("component_id"))
 
 
-def keep_first_of_groups(docs: DataFrame, **options) -> DataFrame:
-    """One document of each group: the one with the smallest id, with all its columns."""
-    groups = group_similar(docs, **options).filter("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_anti").select(*docs.columns)
+def keep_first_of_groups(docs: DataFrame, length: int = 5, percent: int = 75) -> DataFrame:
+    """One row of each group: one with the smallest id, with all its columns. Rows with the same id and
+    text count as a group, too; other texts with that id are judged by themselves. Rows without an id stay."""
+    rows = name_groups(docs, length, percent).filter("doc_id is not null").groupBy("doc_id", "key", "component").agg(
+        F.count(F.lit(1)).alias("copies")).checkpoint()
+    firsts = rows.filter("component is not null").groupBy("component").agg(F.min(F.struct("doc_id", "key")).alias("first"))
+    judged = rows.join(firsts, "component", "left").select(
+        "doc_id", "key", "copies", F.coalesce(F.struct("doc_id", "key") == F.col("first"), F.lit(True)).alias("kept"))
+    # Only rows that are there several times go through a shuffle with their texts.
+    special = judged.filter("not kept or copies > 1").select(
+        F.col("doc_id").alias("_id"), F.col("key").alias("_key"), F.col("kept").alias("_kept")).checkpoint()
+    key = F.xxhash64(F.coalesce(F.col("text"), F.lit("")).cast("binary"))
+    same = (F.col("doc_id") == F.col("_id")) & (key == F.col("_key"))
+    single = docs.join(special, same, "left_anti")
+    several = docs.join(special.filter("_kept"), same).dropDuplicates(["_id", "_key"])
+    return single.select(*docs.columns).unionByName(several.select(*docs.columns))

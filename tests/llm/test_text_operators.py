@@ -85,6 +85,13 @@ def test_similar_groups_match_brute_force(spark, texts):
     assert {r.doc_id for r in kept.collect()} == set(group.values()) and kept.columns == table(spark, []).columns
 
 
+def test_one_row_stays_of_repeated_ids(spark):
+    one, two, three = words(90, 60), words(91, 60), words(92, 60)
+    rows = [(1, one), (1, one), (2, one), (2, two), (2, three), (3, three), (4, ""), (4, ""), (None, one)]
+    kept = jaccard.keep_first_of_groups(table(spark, rows)).select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(1, one), (2, two), (2, three), (4, ""), (None, one)], key=str)
+
+
 def test_trie_overlaps_equal_set_overlaps():
     draw = np.random.default_rng(5)
     probe = np.unique(draw.integers(0, 300, 150))
