@@ -8,8 +8,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logscope.llm import (decontamination, jaccard, language_model, mixing, relative_parsing, suffix_buckets, token_files, toxicity, urls,
-                          vectors)
+from logscope.llm import (conversation_trie, decontamination, jaccard, language_model, mixing, quality, relative_parsing, source_divergence,
+                          suffix_buckets, token_files, toxicity, urls, vectors)
 from logscope.llm.common import load, text_bytes
 from logscope.session import new_work_dir
 
@@ -17,6 +17,7 @@ from logscope.session import new_work_dir
 URL_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 
 TOXIC_SCORE = 0.3
+GOOD_SCORE = 0.5
 
 
 def judge_page_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,3 +87,23 @@ def remove_document_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share three quarters of their five-word sequences."""
     return jaccard.group_similar(load(spark, tables_dir, "documents"))
+
+
+def audit_document_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms that set every source apart."""
+    return source_divergence.audit_sources(load(spark, tables_dir, "documents"))
+
+
+def score_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A quality score for every document, learned from two thirds of the labelled ids."""
+    docs = load(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = quality.fit_quality(docs, load(spark, tables_dir, "labels").filter(~held_out))
+    return quality.score_quality(docs, model).select(
+        "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def build_conversation_trie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The prefix tree of all conversations, each continued from the opening of the first one of its hundred."""
+    paths = conversation_trie.conversation_paths(load(spark, tables_dir, "conversations"))
+    return conversation_trie.prefix_trie(conversation_trie.restart_from_openings(paths))
