@@ -69,6 +69,8 @@ def count_terms(collapsed: DataFrame) -> DataFrame:
         yield from rows_of(held)
 
     parts = collapsed.select("lang", F.col("text").cast("binary").alias("text"), "sources").mapInArrow(count, COUNT_SCHEMA)
+    # Each task has added up its terms, so the rows of a frequent term are few, and one shuffle serves all later grouping by term.
+    parts = parts.repartition("lang", "term")
     return parts.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts"))
 
 
