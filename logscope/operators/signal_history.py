@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from logscope.config import DEFAULT_SETTINGS, Settings
 from logscope.functions import bin_start, in_window, is_error, is_failed_forwarder, is_failure, is_healthy_forwarder, utc_text
-from logscope.functions.quantiles import group_quantiles
+from logscope.functions.quantiles import counted_quantiles
 from logscope.functions.timebins import as_utc
 from logscope.operators import signals as S
 from logscope.operators import views
@@ -131,25 +131,23 @@ def _service_series(logs: DataFrame, lo: datetime, hi: datetime, settings: Setti
         F.count_if(edge).alias("total_e"), F.count_if(edge & is_failure()).alias("errors_e"))
 
 
-def _http_series(req: DataFrame, lo: datetime, hi: datetime, settings: Settings) -> DataFrame:
+def _http_series(req: DataFrame) -> DataFrame:
     """HTTP requests (already windowed and pruned) per (bin, service, route), full bin and rows at the bin start.
 
-    Counts come from one partial aggregate; both p95 columns come from the
-    size-checked exact quantile step, so a hot route's bin never has to fit in
-    one task's memory.
+    One scan counts requests per distinct duration; counts and both exact p95 columns follow from that table.
     """
     edge = _at_bin_start()
-    timed = F.col("duration_ms") >= 0
-    rows = req.withColumn("_bs", _bin_s())
     keys = ["_bs", "service", "route"]
-    counts = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("total"), F.count_if(is_failure()).alias("errors"), F.count_if(timed).alias("timed"),
-        F.count_if(edge).alias("total_e"), F.count_if(edge & is_failure()).alias("errors_e"),
-        F.count_if(edge & timed).alias("timed_e")).checkpoint(eager=True)
-    p95 = group_quantiles(rows.select(*keys, F.when(timed, F.col("duration_ms")).alias("_d")), keys, "_d", [0.95], ["p95"])
-    p95_e = group_quantiles(rows.select(*keys, F.when(edge & timed, F.col("duration_ms")).alias("_d")), keys, "_d",
-                            [0.95], ["p95_e"])
-    return (counts.join(p95.drop("count"), keys, "left").join(p95_e.drop("count"), keys, "left"))
+    cells = req.groupBy(_bin_s().alias("_bs"), "service", "route", F.when(F.col("duration_ms") >= 0, F.col("duration_ms")).alias("_v")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(is_failure()).alias("failed"),
+        F.count_if(edge).alias("n_e"), F.count_if(edge & is_failure()).alias("failed_e")).checkpoint(eager=True)
+    timed = F.col("_v").isNotNull()
+    counts = cells.groupBy(*keys).agg(
+        F.sum("n").alias("total"), F.sum("failed").alias("errors"), F.sum(F.when(timed, F.col("n")).otherwise(0)).alias("timed"),
+        F.sum("n_e").alias("total_e"), F.sum("failed_e").alias("errors_e"), F.sum(F.when(timed, F.col("n_e")).otherwise(0)).alias("timed_e"))
+    p95 = counted_quantiles(cells.filter(timed).select(*keys, "_v", F.col("n").alias("_c")), keys, [0.95], ["p95"])
+    p95_e = counted_quantiles(cells.filter(timed & (F.col("n_e") > 0)).select(*keys, "_v", F.col("n_e").alias("_c")), keys, [0.95], ["p95_e"])
+    return counts.join(p95.drop("count"), keys, "left").join(p95_e.drop("count"), keys, "left")
 
 
 def build_bins(logs: DataFrame, times: list[datetime], settings: Settings = DEFAULT_SETTINGS) -> dict[str, DataFrame]:
@@ -180,7 +178,7 @@ def build_bins(logs: DataFrame, times: list[datetime], settings: Settings = DEFA
                                        ["service", "error_type", "error_signature"], last, span, F.col("total") >= 3)
     errs = S._semi_join(errs, sig_cands, ["service", "error_type", "error_signature"])
     tables = {
-        "http": _http_series(S._semi_join(req, route_cands, ["service", "route"]), first - two_days, last, settings),
+        "http": _http_series(S._semi_join(req, route_cands, ["service", "route"])),
         "http_service": _service_series(logs, first - week, last, settings),
         "sig": errs.groupBy(_bin_s().alias("_bs"), "service", "route", "error_type", "error_signature").agg(
             F.count(F.lit(1)).cast("double").alias("occ"), F.count_if(edge).cast("double").alias("occ_e")),

@@ -13,23 +13,25 @@ Every detector follows one recipe:
    are signals, scored to 3 decimals.
 
 The raw logs are aggregated to bins first (partial aggregation map-side), so
-everything after step 1 works on at most ``keys x bins`` rows. The baseline
-statistics are window aggregates over the binned series partitioned by the
-baseline key: one shuffle of the small binned table, and a partition never
-holds more than the look-back's bins (576 for two days) per key.
+everything after step 1 works on at most ``keys x bins`` rows. Where the
+baseline key is the series key, its statistics are window aggregates: a key has
+at most the look-back's bins (576 for two days). A coarser baseline key may have
+any number of rows (an error signature on a million routes), so there the
+statistics are added up per key and joined to the few detection bins.
 """
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logscope.config import DEFAULT_AS_OF, DEFAULT_SETTINGS, Settings
 from logscope.functions import bin_start, in_window, is_error, is_failed_forwarder, is_failure, is_healthy_forwarder, ts_lit, utc_text
-from logscope.functions.quantiles import group_quantiles
+from logscope.functions.quantiles import counted_quantiles
 from logscope.functions.timebins import as_utc, seconds_between
 from logscope.operators import views
 from logscope.schema import SIGNAL_COLUMNS, SIGNAL_SCHEMA
@@ -78,6 +80,34 @@ def zscore_bins(series: DataFrame, baseline_keys: list[str], metric: str, as_of:
             .drop("b_n", "b_min", "b_max"))
 
 
+def zscore_series(series: DataFrame, keys: list[str], as_of: datetime = DEFAULT_AS_OF, detect: timedelta = timedelta(minutes=15),
+                  time_bin: str = "time_bin", metric: str = "metric") -> DataFrame:
+    """Score the newest bins of any binned metric against the same key's earlier bins.
+
+    Adds ``baseline_mean``, ``baseline_deviation`` (of the sample) and the signed ``zscore`` to every row of ``series``
+    that starts at or after ``as_of - detect``. Keys with a NULL part, with fewer than two earlier values or only equal
+    ones give no rows, and rows without a metric count nowhere. A key may have many rows in one bin: each is one value.
+    The earlier rows of a key are added up where they lie, so a key may have any number of them.
+    """
+    cutoff = ts_lit(as_utc(as_of) - detect)
+    usable = series.filter(F.col(metric).isNotNull()).na.drop(subset=keys)
+    baseline = usable.filter(F.col(time_bin) < cutoff).groupBy(*keys).agg(
+        F.avg(metric).alias("baseline_mean"), F.stddev_samp(metric).alias("baseline_deviation"),
+        F.min(metric).alias("_min"), F.max(metric).alias("_max")).filter(F.col("_min") != F.col("_max"))
+    score = F.try_divide(F.col(metric) - F.col("baseline_mean"), F.col("baseline_deviation"))
+    return usable.filter(F.col(time_bin) >= cutoff).join(baseline.drop("_min", "_max"), keys).select(
+        *series.columns, "baseline_mean", "baseline_deviation", score.alias("zscore"))
+
+
+def event_counts(logs: DataFrame, as_of: datetime = DEFAULT_AS_OF, lookback: timedelta = timedelta(days=2),
+                 settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Log rows per service, event type and 5-minute bin, as a series for ``zscore_series``."""
+    end = as_utc(as_of)
+    return (logs.filter(in_window(end - lookback, end, settings))
+            .groupBy("service", "event_type", bin_start("ingest_timestamp", BIN_SECONDS).alias("time_bin"))
+            .agg(F.count(F.lit(1)).cast("double").alias("metric")))
+
+
 def fill_empty_bins(series: DataFrame, keys: list[str], metric: str, first_bin: datetime, last_bin: datetime,
                     bin_seconds: int = BIN_SECONDS, bin_col: str = "bin") -> DataFrame:
     """Add zero-valued bins so every key present has every bin in ``[first_bin, last_bin]``.
@@ -138,28 +168,34 @@ def _semi_join(rows: DataFrame, candidates: DataFrame, keys: list[str]) -> DataF
     return rows.join(candidates, keys, "left_semi")
 
 
-def _route_bins(logs: DataFrame, as_of: datetime, lookback: timedelta, detect: timedelta, min_requests: int,
-                settings: Settings) -> DataFrame:
-    """HTTP requests per (bin, service, route) over the look-back, for routes that can fire.
+def _route_cells(logs: DataFrame, as_of: datetime, lookback: timedelta, detect: timedelta, min_requests: int,
+                 settings: Settings) -> DataFrame:
+    """HTTP requests per (bin, service, route) and duration over the look-back, for routes that can fire.
 
-    Counts come from one partial aggregate; the exact p95 of timed requests
-    comes from the size-checked quantile step, so a route holding a large
-    share of the traffic never needs one bin's durations in one task's memory.
+    ``_v`` is the duration, NULL for untimed requests. Counts, failures and latency all follow from these rows.
     """
     end = as_utc(as_of)
-    timed = F.col("duration_ms") >= 0
     req = (views.http_requests(logs).filter(in_window(end - lookback, end, settings)
                                             & F.col("service").isNotNull() & F.col("route").isNotNull()))
     cands = detection_candidates(req.select("ingest_timestamp", "service", "route", "duration_ms"),
                                  ["service", "route"], as_of, detect, F.col("total") >= min_requests)
-    rows = _semi_join(req, cands, ["service", "route"]).withColumn(
-        "bin", bin_start("ingest_timestamp", BIN_SECONDS))
-    counts = rows.groupBy("bin", "service", "route").agg(
-        F.count(F.lit(1)).alias("total"), F.count_if(is_failure()).alias("errors"),
-        F.count_if(timed).alias("timed")).checkpoint(eager=True)
-    p95 = group_quantiles(rows.select("bin", "service", "route", F.when(timed, F.col("duration_ms")).alias("_d")),
-                          ["bin", "service", "route"], "_d", [0.95], ["p95"])
-    return counts.join(p95.drop("count"), ["bin", "service", "route"], "left")
+    return (_semi_join(req, cands, ["service", "route"])
+            .groupBy(bin_start("ingest_timestamp", BIN_SECONDS).alias("bin"), "service", "route",
+                     F.when(F.col("duration_ms") >= 0, F.col("duration_ms")).alias("_v"))
+            .agg(F.count(F.lit(1)).alias("_c"), F.count_if(is_failure()).alias("_f")))
+
+
+def _route_counts(cells: DataFrame) -> DataFrame:
+    """Requests, failures and timed requests per (bin, service, route)."""
+    return cells.groupBy("bin", "service", "route").agg(
+        F.sum("_c").alias("total"), F.sum("_f").alias("errors"),
+        F.coalesce(F.sum(F.when(F.col("_v").isNotNull(), F.col("_c"))), F.lit(0)).alias("timed"))
+
+
+def _route_latency(cells: DataFrame) -> DataFrame:
+    """Timed requests and their exact p95 duration per (bin, service, route)."""
+    timed = cells.filter("_v is not null").select("bin", "service", "route", "_v", "_c")
+    return counted_quantiles(timed, ["bin", "service", "route"], [0.95], ["p95"]).withColumnRenamed("count", "total")
 
 
 def _service_bins(logs: DataFrame, as_of: datetime, lookback: timedelta, settings: Settings) -> DataFrame:
@@ -196,15 +232,13 @@ def error_rate_anomalies(logs: DataFrame, as_of: datetime = DEFAULT_AS_OF, lookb
                          detect: timedelta = timedelta(minutes=15), min_requests: int = 20,
                          settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Bins where a (service, route) HTTP failure rate jumps above its own baseline."""
-    bins = _route_bins(logs, as_of, lookback, detect, min_requests, settings)
-    return _error_rate_from_bins(bins, as_of, detect, min_requests)
+    cells = _route_cells(logs, as_of, lookback, detect, min_requests, settings)
+    return _error_rate_from_bins(_route_counts(cells), as_of, detect, min_requests)
 
 
-def _latency_from_bins(route_bins: DataFrame, as_of: datetime, detect: timedelta, min_requests: int,
+def _latency_from_bins(latency: DataFrame, as_of: datetime, detect: timedelta, min_requests: int,
                        min_p95: float) -> DataFrame:
-    series = (route_bins.filter(F.col("timed") > 0)
-              .select("bin", "service", "route", F.col("timed").alias("total"), F.col("p95").cast("double").alias("p95")))
-    z = zscore_bins(series, ["service", "route"], "p95", as_of, detect)
+    z = zscore_bins(latency, ["service", "route"], "p95", as_of, detect)
     hits = z.filter((F.col("total") >= min_requests) & (F.col("p95") >= min_p95) & (F.col("z") > Z_THRESHOLD))
     return _format_latency(hits)
 
@@ -226,8 +260,8 @@ def latency_anomalies(logs: DataFrame, as_of: datetime = DEFAULT_AS_OF, lookback
                       detect: timedelta = timedelta(minutes=15), min_requests: int = 20, min_p95: float = 1000.0,
                       settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Bins where a (service, route) exact p95 latency jumps above its baseline."""
-    bins = _route_bins(logs, as_of, lookback, detect, min_requests, settings)
-    return _latency_from_bins(bins, as_of, detect, min_requests, min_p95)
+    cells = _route_cells(logs, as_of, lookback, detect, min_requests, settings)
+    return _latency_from_bins(_route_latency(cells), as_of, detect, min_requests, min_p95)
 
 
 def signature_spikes(logs: DataFrame, as_of: datetime = DEFAULT_AS_OF, lookback: timedelta = timedelta(days=2),
@@ -247,7 +281,7 @@ def signature_spikes(logs: DataFrame, as_of: datetime = DEFAULT_AS_OF, lookback:
     series = (_semi_join(errs, cands, base_keys).groupBy(bin_start("ingest_timestamp", BIN_SECONDS).alias("bin"),
                            "service", "route", "error_type", "error_signature")
               .agg(F.count(F.lit(1)).alias("occurrences")))
-    z = zscore_bins(series, ["service", "error_type", "error_signature"], "occurrences", as_of, detect)
+    z = zscore_series(series, base_keys, as_of, detect, "bin", "occurrences").withColumnsRenamed({"baseline_mean": "b_mean", "zscore": "z"})
     hits = z.filter((F.col("occurrences") >= min_occurrences) & (F.col("z") > Z_THRESHOLD))
     return _format_signature(hits)
 
@@ -466,20 +500,20 @@ def anomaly_signals(logs: DataFrame, as_of: datetime = DEFAULT_AS_OF, settings:
     a per-service table. With ``materialize`` (the default) the shared tables
     are checkpointed into ``spark.checkpoint.dir`` when this function is
     called, so each is computed from one log scan; pass ``False`` for a fully
-    lazy plan (candidate sets are still materialized to size their broadcast).
+    lazy plan.
     """
     two_days, week = timedelta(days=2), timedelta(days=7)
     fifteen = timedelta(minutes=15)
-    route_bins = _route_bins(logs, as_of, two_days, fifteen, 20, settings)
+    route_cells = _route_cells(logs, as_of, two_days, fifteen, 20, settings)
     service_bins = _service_bins(logs, as_of, week, settings)
     fwd_bins = _forwarder_bins(logs, as_of, two_days, settings)
     if materialize:
-        route_bins = route_bins.checkpoint(eager=True)
+        route_cells = route_cells.checkpoint(eager=True)
         fwd_bins = fwd_bins.checkpoint(eager=True)
     seen = forwarder_last_seen(logs, as_of, settings, last_seen_lookback)
 
-    z1 = _error_rate_from_bins(route_bins, as_of, fifteen, 20)
-    z2 = _latency_from_bins(route_bins, as_of, fifteen, 20, 1000.0)
+    z1 = _error_rate_from_bins(_route_counts(route_cells), as_of, fifteen, 20)
+    z2 = _latency_from_bins(_route_latency(route_cells), as_of, fifteen, 20, 1000.0)
     z3 = signature_spikes(logs, as_of, settings=settings)
     z4 = _freshness_from_bins(fwd_bins, seen, as_of, fifteen, False, two_days)
     z5 = _failure_spikes_from_bins(fwd_bins, as_of, fifteen)
@@ -501,6 +535,29 @@ def anomaly_signals(logs: DataFrame, as_of: datetime = DEFAULT_AS_OF, settings:
     return out.orderBy(*signal_order()) if ordered else out
 
 
+def register_detector_views(logs: DataFrame, as_of: datetime = DEFAULT_AS_OF, settings: Settings = DEFAULT_SETTINGS,
+                            prefix: str = "") -> list[str]:
+    """Publish every detector, and all of them as ``anomaly_signals``, as temporary views at one time for ad-hoc SQL.
+
+    Nothing runs until a view is read. Registering again with another ``as_of`` replaces the views.
+    """
+    detectors = {"error_rate_anomalies": error_rate_anomalies, "latency_anomalies": latency_anomalies, "signature_spikes": signature_spikes,
+                 "forwarder_freshness_drops": forwarder_freshness_drops, "forwarder_failure_spikes": forwarder_failure_spikes,
+                 "post_deploy_regressions": post_deploy_regressions}
+    for name, detector in detectors.items():
+        detector(logs, as_of, settings=settings).createOrReplaceTempView(prefix + name)
+    anomaly_signals(logs, as_of, settings, ordered=False, materialize=False).createOrReplaceTempView(f"{prefix}anomaly_signals")
+    return [prefix + name for name in (*detectors, "anomaly_signals")]
+
+
+def view_summary(spark: SparkSession, names: list[str]) -> DataFrame:
+    """Signals, highest score and latest window per registered detector view, empty views included."""
+    rows = [spark.table(name).agg(F.count(F.lit(1)).alias("signal_count"), F.max("anomaly_score").alias("top_score"),
+                                  F.max("time_window_start").alias("latest_window_start")).select(F.lit(name).alias("view_name"), "*")
+            for name in names]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def empty_signals(spark) -> DataFrame:
     """An empty signal table with the fixed schema."""
     return spark.createDataFrame([], SIGNAL_SCHEMA)
