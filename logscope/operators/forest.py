@@ -33,6 +33,7 @@ from logscope.config import DEFAULT_AS_OF
 from logscope.functions.timebins import as_utc, ts_lit
 from logscope.schema import FEATURES
 from logscope.session import ship_package
+from logscope.sources.tables import path_exists
 
 NODE_SCHEMA = T.StructType([
     T.StructField("tree_id", T.IntegerType()),
@@ -286,20 +287,14 @@ def append_scores(scored: DataFrame, dest: str) -> DataFrame:
 
 
 def _read_scores(spark, dest: str) -> DataFrame | None:
-    try:
-        return spark.read.option("mergeSchema", "true").parquet(dest)
-    except Exception:
-        return None
+    return spark.read.option("mergeSchema", "true").parquet(dest) if path_exists(spark, dest) else None
 
 
 def save_model(model: ForestModel, dest: str, version: int | None = None) -> int:
     """Store scaler, nodes and metadata as a new version (partitioned by ``version``)."""
     spark = model.nodes.sparkSession
     if version is None:
-        try:
-            latest = spark.read.parquet(f"{dest}/meta").agg(F.max("version")).first()[0]
-        except Exception:
-            latest = None
+        latest = spark.read.parquet(f"{dest}/meta").agg(F.max("version")).first()[0] if path_exists(spark, f"{dest}/meta") else None
         version = 1 if latest is None else int(latest) + 1
     v = F.lit(version).cast("int")
     model.scaler.withColumn("version", v).coalesce(1).write.mode("append").partitionBy("version").parquet(f"{dest}/scaler")

@@ -219,30 +219,30 @@ def _typed_value(name: str, dtype: T.DataType) -> tuple[Column, Column]:
 def profile_columns(logs: DataFrame, granularity: str = "1 day", slices=DEFAULT_SLICES) -> DataFrame:
     """Completeness and value range of every log column per window and slice.
 
-    Rows are unpivoted to (column, value) first and aggregated per distinct
-    value, then per column: distinct counts stay exact without one
-    distinct-aggregate expansion per column.
+    Distinct values are counted once per combination of slice columns, and only
+    these counts are repeated for the slices. Then they are aggregated per column:
+    distinct counts stay exact without one distinct-aggregate expansion per column.
     """
     schema = {f.name: f.dataType for f in logs.schema.fields}
     cols = [c for c in LOG_COLUMNS if c in schema]
     seconds = GRANULARITIES[granularity]
-    base = logs.select(F.lit(granularity).alias("granularity"),
-                       bin_start("ingest_timestamp", seconds).alias("window_start_time"),
-                       *[F.col(s).cast("string").alias(f"_s_{s}") for s in slices], *cols)
-    slice_sets = [(None, None)] + [(s, F.col(f"_s_{s}")) for s in slices]
-    sliced = base.withColumn("_slice", F.explode(F.array(*[
-        F.struct(F.lit(k).cast("string").alias("slice_key"), (v if v is not None else F.lit(None).cast("string")).alias("slice_value"))
-        for k, v in slice_sets])))
-    keys = ["granularity", "window_start_time", "_slice.slice_key", "_slice.slice_value"]
-    totals = sliced.groupBy(*keys).agg(F.count(F.lit(1)).alias("num_rows"))
+    window = [F.lit(granularity).alias("granularity"), bin_start("ingest_timestamp", seconds).alias("window_start_time")]
+    parts = [f"_s_{s}" for s in slices]
+    base = logs.select(*window, *[F.col(s).cast("string").alias(f"_s_{s}") for s in slices], *cols)
+    each_slice = F.inline(F.array(*[
+        F.struct(F.lit(k).cast("string").alias("slice_key"), v.alias("slice_value"))
+        for k, v in [(None, F.lit(None).cast("string")), *[(s, F.col(f"_s_{s}")) for s in slices]]]))
+    keys = ["granularity", "window_start_time", "slice_key", "slice_value"]
+    totals = (base.groupBy("granularity", "window_start_time", *parts).agg(F.count(F.lit(1)).alias("cnt"))
+              .select("granularity", "window_start_time", "cnt", each_slice).groupBy(*keys).agg(F.sum("cnt").alias("num_rows")))
     entries = []
     for c in cols:
         text, num = _typed_value(c, schema[c])
         entries.append(F.struct(F.lit(c).alias("column_name"), text.alias("v"), num.alias("n")))
-    long = (sliced.select(*keys, F.inline(F.array(*entries)))
-            .filter(F.col("v").isNotNull()))
-    per_value = long.groupBy("granularity", "window_start_time", "slice_key", "slice_value", "column_name", "v", "n").agg(
-        F.count(F.lit(1)).alias("cnt"))
+    value = ["column_name", "v", "n"]
+    per_value = (base.select("granularity", "window_start_time", *parts, F.inline(F.array(*entries))).filter(F.col("v").isNotNull())
+                 .groupBy("granularity", "window_start_time", *parts, *value).agg(F.count(F.lit(1)).alias("cnt"))
+                 .select("granularity", "window_start_time", *value, "cnt", each_slice).groupBy(*keys, *value).agg(F.sum("cnt").alias("cnt")))
     is_num = F.col("n").isNotNull()
     stats = per_value.groupBy("granularity", "window_start_time", "slice_key", "slice_value", "column_name").agg(
         F.sum("cnt").alias("non_null"),
@@ -268,6 +268,30 @@ def profile_columns(logs: DataFrame, granularity: str = "1 day", slices=DEFAULT_
         F.when(F.col("g.column_name").isin(*NUMERIC_MEAN_COLUMNS), F.col("s._mean")).cast("double").alias("mean"))
 
 
+def null_share_series(logs: DataFrame, slices=DEFAULT_SLICES) -> DataFrame:
+    """Row count and null share of every log column per day and slice, with the change from the day before, newest first.
+
+    Values are counted once per day and combination of slice columns; those few rows are then added up for each slice.
+    The change, in percentage points, is NULL where the slice has no rows on the day before.
+    """
+    columns = [c for c in LOG_COLUMNS if c in logs.columns]
+    counts = logs.groupBy(bin_start("ingest_timestamp", GRANULARITIES["1 day"]).alias("window_start_time"), *[F.col(s).alias(f"_s_{s}") for s in slices]).agg(
+        F.count(F.lit(1)).alias("num_rows"), *[F.count(c).alias(c) for c in columns])
+    each_slice = F.inline(F.array(
+        F.struct(F.lit(None).cast("string").alias("slice_key"), F.lit(None).cast("string").alias("slice_value")),
+        *[F.struct(F.lit(s).alias("slice_key"), F.col(f"_s_{s}").cast("string").alias("slice_value")) for s in slices]))
+    keys = ["window_start_time", "slice_key", "slice_value"]
+    sliced = counts.select("window_start_time", "num_rows", *columns, each_slice).groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in ("num_rows", *columns)])
+    by_column = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), (F.lit(100.0) * (F.col("num_rows") - F.col(c)) / F.col("num_rows")).alias("percent_null"))
+                                   for c in columns]))
+    earlier = Window.partitionBy("slice_key", "slice_value", "column_name").orderBy("window_start_time")
+    day_before = F.lag("window_start_time").over(earlier) == F.col("window_start_time") - F.expr("INTERVAL 24 HOURS")
+    shares = sliced.select(*keys, "num_rows", by_column).withColumn("previous_percent_null", F.when(day_before, F.lag("percent_null").over(earlier)))
+    return shares.select(*keys, "column_name", "num_rows", "percent_null", "previous_percent_null",
+                         F.round(F.col("percent_null") - F.col("previous_percent_null"), 4).alias("percent_null_change")).orderBy(F.desc("window_start_time"))
+
+
 # Drift significance tests -------------------------------------------------------
 
 

@@ -33,6 +33,7 @@ from logscope.operators import signals as S
 from logscope.operators import views
 from logscope.schema import SIGNAL_COLUMNS
 from logscope.session import ship_package
+from logscope.sources.tables import path_exists
 
 BIN = S.BIN_SECONDS
 
@@ -363,9 +364,14 @@ def _store(sig: DataFrame, dest: str, times: list[datetime]) -> None:
     empty = [F.lit(None).cast(f.dataType).alias(f.name) for f in sig.schema.fields if f.name != "as_of"]
     marks = spark.range(1).select(F.explode(F.array(*[F.lit(as_utc(t)) for t in times])).alias("as_of")).select("as_of", *empty)
     sig = sig.unionByName(marks)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     (sig.withColumn("as_of_key", utc_text(F.col("as_of"), "yyyyMMddHHmmss"))
-        .repartition("as_of_key").write.mode("overwrite").partitionBy("as_of_key").parquet(dest))
+        .repartition("as_of_key").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("as_of_key").parquet(dest))
+
+
+def store_signals(sig: DataFrame, dest: str, as_of: datetime) -> DataFrame:
+    """Store the signals of one evaluation under its time, in place of earlier ones, and read that time back."""
+    _store(sig.withColumn("as_of", F.lit(as_utc(as_of))).select("as_of", *SIGNAL_COLUMNS), dest, [as_of])
+    return S.read_signal_store(sig.sparkSession, dest).filter(F.col("as_of") == F.lit(as_utc(as_of)))
 
 
 def materialize_signals(logs: DataFrame, as_of_times: list[datetime], dest: str,
@@ -380,8 +386,7 @@ def materialize_signals(logs: DataFrame, as_of_times: list[datetime], dest: str,
         _store(signals_over_time(logs, aligned, settings), dest, aligned)
     for t in as_of_times:
         if _epoch(t) % BIN:
-            sig = S.anomaly_signals(logs, t, settings, ordered=False).withColumn("as_of", F.lit(as_utc(t)))
-            _store(sig.select("as_of", *SIGNAL_COLUMNS), dest, [t])
+            store_signals(S.anomaly_signals(logs, t, settings, ordered=False), dest, t)
     return S.read_signal_store(logs.sparkSession, dest)
 
 
@@ -397,17 +402,11 @@ def backfill_signals(logs: DataFrame, start: datetime, end: datetime, dest: str,
     """
     spark = logs.sparkSession
     done_path, store_path = f"{dest}/done", f"{dest}/signals"
-    try:
-        done = {r[0] for r in spark.read.parquet(done_path).select(F.unix_seconds("as_of")).collect()}
-    except Exception:
-        done = set()
+    done = {r[0] for r in spark.read.parquet(done_path).select(F.unix_seconds("as_of")).collect()} if path_exists(spark, done_path) else set()
     todo = [t for t in evaluation_times(start, end) if _epoch(t) not in done]
     bins = build_bins(logs, todo, settings) if todo else None
     for i in range(0, len(todo), chunk):
         part = todo[i:i + chunk]
         _store(signals_from_bins(bins, part), store_path, part)
         spark.createDataFrame([(t,) for t in part], "as_of timestamp").coalesce(1).write.mode("append").parquet(done_path)
-    try:
-        return S.read_signal_store(spark, store_path)
-    except Exception:
-        return _no_signals(spark)
+    return S.read_signal_store(spark, store_path) if path_exists(spark, store_path) else _no_signals(spark)

@@ -19,6 +19,7 @@ from logscope.operators import incidents, signals
 from logscope.plans.common import load_logs, load_sent_incidents, load_service_repos
 from logscope.schema import SENT_INCIDENTS_SCHEMA
 from logscope.session import checkpoint_root, new_work_dir
+from logscope.sources.tables import path_exists
 
 
 @dataclass
@@ -50,7 +51,7 @@ OUTBOX_COLUMNS = ["incident_id", "target_repo", "title", "labels", "body", "stat
 
 def sent_history(sent: DataFrame, outbox_dest: str | None) -> DataFrame:
     """Earlier dispatches: the sent history plus rows of the outbox table, if it exists."""
-    if outbox_dest is None or not _exists(sent.sparkSession, outbox_dest):
+    if outbox_dest is None or not path_exists(sent.sparkSession, outbox_dest):
         return sent
     ob = sent.sparkSession.read.parquet(outbox_dest).select(
         "incident_id", "target_repo", "status", F.lit(None).cast("bigint").alias("issue_number"),
@@ -58,14 +59,6 @@ def sent_history(sent: DataFrame, outbox_dest: str | None) -> DataFrame:
     return sent.select(*SENT_INCIDENTS_SCHEMA.fieldNames()).unionByName(ob)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    if "://" not in path:
-        return os.path.exists(path)
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 @dataclass
 class CycleResult:
     """Every table an incident cycle produces."""

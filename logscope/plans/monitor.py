@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,6 +14,7 @@ from logscope.operators import monitor
 from logscope.plans.common import load_baseline_logs, load_logs
 from logscope.schema import DRIFT_SCHEMA, LOG_COLUMNS, PROFILE_SCHEMA
 from logscope.session import new_work_dir
+from logscope.sources.tables import path_exists
 
 
 def profile_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,78 +72,89 @@ def _window_day(col: str = "window_start_time"):
     return F.to_date(F.to_utc_timestamp(F.col(col), F.current_timezone()))
 
 
-def refresh_monitor(logs: DataFrame, store_dir: str, baseline_logs: DataFrame | None = None) -> dict[str, str]:
-    """Bring the stored profile and drift tables up to date with ``logs``.
+# Which run's rows count for a day of a stored table, and what the day's log rows looked like then.
+VERSION_SCHEMA = "table string, day date, run string, number long, rows long, hash_sum decimal(38,0)"
+
+
+def _versions(spark: SparkSession, store_dir: str, table: str) -> DataFrame:
+    """The newest run of every stored day of one table."""
+    path = os.path.join(store_dir, "versions")
+    runs = spark.read.schema(VERSION_SCHEMA).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], VERSION_SCHEMA)
+    newest = F.max_by(F.struct("run", "number", "rows", "hash_sum"), "number")
+    return runs.filter(F.col("table") == table).groupBy("day").agg(newest.alias("v")).select("day", "v.*")
+
+
+def _of_days(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """Rows whose window lies on one of ``days``."""
+    return rows.withColumn("day", _window_day()).join(days.select("day"), "day", "left_semi").drop("day")
+
+
+def refresh_monitor(logs: DataFrame, store_dir: str, baseline_logs: DataFrame | None = None) -> None:
+    """Bring the stored profile and drift tables below ``store_dir`` up to date with ``logs``.
 
-    Dates whose per-date fingerprint changed since the last refresh are
-    recomputed: their profile windows are replaced (dynamic partition
-    overwrite on ``window_day``), consecutive drift is rewritten for those
-    dates and the next ones (whose first window compares with them), and
-    baseline drift for those dates. The result always equals a full
-    recomputation. Returns the paths of the stored tables.
+    Dates whose rows changed since the last refresh are profiled again, and so is drift that depends on them: for
+    consecutive drift that includes the next date, whose first window compares with them. Each run adds its rows under a
+    name of its own and at last, in one write, notes for which dates they count, even where there are none. So the tables
+    always equal a full recomputation, and a run that stops half-way changes nothing.
     """
     spark = logs.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    paths = {name: os.path.join(store_dir, name) for name in ("fingerprints", "profile", "drift", "baseline_drift")}
+    run = uuid.uuid4().hex
     current = _date_fingerprints(logs).checkpoint(eager=True)
-    try:
-        stored = spark.read.parquet(paths["fingerprints"])
-    except Exception:
-        stored = None
-    if stored is None:
-        changed = current.select("day")
-    else:
-        changed = (current.alias("c").join(stored.alias("s"), "day", "full_outer")
-                   .filter(~F.col("c.rows").eqNullSafe(F.col("s.rows")) | ~F.col("c.hash_sum").eqNullSafe(F.col("s.hash_sum")))
-                   .select("day"))
-    changed = changed.checkpoint(eager=True)
-    if changed.isEmpty():
-        return paths
+    known = _versions(spark, store_dir, "profile")
+    changed = (current.alias("c").join(known.alias("k"), "day", "full_outer")
+               .filter(~F.col("c.rows").eqNullSafe(F.col("k.rows")) | ~F.col("c.hash_sum").eqNullSafe(F.col("k.hash_sum")))
+               .select("day", "c.rows", "c.hash_sum").checkpoint(eager=True))
+
+    def store(rows: DataFrame, table: str) -> DataFrame:
+        path = os.path.join(store_dir, table)
+        (rows.withColumn("window_day", _window_day()).withColumn("run", F.lit(run)).repartition("window_day")
+         .write.mode("append").partitionBy("run", "window_day").parquet(path))
+        return spark.read.schema(_stored(rows.schema)).parquet(path).filter(F.col("run") == run).select(*rows.columns)
 
     day = F.to_date(F.to_utc_timestamp("ingest_timestamp", F.current_timezone()))
-    touched = logs.join(F.broadcast(changed), day == F.col("day"), "left_semi")
-    profile = monitor.profile_metrics(touched).withColumn("window_day", _window_day())
-    profile.repartition("window_day").write.mode("overwrite").partitionBy("window_day").parquet(paths["profile"])
-    # Days that lost all their rows keep stale files; readers skip them via the fingerprints.
-    stored_profile = (spark.read.schema(_with_day(PROFILE_SCHEMA)).parquet(paths["profile"])
-                      .join(F.broadcast(current.select("day")), F.col("window_day") == F.col("day"), "left_semi"))
-
-    # Consecutive drift for changed days and the day after each.
-    affected = changed.select(F.col("day")).unionByName(changed.select(F.date_add("day", 1).alias("day"))).distinct()
-    neighbours = affected.unionByName(affected.select(F.date_sub("day", 1).alias("day"))).distinct()
-    around = stored_profile.join(F.broadcast(neighbours), F.col("window_day") == F.col("day"), "left_semi").drop("window_day")
-    drift = (monitor.consecutive_drift(around).withColumn("window_day", _window_day())
-             .join(F.broadcast(affected), F.col("window_day") == F.col("day"), "left_semi"))
-    drift.repartition("window_day").write.mode("overwrite").partitionBy("window_day").parquet(paths["drift"])
+    touched = logs.withColumn("day", day).join(changed.select("day"), "day", "left_semi")
+    kept = read_monitor_store(spark, store_dir).withColumn("day", _window_day()).join(changed.select("day"), "day", "left_anti").drop("day")
+    profile = kept.unionByName(store(monitor.profile_metrics(touched), "profile"))
+
+    affected = changed.select("day").unionByName(changed.select(F.date_add("day", 1).alias("day"))).distinct().checkpoint(eager=True)
+    around = affected.unionByName(affected.select(F.date_sub("day", 1).alias("day"))).distinct()
+    store(_of_days(monitor.consecutive_drift(_of_days(profile, around)), affected), "drift")
+    done = [changed.withColumn("table", F.lit("profile")), affected.withColumn("table", F.lit("drift"))]
     if baseline_logs is not None:
-        bdrift = monitor.baseline_drift(profile.drop("window_day"), baseline_logs).withColumn("window_day", _window_day())
-        bdrift.repartition("window_day").write.mode("overwrite").partitionBy("window_day").parquet(paths["baseline_drift"])
-    current.write.mode("overwrite").parquet(paths["fingerprints"])
-    return paths
-
-
-def _with_day(schema: T.StructType) -> T.StructType:
-    return T.StructType(schema.fields + [T.StructField("window_day", T.DateType())])
-
+        # Also dates that earlier refreshes profiled without a snapshot.
+        missing = current.select("day").join(_versions(spark, store_dir, "baseline_drift"), "day", "left_anti").select("day")
+        stale = changed.select("day").unionByName(missing).distinct().checkpoint(eager=True)
+        store(monitor.baseline_drift(_of_days(profile, stale), baseline_logs), "baseline_drift")
+        done.append(stale.withColumn("table", F.lit("baseline_drift")))
+    number = spark.read.schema(VERSION_SCHEMA).parquet(os.path.join(store_dir, "versions")).agg(F.max("number")).first()[0] + 1 if path_exists(
+        spark, os.path.join(store_dir, "versions")) else 0
+    notes = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), done)
+    notes.withColumns({"run": F.lit(run), "number": F.lit(number).cast("long")}).select(
+        "table", "day", "run", "number", "rows", "hash_sum").coalesce(1).write.mode("append").parquet(os.path.join(store_dir, "versions"))
 
-def _live(spark: SparkSession, paths: dict[str, str], df: DataFrame) -> DataFrame:
-    days = spark.read.parquet(paths["fingerprints"]).select("day")
-    return df.join(F.broadcast(days), F.col("window_day") == F.col("day"), "left_semi").drop("window_day")
 
+def _stored(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField("run", T.StringType()), T.StructField("window_day", T.DateType())])
 
-def read_profile_store(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """The stored profile, restricted to days that still hold rows."""
-    return _live(spark, paths, spark.read.schema(_with_day(PROFILE_SCHEMA)).parquet(paths["profile"]))
 
-
-def read_drift_store(spark: SparkSession, paths: dict[str, str], name: str = "drift") -> DataFrame:
-    """A stored drift table (``drift`` or ``baseline_drift``)."""
-    return _live(spark, paths, spark.read.schema(_with_day(DRIFT_SCHEMA)).parquet(paths[name]))
+def read_monitor_store(spark: SparkSession, store_dir: str, table: str = "profile") -> DataFrame:
+    """A stored table as of the last refresh: ``profile``, ``drift`` or ``baseline_drift``."""
+    schema = PROFILE_SCHEMA if table == "profile" else DRIFT_SCHEMA
+    path = os.path.join(store_dir, table)
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    versions = _versions(spark, store_dir, table).select("run", F.col("day").alias("window_day"))
+    return spark.read.schema(_stored(schema)).parquet(path).join(versions, ["run", "window_day"], "left_semi").select(*schema.fieldNames())
 
 
 def monitor_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refresh a fresh profile store from the log table and return the stored profile."""
     logs = load_logs(spark, tables_dir)
     store = new_work_dir(spark, "monitor")
-    paths = refresh_monitor(logs, store, load_baseline_logs(spark, tables_dir))
-    return read_profile_store(spark, paths)
+    refresh_monitor(logs, store, load_baseline_logs(spark, tables_dir))
+    return read_monitor_store(spark, store)
+
+
+def null_share_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count and null share of every log column per day and slice, with the change from the day before."""
+    return monitor.null_share_series(load_logs(spark, tables_dir))

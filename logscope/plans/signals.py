@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logscope.operators import signals
-from logscope.plans.common import load_logs
+from logscope.operators import episodes, signals
+from logscope.plans.common import load_logs, load_sent_incidents
 
 
 def error_rate_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,3 +56,29 @@ def top_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def signal_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dashboard's live anomaly feed."""
     return signals.signal_feed(signals.anomaly_signals(load_logs(spark, tables_dir), ordered=False))
+
+
+def zscore_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """z-scores of the newest event counts per service and event type."""
+    return signals.zscore_series(signals.event_counts(load_logs(spark, tables_dir)), ["service", "event_type"])
+
+
+def detector_views(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish all detectors as views of the session and report what each holds."""
+    return signals.view_summary(spark, signals.register_detector_views(load_logs(spark, tables_dir)))
+
+
+def error_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The release that was live when each error signature first appeared."""
+    return episodes.error_origins(load_logs(spark, tables_dir))
+
+
+def release_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every release against the one before it."""
+    return episodes.release_scorecard(load_logs(spark, tables_dir))
+
+
+def incident_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filed incidents and whether they still fire."""
+    found = signals.anomaly_signals(load_logs(spark, tables_dir), ordered=False)
+    return episodes.incident_recovery(found, load_sent_incidents(spark, tables_dir))

@@ -92,24 +92,57 @@ def quarantine_landing_lines(landing: DataFrame) -> DataFrame:
             .select("file_path", "line_number", "arrived_at", "line", reason.alias("reason")))
 
 
-def _kind(v: Column) -> Column:
-    t = F.schema_of_variant(v)
-    return (F.when(t.startswith("OBJECT"), "object").when(t.startswith("ARRAY"), "array")
-            .when(t == "VOID", "null").when(t == "STRING", "string").when(t == "BOOLEAN", "boolean")
-            .otherwise("number"))
+def landed_objects(landing: DataFrame) -> DataFrame:
+    """Lines that are JSON objects as ``file_path, line_number, arrived_at, record``, with every key they hold.
+    Of a key repeated within an object the last value counts."""
+    return landing.withColumn("_t", trimmed_line()).filter(is_json_object(F.col("_t"))).select(
+        "file_path", "line_number", "arrived_at", F.parse_json("_t").alias("record"))
+
+
+def _entries(objects: DataFrame) -> DataFrame:
+    """One row per object and top-level key: ``arrived_at, key_name, type`` (the value's type as Spark names it)."""
+    return objects.select("arrived_at", F.explode(F.col("record").cast("map<string,variant>")).alias("key_name", "value")).select(
+        "arrived_at", "key_name", F.coalesce(F.schema_of_variant("value"), F.lit("VOID")).alias("type"))
 
 
 def landing_new_keys(landing: DataFrame, known: list[str] | None = None) -> DataFrame:
     """Top-level keys the typed schema does not know (exact names), with line counts,
     first arrival and the kinds of values seen."""
     known = KNOWN_KEYS if known is None else known
-    text = trimmed_line()
-    objs = landing.withColumn("_t", text).filter(is_json_object(F.col("_t")))
-    entries = objs.select("arrived_at", F.explode(F.from_json(F.col("_t"), "map<string,variant>")).alias("key_name", "v"))
-    new = entries.filter(~F.col("key_name").isin(*known))
-    return new.groupBy("key_name").agg(
+    t = F.col("type")
+    kind = (F.when(t.startswith("OBJECT"), "object").when(t.startswith("ARRAY"), "array").when(t == "VOID", "null")
+            .when(t == "STRING", "string").when(t == "BOOLEAN", "boolean").otherwise("number"))
+    return _entries(landed_objects(landing)).filter(~F.col("key_name").isin(*known)).groupBy("key_name").agg(
         F.count(F.lit(1)).alias("lines"), F.min("arrived_at").alias("first_arrived_at"),
-        F.sort_array(F.collect_set(_kind(F.col("v")))).alias("value_kinds"))
+        F.sort_array(F.collect_set(kind)).alias("value_kinds"))
+
+
+# Every type that values of a key may have is one bit, so schemas of different loads merge by "or".
+TYPE_BITS = {"boolean": 1, "array": 2, "struct": 4, "string": 8, "bigint": 16, "double": 32}
+KEY_SCHEMA = T.StructType([T.StructField("key_name", T.StringType()), T.StructField("types", T.IntegerType()),
+                           T.StructField("first_arrived_at", T.TimestampType())])
+
+
+def key_types(objects: DataFrame) -> DataFrame:
+    """``key_name, types, first_arrived_at``: the types seen for every top-level key, as bits. NULL values have none."""
+    t = F.col("type")
+    name = (F.when(t.startswith("OBJECT"), "struct").when(t.startswith("ARRAY"), "array").when(t.isin("STRING", "BOOLEAN", "BIGINT"), F.lower(t))
+            .when(t != "VOID", "double"))
+    bits = F.coalesce(*[F.when(name == k, F.lit(bit)) for k, bit in TYPE_BITS.items()], F.lit(0))
+    return _entries(objects).groupBy("key_name").agg(F.bit_or(bits).alias("types"), F.min("arrived_at").alias("first_arrived_at"))
+
+
+def merge_key_types(keys: DataFrame) -> DataFrame:
+    """The schema that follows from the ``key_types`` of any number of loads: ``key_name, data_type, first_arrived_at``.
+
+    A key keeps the one type all its values have; whole and other numbers together are ``double``. Values of different
+    kinds, or none but NULL, make it a ``string``.
+    """
+    merged = keys.groupBy("key_name").agg(F.bit_or("types").alias("types"), F.min("first_arrived_at").alias("first_arrived_at"))
+    numbers = TYPE_BITS["bigint"] | TYPE_BITS["double"]
+    data_type = F.coalesce(*[F.when(F.col("types") == bit, F.lit(k)) for k, bit in TYPE_BITS.items()],
+                           F.when(F.col("types") == numbers, F.lit("double")), F.lit("string"))
+    return merged.select("key_name", data_type.alias("data_type"), "first_arrived_at")
 
 
 # Expectations ------------------------------------------------------------------------
@@ -134,6 +167,33 @@ def expectation_report(logs: DataFrame, rules: list[tuple[str, str, Column]] | N
         "rule_name", "action", F.col("violations").cast("bigint"), F.col("total_rows").cast("bigint"))
 
 
+EXPECTATION_SCHEMA = T.StructType([
+    T.StructField("file_path", T.StringType()), T.StructField("arrived_at", T.TimestampType()), T.StructField("rule_name", T.StringType()),
+    T.StructField("action", T.StringType()), T.StructField("violations", T.LongType()), T.StructField("rows_checked", T.LongType())])
+
+
+def file_expectations(lines: DataFrame, rows: DataFrame, rules: list[tuple[str, str, Column]] | None = None) -> DataFrame:
+    """Violations per export file and rule, files without any usable line included.
+
+    ``rows`` are the typed rows of ``lines`` with their ``file_path``.
+    """
+    rules = expectation_rules() if rules is None else rules
+    files = lines.select("file_path", "arrived_at", F.lit(0).alias("rows"), *[F.lit(0).alias(name) for name, _, _ in rules])
+    checked = rows.select("file_path", F.lit(None).cast("timestamp").alias("arrived_at"), F.lit(1).alias("rows"),
+                          *[(~truthy(cond)).cast("int").alias(name) for name, _, cond in rules])
+    counts = files.unionByName(checked).groupBy("file_path").agg(
+        F.min("arrived_at").alias("arrived_at"), F.sum("rows").alias("rows_checked"), *[F.sum(name).alias(name) for name, _, _ in rules])
+    broken = F.array(*[F.struct(F.lit(name).alias("rule_name"), F.lit(action).alias("action"), F.col(name).alias("violations")) for name, action, _ in rules])
+    return counts.select("file_path", "arrived_at", F.inline(broken), "rows_checked")
+
+
+def merge_expectations(counts: DataFrame) -> DataFrame:
+    """One row per file and rule from the ``file_expectations`` of any number of loads."""
+    return counts.groupBy("file_path", "rule_name", "action").agg(
+        F.min("arrived_at").alias("arrived_at"), F.sum("violations").alias("violations"), F.sum("rows_checked").alias("rows_checked")).select(
+        *EXPECTATION_SCHEMA.fieldNames())
+
+
 def enforce_expectations(logs: DataFrame, rules: list[tuple[str, str, Column]] | None = None) -> tuple[DataFrame, DataFrame]:
     """Split rows into those kept and those a ``drop`` rule rejects."""
     rules = expectation_rules() if rules is None else rules

@@ -15,16 +15,6 @@ from pyspark.sql import types as T
 from logscope.schema import LOG_COLUMNS, LOG_SCHEMA
 
 
-def read_log_stream(spark: SparkSession, path: str, glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The typed log table read as a stream of Parquet files."""
-    reader = spark.readStream.schema(LOG_SCHEMA)
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
-
-
 def dedupe_batch(batch: DataFrame, batch_id: int, dest: str, delay: str = "2 hours") -> None:
     """Store the rows of one micro-batch whose ``insert_id`` was not stored before, under the batch's id.
 
@@ -50,10 +40,9 @@ def read_deduped(spark: SparkSession, dest: str, before: int | None = None) -> D
     return (rows if before is None else rows.filter(F.col("batch_id") < before)).select(*LOG_COLUMNS)
 
 
-def run_dedupe(spark: SparkSession, source: str, dest: str, checkpoint_dir: str, glob: str | None = None,
-               delay: str = "2 hours") -> DataFrame:
-    """Deduplicate everything available in ``source`` into a Parquet table and read it back."""
-    q = (read_log_stream(spark, source, glob).writeStream.option("checkpointLocation", checkpoint_dir)
+def run_dedupe(logs_stream: DataFrame, dest: str, checkpoint_dir: str, delay: str = "2 hours") -> DataFrame:
+    """Deduplicate everything available in a log stream into a Parquet table and read it back."""
+    q = (logs_stream.writeStream.option("checkpointLocation", checkpoint_dir)
          .foreachBatch(lambda batch, batch_id: dedupe_batch(batch, batch_id, dest, delay)).trigger(availableNow=True).start())
     q.awaitTermination()
-    return read_deduped(spark, dest)
+    return read_deduped(logs_stream.sparkSession, dest)

@@ -1,23 +1,26 @@
-"""Stream newly arrived export files into the typed, date-partitioned log table.
+"""Load newly landed export files: typed log rows, quarantined lines, quality counts and the keys seen.
 
-Files are read whole (an export file holds about 200 lines) so each line keeps
-its line number; the file source's checkpoint records which files were
-processed, so a restart neither skips nor repeats one. Typed rows and
-quarantined lines go to Parquet file sinks, which are exactly-once through
-their own commit logs; expectation counts are observed per micro-batch.
+One pass over a stream of lines writes all these tables as one load (see ``loads``), so after a restart each line
+is in exactly one committed load, and counts and schema always belong to the rows beside them.
 """
 
 from __future__ import annotations
 
-import os
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logscope.config import DEFAULT_AS_OF
-from logscope.schema import LOG_COLUMNS
+from logscope.schema import LANDING_SCHEMA, LOG_COLUMNS, LOG_SCHEMA
 from logscope.sources import landing
+from logscope.streaming.loads import read_loads, run_loads
+
+QUARANTINE_SCHEMA = T.StructType([*[LANDING_SCHEMA[c] for c in ("file_path", "line_number", "arrived_at", "line")], T.StructField("reason", T.StringType())])
+RECORD_SCHEMA = T.StructType([*[LANDING_SCHEMA[c] for c in ("file_path", "line_number", "arrived_at")], T.StructField("record", T.VariantType())])
+TABLES = {"logs": LOG_SCHEMA, "quarantine": QUARANTINE_SCHEMA, "expectations": landing.EXPECTATION_SCHEMA,
+          "records": RECORD_SCHEMA, "keys": landing.KEY_SCHEMA}
 
 
 def read_landing_files(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None,
@@ -44,39 +47,41 @@ def read_landing_files(spark: SparkSession, landing_dir: str, max_files_per_trig
         "file_path", (F.col("pos") + 1).cast("int").alias("line_number"), "arrived_at", "line")
 
 
-def run_ingest(spark: SparkSession, landing_dir: str, dest: str, checkpoint_dir: str,
-               quarantine_dest: str | None = None, now: datetime = DEFAULT_AS_OF,
-               max_files_per_trigger: int | None = None, available_now: bool = True,
-               processing_time: str = "60 seconds") -> list[dict]:
-    """Run the ingest streams; with ``available_now`` process what has landed and stop.
+def run_ingest(lines: DataFrame, store: str, now: datetime = DEFAULT_AS_OF, tables: tuple[str, ...] = ("logs", "quarantine", "expectations"),
+               available_now: bool = True):
+    """Load a stream of lines (``file_path, line_number, arrived_at, line``) into ``tables`` below ``store``.
 
-    Returns the expectation counts observed in each micro-batch.
+    ``logs`` has the typed rows that no rule drops, partitioned by ``log_date``; ``quarantine`` the lines that are no JSON
+    objects; ``expectations`` the broken rules per file; ``records`` every JSON object with all its keys; ``keys``
+    the types seen for each key. ``available_now`` loads what has landed and stops.
     """
-    lines = read_landing_files(spark, landing_dir, max_files_per_trigger)
-    rows = landing.normalize_landing(lines, now, keep_position=False)
-    rules = landing.expectation_rules()
-    observed = rows.observe("expectations", F.count(F.lit(1)).alias("rows"),
-                            *[F.count_if(~F.coalesce(cond, F.lit(False))).alias(name) for name, _, cond in rules])
-    kept, _ = landing.enforce_expectations(observed)
-
-    def start(df: DataFrame, path: str, name: str, partition: bool):
-        w = (df.writeStream.format("parquet").option("checkpointLocation", os.path.join(checkpoint_dir, name))
-             .outputMode("append"))
-        if partition:
-            w = w.partitionBy("log_date")
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
-        return w.start(path)
-
-    queries = [start(kept.select(*LOG_COLUMNS), dest, "logs", True)]
-    if quarantine_dest is not None:
-        queries.append(start(landing.quarantine_landing_lines(lines), quarantine_dest, "quarantine", False))
-    if not available_now:
-        return []
-    for q in queries:
-        q.awaitTermination()
-    metrics = []
-    for p in queries[0].recentProgress:
-        obs = (p.observedMetrics or {}).get("expectations") if hasattr(p, "observedMetrics") else None
-        if obs is not None:
-            metrics.append({"batch_id": p.batchId, **obs.asDict()})
-    return metrics
+    def outputs(batch: DataFrame) -> dict[str, DataFrame]:
+        rows = landing.normalize_landing(batch, now)
+        objects = landing.landed_objects(batch)
+        made = {"logs": lambda: landing.enforce_expectations(rows)[0].select(*LOG_COLUMNS),
+                "quarantine": lambda: landing.quarantine_landing_lines(batch),
+                "expectations": lambda: landing.file_expectations(batch, rows),
+                "records": lambda: objects, "keys": lambda: landing.key_types(objects)}
+        return {name: made[name]() for name in tables}
+
+    return run_loads(lines, store, outputs, {"logs": ["log_date"]}, available_now)
+
+
+def read_ingested(spark: SparkSession, store: str, table: str = "logs") -> DataFrame:
+    """One table of ``run_ingest``, committed loads only."""
+    return read_loads(spark, store, table, TABLES[table])
+
+
+def landing_schema(spark: SparkSession, store: str) -> DataFrame:
+    """Every top-level key ever loaded: ``key_name, data_type, first_arrived_at``."""
+    return landing.merge_key_types(read_ingested(spark, store, "keys"))
+
+
+def read_records(spark: SparkSession, store: str, keys: list[str]) -> DataFrame:
+    """All landed JSON objects with a column for each of ``keys``, typed by the stored schema (arrays and objects as JSON
+    text, and text for keys not seen yet)."""
+    types = {r.key_name: r.data_type for r in landing_schema(spark, store).filter(F.col("key_name").isin(*keys)).collect()}
+    fields = F.col("record").cast("map<string,variant>")
+    plain = {k: t if (t := types.get(k, "string")) in ("boolean", "bigint", "double") else "string" for k in keys}
+    return read_ingested(spark, store, "records").select(
+        "file_path", "line_number", "arrived_at", *[fields[k].cast(plain[k]).alias(k) for k in keys])

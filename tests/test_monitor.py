@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import os
 import tempfile
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from logscope.operators import monitor
 from logscope.plans.common import load_baseline_logs, load_logs
-from logscope.plans.monitor import read_drift_store, read_profile_store, refresh_monitor
+from logscope.plans.monitor import read_monitor_store, refresh_monitor
+from tests.builders import T, failed_request, frame, request, row
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -48,15 +49,52 @@ def test_refresh_equals_full_recomputation(spark, sf001):
     store = os.path.join(tempfile.mkdtemp(prefix="monitor-"), "store")
     cut = F.lit(datetime(2024, 1, 29))
     refresh_monitor(logs.filter(F.col("ingest_timestamp") < cut), store, base)
-    paths = refresh_monitor(logs, store, base)
+    refresh_monitor(logs, store, base)
     full = monitor.profile_metrics(logs)
-    stored = read_profile_store(spark, paths)
+    stored = read_monitor_store(spark, store)
     assert stored.exceptAll(full).count() == 0 and full.exceptAll(stored).count() == 0
     full_drift = monitor.consecutive_drift(full)
-    stored_drift = read_drift_store(spark, paths)
+    stored_drift = read_monitor_store(spark, store, "drift")
     assert stored_drift.exceptAll(full_drift).count() == 0 and full_drift.exceptAll(stored_drift).count() == 0
 
 
+def test_refresh_replaces_rows_that_are_no_longer_right(spark):
+    """Days that lose their drift, their rows or get a snapshot only later."""
+    def day(number: int, failures: int) -> list[tuple]:
+        at = T - timedelta(days=number) + timedelta(hours=1)
+        return [failed_request(at) if i < failures else request(at) for i in range(10)]
+
+    store = os.path.join(tempfile.mkdtemp(prefix="monitor-"), "store")
+    snapshot = frame(spark, day(60, 1))
+    for days, base in (([day(4, 0), day(3, 5), day(2, 9)], None), ([day(3, 5), day(2, 5)], snapshot), ([day(3, 5)], snapshot)):
+        logs = frame(spark, [r for rows in days for r in rows])
+        refresh_monitor(logs, store, base)
+        full = monitor.profile_metrics(logs)
+        wanted = {"profile": full, "drift": monitor.consecutive_drift(full)}
+        if base is not None:
+            wanted["baseline_drift"] = monitor.baseline_drift(full, base)
+        for name, want in wanted.items():
+            got = read_monitor_store(spark, store, name)
+            assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())), name
+
+
+def test_null_shares_follow_the_day_before(spark):
+    rows = [row(T - timedelta(days=d), service=s, route=r) for d, s, r in
+            [(5, "a", None), (5, "a", "/x"), (4, "a", "/x"), (4, None, "/x"), (2, "a", None)]]
+    found = {(r.window_start_time.day, r.slice_key, r.slice_value): (r.num_rows, r.percent_null, r.previous_percent_null, r.percent_null_change)
+             for r in monitor.null_share_series(frame(spark, rows), slices=("service",)).filter("column_name = 'route'").collect()}
+    assert found == {(26, None, None): (2, 50.0, None, None), (26, "service", "a"): (2, 50.0, None, None), (27, None, None): (2, 0.0, 50.0, -50.0),
+                     (27, "service", "a"): (1, 0.0, 50.0, -50.0), (27, "service", None): (1, 0.0, None, None),
+                     (29, None, None): (1, 100.0, None, None), (29, "service", "a"): (1, 100.0, None, None)}
+
+
+def test_null_shares_equal_the_column_profile(spark, odd):
+    logs = load_logs(spark, odd)
+    keys = ["window_start_time", "slice_key", "slice_value", "column_name", "num_rows", "percent_null"]
+    got, want = monitor.null_share_series(logs).select(*keys), monitor.profile_columns(logs).select(*keys)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
 def test_recent_drift_equals_full_history(spark, sf001):
     from logscope.operators import alerts
     logs = load_logs(spark, sf001)

@@ -9,18 +9,19 @@ from datetime import timedelta
 from pyspark.sql import functions as F
 
 from logscope.operators import signal_history, signals
-from logscope.schema import LOG_COLUMNS
+from logscope.schema import LOG_COLUMNS, LOG_SCHEMA
+from logscope.sources.tables import stream_table
 from logscope.streaming import dedupe, refresh
 from tests.builders import T, frame, incident_rows, row
 
 
 def test_signal_refresh_after_every_batch(spark):
     logs = frame(spark, incident_rows())
-    src = os.path.join(tempfile.mkdtemp(prefix="stream-src-"), "logs")
+    src = os.path.join(tempfile.mkdtemp(prefix="stream-src-"), "logs.parquet")
     # Three files so the stream delivers three micro-batches.
     for i in range(3):
         logs.filter(F.pmod(F.xxhash64(*LOG_COLUMNS), F.lit(3)) == i).coalesce(1).write.mode("append").parquet(src)
-    stream = dedupe.read_log_stream(spark, src, max_files_per_trigger=1)
+    stream = stream_table(spark, os.path.dirname(src), "logs", LOG_SCHEMA, max_files_per_trigger=1)
     work = tempfile.mkdtemp(prefix="refresh-")
     got = refresh.run_signal_refresh(stream, work, T)
     want = signals.anomaly_signals(logs, T, ordered=False)
@@ -34,19 +35,19 @@ def test_stream_dedupe(spark):
     t0 = T - timedelta(hours=1)
     rows = [row(t0, insert_id="a", pubsub_message_id="1"), row(t0 + timedelta(minutes=1), insert_id="a", pubsub_message_id="2"),
             row(t0, insert_id="b"), row(t0, insert_id=None), row(t0, insert_id=None)]
-    src = os.path.join(tempfile.mkdtemp(prefix="dedupe-src-"), "logs")
+    src = os.path.join(tempfile.mkdtemp(prefix="dedupe-src-"), "logs.parquet")
     frame(spark, rows).coalesce(1).write.parquet(src)
     work = tempfile.mkdtemp(prefix="dedupe-")
-    out = dedupe.run_dedupe(spark, src, os.path.join(work, "out"), os.path.join(work, "cp"))
+    out = dedupe.run_dedupe(stream_table(spark, os.path.dirname(src), "logs", LOG_SCHEMA), os.path.join(work, "out"), os.path.join(work, "cp"))
     got = sorted((r.insert_id or "") for r in out.collect())
     assert got == ["", "", "a", "b"]
 
 
 def test_late_unique_rows_survive_a_second_run(spark):
-    src, work = os.path.join(tempfile.mkdtemp(prefix="dedupe-src-"), "logs"), tempfile.mkdtemp(prefix="dedupe-")
+    src, work = os.path.join(tempfile.mkdtemp(prefix="dedupe-src-"), "logs.parquet"), tempfile.mkdtemp(prefix="dedupe-")
     for rows in ([row(T, insert_id="new")], [row(T - timedelta(hours=5), insert_id="late"), row(T + timedelta(minutes=1), insert_id="new")]):
         frame(spark, rows).coalesce(1).write.mode("append").parquet(src)
-        out = dedupe.run_dedupe(spark, src, os.path.join(work, "out"), os.path.join(work, "cp"))
+        out = dedupe.run_dedupe(stream_table(spark, os.path.dirname(src), "logs", LOG_SCHEMA), os.path.join(work, "out"), os.path.join(work, "cp"))
     assert sorted(r.insert_id for r in out.collect()) == ["late", "new"]
 
 
