@@ -193,7 +193,7 @@ def name_groups(docs: DataFrame, length: int, percent: int) -> DataFrame:
     a name that linked sets share (NULL for an empty set)."""
     texts = text_bytes(docs)
     described = describe_sets(texts, length).checkpoint()
-    screened = rarest_shared(shared_elements(prefixes(texts, length, percent), percent), MARGIN * percent / 10_000)
+    screened = rarest_shared(shared_elements(prefixes(texts, length, percent), percent).checkpoint(), MARGIN * percent / 10_000)
     sets = read_sets(texts, screened.select("set").distinct().checkpoint(), length).checkpoint()
 
     # The few sets that are left are looked at whole, so that a passage they share no longer makes them partners.

@@ -14,8 +14,8 @@ from logscope.session import new_work_dir
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose toxicity score is below the limit."""
     model = toxicity.fit_classifier(docs, load(spark, tables_dir, "labels"))
-    return toxicity.score_toxicity(docs.drop("score"), model).filter(F.col("score") < TOXIC_SCORE).select(
-        *[c for c in docs.columns if c != "score"])
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    return toxicity.score_toxicity(docs.select("text", row), model).filter(F.col("score") < TOXIC_SCORE).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -64,11 +64,11 @@ class LabelModel:
     no_vote: float
 
 
-def fit_label_model(votes: np.ndarray, share: float, rounds: int = 30) -> LabelModel:
+def fit_label_model(votes: np.ndarray, counts: np.ndarray, share: float, rounds: int = 30) -> LabelModel:
     """Estimate the voters' accuracies without looking at labels, by expectation maximization.
 
-    ``votes`` is texts by voters (0 or 1), ``share`` the expected share of toxic
-    texts. Voters that repeat each other inside a class share one vote: each is
+    ``votes`` is different patterns by voters (0 or 1), ``counts`` how many texts have each
+    pattern, ``share`` the expected share of toxic texts. Voters that repeat each other inside a class share one vote: each is
     divided by the sum of its strong correlations.
     """
     votes = votes.astype(float)
@@ -77,13 +77,14 @@ def fit_label_model(votes: np.ndarray, share: float, rounds: int = 30) -> LabelM
     silent = votes.sum(1) == 0
     posterior = np.where(silent, 0.01, 0.9)
     for _ in range(rounds):
-        toxic, clean = ((p @ votes + 0.02) / (p.sum() + 1.0) for p in (posterior, 1 - posterior))
+        sides = posterior * counts, (1 - posterior) * counts
+        toxic, clean = ((p @ votes + 0.02) / (p.sum() + 1.0) for p in sides)
         rest = votes - np.outer(posterior, toxic) - np.outer(1 - posterior, clean)
-        spread = np.sqrt((rest ** 2).mean(0)) + 1e-6
-        related = rest.T @ rest / len(rest) / np.outer(spread, spread)
+        spread = np.sqrt(counts @ rest ** 2 / counts.sum()) + 1e-6
+        related = rest.T @ (rest * counts[:, None]) / counts.sum() / np.outer(spread, spread)
         np.fill_diagonal(related, 1)
         gains = np.log(toxic / clean) / np.where(related > 0.5, related, 0).sum(1)
-        no_vote = float(np.log((posterior @ silent + 0.02) / (posterior.sum() + 1) / ((1 - posterior) @ silent + 0.02) * ((1 - posterior).sum() + 1)))
+        no_vote = float(np.log((sides[0] @ silent + 0.02) / (sides[0].sum() + 1) / (sides[1] @ silent + 0.02) * (sides[1].sum() + 1)))
         posterior = 1 / (1 + np.exp(-(prior + votes @ gains + silent * no_vote)))
     return LabelModel(prior, gains, no_vote)
 
@@ -102,9 +103,11 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, f
     if not lexicon:
         return None
     fired = F.array_intersect("signs", F.array(*[F.lit(x) for x in lexicon]))
-    rows = texts.select("toxic", fired.alias("fired")).toPandas()
-    votes = np.array([[x in found for x in lexicon] for found in map(set, rows["fired"])])
-    label_model = fit_label_model(votes, float(rows["toxic"].mean()))
+    # Few texts have a pattern of votes of their own, so the driver gets far fewer rows than texts.
+    rows = texts.groupBy(F.array_sort(fired).alias("fired")).agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic")).collect()
+    votes = np.array([[x in found for x in lexicon] for found in (set(r.fired) for r in rows)])
+    counts = np.array([r.texts for r in rows], float)
+    label_model = fit_label_model(votes, counts, sum(r.toxic for r in rows) / counts.sum())
 
     gains = F.create_map(*[F.lit(x) for pair in zip(lexicon, map(float, label_model.votes)) for x in pair])
     odds = F.aggregate(fired, F.lit(label_model.prior) + F.when(F.size(fired) == 0, label_model.no_vote).otherwise(0.0), lambda total, x: total + gains[x])
