@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STEM_LENGTHS = (4, 6)
+SAMPLE_PARTITIONS = 8
 # Writing patterns that often come with insults. The marks hold a character that no stem has.
 PATTERNS = {"!shouting": r"\p{Lu}{5}", "!repeated marks": r"[!?]{3}", "!masked word": r"\p{L}\*{2}"}
 
@@ -98,7 +99,9 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, f
     """
     chosen = (labels.filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", signs(F.col("text")).alias("signs")).checkpoint()
+    # The sample is small, and every round of training costs one task and one gradient for each of its partitions.
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", signs(F.col("text")).alias("signs")).repartition(
+        SAMPLE_PARTITIONS).checkpoint()
     lexicon = mine_lexicon(texts)
     if not lexicon:
         return None
