@@ -151,10 +151,13 @@ def class_neighbours(lists: DataFrame, classes: np.ndarray, chances: np.ndarray
     return links, best
 
 
-def exchange(lists: DataFrame, counts: np.ndarray, n_classes: int, rounds: int = 40, seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
+def exchange(lists: DataFrame, counts: np.ndarray, n_classes: int, rounds: int = 40, least_gain: float = 0.01,
+             seed: int = 3) -> tuple[np.ndarray, np.ndarray]:
     """The class of each slot, and how often each class follows each class. ``counts`` are those of the words by slot.
-    The last two slots (all other words, the start of a text) keep classes of their own."""
+    The last two slots (all other words, the start of a text) keep classes of their own. After five rounds, clustering ends
+    when three of them together raise the log-likelihood of a word by less than ``least_gain``."""
     free = len(counts)
+    gains = []
     classes = np.concatenate([np.random.default_rng(seed).integers(0, n_classes, free), [n_classes, n_classes + 1]]).astype(np.int16)
     links, _ = class_neighbours(lists, classes)
     for step in range(rounds):
@@ -167,6 +170,11 @@ def exchange(lists: DataFrame, counts: np.ndarray, n_classes: int, rounds: int =
         # Half of the words that want to move do so at a time; all at once they could swap for ever.
         classes = np.where(moved & ((np.arange(free + 2) + step) % 2 == 0), best, classes)
         links, _ = class_neighbours(lists, classes)
+        sizes = np.bincount(classes[:free], counts, n_classes) + 1.0
+        chance = (links + SMOOTHING) / (links + SMOOTHING).sum(1, keepdims=True)
+        gains.append(((links * np.log(chance)).sum() - (sizes * np.log(sizes)).sum()) / max(links.sum(), 1))
+        if step >= 5 and gains[-1] - gains[-4] < least_gain:
+            break
     return classes, links
 
 
