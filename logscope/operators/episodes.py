@@ -12,6 +12,7 @@ from logscope.functions import has_value, is_error, ts_lit
 from logscope.functions.quantiles import counted_quantiles
 from logscope.operators import views
 from logscope.operators.incidents import incident_id
+from logscope.operators.signals import signal_order
 
 SERIES_KEYS = ["signal_name", "service", "route", "error_type", "error_signature", "deployment_sha"]
 # Worst first.
@@ -104,3 +105,20 @@ def release_scorecard(logs: DataFrame) -> DataFrame:
     return scored.select(*key, "deployed_at", "replaced_at", "previous_sha", "requests", "error_rate", "p95_duration_ms",
                          *[(F.col(c) - F.lag(c).over(order)).alias(name) for c, name in (("error_rate", "error_rate_change"), ("p95_duration_ms", "p95_change"))],
                          "new_signatures")
+
+
+def threshold_tuning(signals: DataFrame, thresholds: tuple[float, ...] = (1.5, 2.0, 3.0, 5.0, 10.0)) -> DataFrame:
+    """How many incidents each score threshold would have filed, from stored signals (``as_of`` and the signal columns).
+
+    At every evaluation time the strongest signal is the incident, if it reaches the threshold. An incident met
+    again at a later time counts once.
+    """
+    first = F.row_number().over(Window.partitionBy("as_of").orderBy(*signal_order())) == 1
+    rows = signals.select("anomaly_score", "as_of", "service", incident_id().alias("incident_id"), first.alias("first"))
+    reached = rows.withColumn("threshold", F.explode(F.filter(F.array(*[F.lit(float(t)) for t in thresholds]), lambda t: F.col("anomaly_score") >= t)))
+    counts = reached.groupBy("threshold").agg(
+        F.count(F.lit(1)).alias("signals"), F.count_if("first").alias("runs"),
+        F.count_distinct(F.when(F.col("first"), F.col("incident_id"))).alias("incidents"),
+        F.count_distinct(F.when(F.col("first"), F.col("service"))).alias("services"))
+    every = signals.sparkSession.createDataFrame([(float(t),) for t in thresholds], "threshold double")
+    return every.join(counts, "threshold", "left").fillna(0, ["signals", "runs", "incidents", "services"]).orderBy("threshold")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logscope.config import DEFAULT_AS_OF
-from logscope.operators import signal_history, signals
+from logscope.operators import hygiene, signal_history, signals
 from logscope.plans.common import load_landing, load_logs
 from logscope.schema import LANDING_SCHEMA
 from logscope.session import new_work_dir, prepare_session
@@ -95,3 +95,15 @@ def ingest_and_detect(spark: SparkSession, tables_dir: str) -> DataFrame:
     logs = load_logs(spark, tables_dir).unionByName(ingest.read_ingested(spark, store))
     stored = signal_history.store_signals(signals.anomaly_signals(logs, ordered=False), f"{store}/signals", DEFAULT_AS_OF)
     return stored.drop("as_of").orderBy(F.desc("anomaly_score"), F.desc("ingest_timestamp"))
+
+
+def clean_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A date-partitioned copy of the log table with one spelling per service, route and signature, read back."""
+    dest = os.path.join(new_work_dir(spark, "clean"), "logs")
+    tables.append_logs(hygiene.clean_logs(load_logs(spark, tables_dir)), dest)
+    return tables.read_logs(spark, dest)
+
+
+def delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Redelivered, late and early records per day and service."""
+    return hygiene.delivery_audit(load_logs(spark, tables_dir))

@@ -98,3 +98,12 @@ def test_detector_views_hold_all_signals(spark):
     assert whole.top_score == max(r.top_score for r in found.values())
     signals.register_detector_views(frame(spark, incident_rows()), T + timedelta(days=30), prefix="seen_")
     assert spark.table("seen_anomaly_signals").agg(F.max("anomaly_score")).first()[0] is None
+
+
+def test_thresholds_count_incidents_once(spark):
+    def seen(at: float, score: float, start: float = 0, service: str = "a") -> dict:
+        return {"signal_name": "s", "time_window_start": T + minutes(start), "as_of": T + minutes(at), "anomaly_score": score, "service": service}
+
+    found = signal(spark, [seen(5, 4.0), seen(5, 2.0, service="b"), seen(10, 4.0), seen(15, 2.0, 10), seen(20, 3.0, 15, "b")])
+    got = [tuple(r) for r in episodes.threshold_tuning(found, (1.5, 3.0, 9.0)).collect()]
+    assert got == [(1.5, 5, 4, 3, 2), (3.0, 3, 3, 2, 2), (9.0, 0, 0, 0, 0)]
