@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logscope.llm.common import free_shuffle_files
+
 
 def _stars(edges: DataFrame, larger_only: bool) -> DataFrame:
     """Link the neighbours of every node to the smallest of them. With ``larger_only`` these are the
@@ -32,6 +34,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     state = None
     while True:
         edges = _stars(_stars(edges, True), False).checkpoint()
+        free_shuffle_files(edges.sparkSession)
         now = tuple(edges.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if now == state:
             break

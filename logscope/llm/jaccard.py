@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logscope.llm.common import hash_words, mix, text_bytes
+from logscope.llm.common import free_shuffle_files, hash_words, mix, text_bytes
 from logscope.llm.components import connected_components
 from logscope.llm.repeats import Grams
 
@@ -195,6 +195,7 @@ def name_groups(docs: DataFrame, length: int, percent: int) -> DataFrame:
     described = describe_sets(texts, length).checkpoint()
     screened = rarest_shared(shared_elements(prefixes(texts, length, percent), percent).checkpoint(), MARGIN * percent / 10_000)
     sets = read_sets(texts, screened.select("set").distinct().checkpoint(), length).checkpoint()
+    free_shuffle_files(docs.sparkSession)
 
     # The few sets that are left are looked at whole, so that a passage they share no longer makes them partners.
     whole = sets.select(F.explode("grams").alias("gram"), "set", F.size("grams").alias("n"))
