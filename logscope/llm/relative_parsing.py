@@ -1,7 +1,8 @@
 """Remove passages that repeat earlier documents.
 
-Word grams of all documents, picked by their content, are indexed. Windows of
-words whose picked grams all occur again are compared by their hashes.
+Word grams of all documents, picked by their content, are indexed. Stretches
+around a gram that repeat as a whole become duplicate spans at once; only
+those that match in part are compared window by window; see ``repeats``.
 """
 
 from __future__ import annotations

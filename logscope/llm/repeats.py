@@ -1,11 +1,14 @@
 """Find every run of W symbols that also occurs elsewhere, without moving all runs through a shuffle.
 
-1. Shorter grams at positions picked by their own content are sorted; those that occur once drop out.
+1. Shorter grams at positions picked by their own content are put into buckets; those alone in theirs drop out.
    Every run of W symbols holds at least one picked gram, and equal runs hold the same ones.
-2. Runs whose picked grams all occur again are bucketed by their first one and compared exactly.
+2. Each bucket is refined by the name of all text that its runs reach, at offsets before and after the gram.
+   All but the first position of a refined bucket repeat earlier text as a whole.
+3. First positions that share their gram with other ones match in part at most. Only their runs are compared one by one.
 
-Both steps read their rows in sorted order and remember only the gram at hand,
-so a passage that millions of documents share does not fill a task's memory.
+Positions that repeat within one batch of documents are settled there and spread over all tasks, so a passage
+that a third of the documents share does not land in one task. Every step reads its rows in sorted order and
+remembers only the gram at hand.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logscope.llm.common import MULTIPLIER, mix
+from logscope.llm.common import MULTIPLIER, free_shuffle_files, mix
 
 HASH_BYTES = 5  # of a run inside the bucket of its 64-bit gram and its offset from it
 
@@ -63,64 +66,147 @@ class Picker:
         return at, grams.grow(self.gram)[at], grams
 
 
+def in_parts(frames: Iterable[pd.DataFrame], size: int = 500) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        for part in range(0, len(frame), size):
+            yield frame.iloc[part:part + size]
+
+
+def spread(doc_id: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A bucket of its own for every position, for rows that need no comparison any more."""
+    return mix(doc_id.view(np.uint64) * MULTIPLIER + at.astype(np.uint64))
+
+
 def repeated_grams(texts: DataFrame, picker: Picker, symbols: Callable[[bytes], np.ndarray]) -> DataFrame:
     """``doc_id, marks``: where each document has picked grams that occur more than once.
 
-    48 bits of a gram's identifier are enough here: a chance match only adds runs that the exact comparison drops.
+    48 bits of a gram's identifier are enough here: a chance match only adds runs that later steps drop.
     """
     def pick(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for part in range(0, len(frame), 500):
-                piece = frame.iloc[part:part + 500]
-                found = [picker.pick(symbols(t))[:2] for t in piece["text"]]
-                yield pd.DataFrame({
-                    "gram": (np.concatenate([names for _, names in found]) >> np.uint64(16)).view(np.int64),
-                    "doc_id": piece["doc_id"].repeat([len(at) for at, _ in found]).to_numpy(),
-                    "at": np.concatenate([at for at, _ in found]).astype(np.int32)})
+        for piece in in_parts(frames):
+            found = [picker.pick(symbols(t))[:2] for t in piece["text"]]
+            doc_id = piece["doc_id"].to_numpy(np.int64).repeat([len(at) for at, _ in found])
+            at, names = (np.concatenate(c) for c in zip(*found))
+            _, first, same, count = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
+            twice = count[same] > 1
+            settled = twice & (first[same] != np.arange(len(names)))
+            gram = np.where(settled, spread(doc_id, at), names) >> np.uint64(16)
+            yield pd.DataFrame({"gram": gram.view(np.int64), "twice": twice, "doc_id": doc_id, "at": at.astype(np.int32)})
 
     def drop_single(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting, seen = None, None  # the last row so far, and whether the one before it had the same gram
+        waiting, seen = None, None  # the last row so far, and whether its gram is known to be repeated
         for frame in frames:
             if waiting is not None:
                 frame = pd.concat([waiting, frame], ignore_index=True)
             gram = frame["gram"].to_numpy()
             same = gram[1:] == gram[:-1]
-            repeated = np.concatenate([[bool(seen)], same]) | np.concatenate([same, [False]])
+            repeated = np.concatenate([[bool(seen)], same]) | np.concatenate([same, [False]]) | frame["twice"].to_numpy(bool)
             if len(frame):
                 waiting, seen = frame.iloc[-1:], repeated[-1]
                 yield frame.iloc[:-1].loc[repeated[:-1], ["doc_id", "at"]]
         if seen:
             yield waiting[["doc_id", "at"]]
 
-    grams = texts.filter("doc_id is not null").mapInPandas(pick, "gram long, doc_id long, at int")
+    grams = texts.filter("doc_id is not null").mapInPandas(pick, "gram long, twice boolean, doc_id long, at int")
     single_free = grams.repartition("gram").sortWithinPartitions("gram").mapInPandas(drop_single, "doc_id long, at int")
     return single_free.groupBy("doc_id").agg(F.collect_list("at").alias("marks"))
 
 
-def candidate_runs(texts: DataFrame, picker: Picker, symbols: Callable[[bytes], np.ndarray]) -> DataFrame:
-    """Rows ``gram, doc_id, at, first, runs``: hashes of the consecutive windows from position ``first``
-    whose first picked gram stands at ``at``. Windows with a gram that occurs once are left out."""
+def runs_by_gram(text: np.ndarray, marks: np.ndarray, picker: Picker) -> tuple[np.ndarray, ...]:
+    """``at, gram, first, last`` and the hashes of all runs: the runs from ``first`` up to ``last`` have their
+    first picked gram at ``at``. Runs with a gram that occurs once (not in ``marks``) are left out."""
     reach = picker.window - picker.gram
+    at, names, grams = picker.pick(text)
+    hashes = mix(grams.grow(picker.window))
+    after = np.where(np.isin(at, marks), len(text) + reach, at)[::-1]
+    stop = np.minimum.accumulate(after)[::-1] - reach  # runs from here on reach the next single gram
+    first = np.maximum(np.concatenate([[0], at[:-1] + 1]), at - reach)
+    last = np.minimum(np.minimum(at + 1, stop), len(hashes))
+    used = first < last
+    return at[used], names[used], first[used], last[used], hashes
+
+
+def refine_buckets(texts: DataFrame, picker: Picker, symbols: Callable[[bytes], np.ndarray], inside: bool) -> DataFrame:
+    """``doc_id, spans, left``: stretches that repeat earlier text as a whole, and marks whose runs are left to compare.
+
+    Two runs that overlap, the first and the last around a gram, name all text between them."""
+    window = picker.window
+
+    def name(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for piece in in_parts(frames):
+            found = []
+            for doc_id, text, marks in zip(piece["doc_id"], piece["text"], piece["marks"]):
+                at, gram, first, last, hashes = runs_by_gram(symbols(text), marks, picker)
+                shape = ((at - first) << 32 | (last - first)).astype(np.uint64)
+                names = mix(mix(hashes[first] * MULTIPLIER + hashes[last - 1]) + shape * MULTIPLIER)
+                found.append((np.full(len(at), doc_id, np.int64), at, gram, names, first << 32 | (last - 1 + window)))
+            doc_id, at, gram, names, span = (np.concatenate(c) for c in zip(*found))
+            order = np.lexsort((at, doc_id))
+            doc_id, at, gram, names, span = (c[order] for c in (doc_id, at, gram, names, span))
+            _, first, same = np.unique(mix(gram) + names, return_index=True, return_inverse=True)
+            settled = first[same] != np.arange(len(at)) if inside else doc_id[first][same] != doc_id
+            yield pd.DataFrame({"gram": np.where(settled, spread(doc_id, at), gram).view(np.int64), "name": names.view(np.int64),
+                                "doc_id": doc_id, "at": at.astype(np.int32), "span": span, "settled": settled})
+
+    def compare(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None  # first positions of the gram at hand, while all its positions have one name
+        last_gram = last_name = first_doc = count = 0
+        for frame in frames:
+            settled = frame["settled"].to_numpy(bool)
+            yield frame.loc[settled, ["doc_id", "span"]].assign(at=-1)
+            frame = frame[~settled]
+            if frame.empty:
+                continue
+            gram, names, doc = (frame[c].to_numpy() for c in ("gram", "name", "doc_id"))
+            new_gram = np.concatenate([[not count or gram[0] != last_gram], gram[1:] != gram[:-1]])
+            new_name = new_gram | np.concatenate([[names[0] != last_name], names[1:] != names[:-1]])
+            first = np.concatenate([[first_doc], doc[new_name]])[np.cumsum(new_name)]
+            left = new_name if inside else doc == first
+            group = np.cumsum(new_gram)  # 0: the gram of the rows before
+            sizes = np.bincount(group, weights=new_name)
+            sizes[0] += count
+            yield frame.loc[~left, ["doc_id", "span"]].assign(at=-1)
+            rows = frame[["doc_id", "span", "at"]]
+            yield rows[left & (sizes[group] > 1)]
+            if held is not None and sizes[0] > 1:
+                yield held
+            if group[-1] or sizes[0] > 1:
+                held = None
+            if sizes[-1] == 1:
+                held = pd.concat([held, rows[left & (group == group[-1])]])
+            last_gram, last_name, first_doc, count = gram[-1], names[-1], first[-1], sizes[-1]
+
+    named = texts.mapInPandas(name, "gram long, name long, doc_id long, at int, span long, settled boolean")
+    ordered = named.repartition("gram").sortWithinPartitions("gram", "name", "doc_id", "at")
+    return ordered.mapInPandas(compare, "doc_id long, span long, at int").groupBy("doc_id").agg(
+        F.collect_list(F.when(F.col("at") < 0, F.col("span"))).alias("spans"),
+        F.collect_list(F.when(F.col("at") >= 0, F.col("at"))).alias("left")).mapInPandas(
+            join_spans, "doc_id long, spans array<long>, left array<int>")
+
+
+def join_spans(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Spans that touch or overlap become one."""
+    def joined(spans: np.ndarray) -> np.ndarray:
+        spans = np.sort(spans)
+        starts, ends = spans >> 32, np.maximum.accumulate(spans & 0xFFFFFFFF)
+        new = np.flatnonzero(np.concatenate([[True], starts[1:] > ends[:-1]])) if len(spans) else np.empty(0, int)
+        return starts[new] << 32 | ends[np.append(new[1:] - 1, len(spans) - 1)[:len(new)]]
+
+    for frame in frames:
+        yield frame.assign(spans=[joined(s) for s in frame["spans"]])
 
-    def runs_of(doc_id: int, text: bytes, marks: np.ndarray) -> Iterator[tuple]:
-        at, names, grams = picker.pick(symbols(text))
-        single = ~np.isin(at, marks)
-        hashes = mix(grams.grow(picker.window)).view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
-        after = np.where(single, at, len(text) + reach)[::-1]
-        stop = np.minimum.accumulate(after)[::-1] - reach  # windows from here on reach the next single gram
-        first = np.maximum(np.concatenate([[0], at[:-1] + 1]), at - reach)
-        last = np.minimum(np.minimum(at + 1, stop), len(hashes))
-        for i in np.flatnonzero(first < last):
-            yield names[i].view(np.int64), doc_id, at[i], first[i], hashes[first[i]:last[i]].tobytes()
 
+def candidate_runs(texts: DataFrame, picker: Picker, symbols: Callable[[bytes], np.ndarray]) -> DataFrame:
+    """Rows ``gram, doc_id, at, first, runs``: hashes of the consecutive runs from position ``first``
+    whose first picked gram stands at ``at``, for the marks that are ``left``."""
     def expand(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for piece in in_parts(frames, 50):
             rows: list[tuple] = []
-            for doc_id, text, marks in zip(frame["doc_id"], frame["text"], frame["marks"]):
-                rows.extend(runs_of(doc_id, text, marks))
-                if len(rows) > 20_000:
-                    yield pd.DataFrame(rows, columns=["gram", "doc_id", "at", "first", "runs"])
-                    rows = []
+            for doc_id, text, marks, left in zip(piece["doc_id"], piece["text"], piece["marks"], piece["left"]):
+                at, gram, first, last, hashes = runs_by_gram(symbols(text), marks, picker)
+                short = hashes.view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
+                for i in np.flatnonzero(np.isin(at, left)):
+                    rows.append((gram[i].view(np.int64), doc_id, at[i], first[i], short[first[i]:last[i]].tobytes()))
             if rows:
                 yield pd.DataFrame(rows, columns=["gram", "doc_id", "at", "first", "runs"])
 
@@ -156,25 +242,35 @@ def later_runs(candidates: DataFrame, window: int, inside: bool) -> DataFrame:
                 edge = np.flatnonzero(np.diff(np.concatenate([[-1], np.where(later, row, -1)])) != 0)
                 ends = np.append(edge[1:], len(row))
                 used = later[edge] if len(edge) else np.empty(0, bool)
-                yield pd.DataFrame({"doc_id": doc[edge[used]], "start": at[edge[used]], "end": at[ends[used] - 1] + window})
+                yield pd.DataFrame({"doc_id": doc[edge[used]], "span": at[edge[used]] << 32 | (at[ends[used] - 1] + window)})
                 grams = np.concatenate([kept["gram"].to_numpy(), gram[row]])[first]
                 current = first[grams == gram[-1]]
                 kept = pd.DataFrame({"gram": gram[-1], "key": keys[current], "doc": docs[current], "at": places[current]})
 
     ordered = candidates.repartition("gram").sortWithinPartitions("gram", "doc_id", "at")
-    return ordered.mapInPandas(compare, "doc_id long, start int, end int").groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "end")).alias("spans"))
+    return ordered.mapInPandas(compare, "doc_id long, span long").groupBy("doc_id").agg(F.collect_list("span").alias("more"))
 
 
 def repeated_spans(texts: DataFrame, window: int, part: int, symbols: Callable[[bytes], np.ndarray], inside: bool) -> DataFrame:
-    """``texts`` (``doc_id, text`` as bytes) with ``spans``, the stretches in symbols that repeat earlier text (NULL: none)."""
-    picker = Picker(window, part)
+    """``texts`` (``doc_id, text`` as bytes) with ``spans``, the stretches in symbols that repeat earlier text (NULL: none).
+    A span is one number: its start in the upper 32 bits, its end in the lower ones.
+
+    Each step's small result is stored, and the shuffle files behind it are deleted before the next step."""
+    picker, spark = Picker(window, part), texts.sparkSession
     placed = mark_copies(texts)
-    whole = F.array(F.struct(F.lit(0).alias("start"), F.lit(2 ** 31 - 1).alias("end")))
     fresh = placed.filter("not copy").drop("copy")
-    marked = fresh.join(repeated_grams(fresh, picker, symbols), "doc_id")
-    found = later_runs(candidate_runs(marked, picker, symbols), window, inside)
-    return placed.join(found, "doc_id", "left").select("doc_id", "text", F.when(F.col("copy"), whole).otherwise(F.col("spans")).alias("spans"))
+    marks = repeated_grams(fresh, picker, symbols).checkpoint()
+    free_shuffle_files(spark)
+    marked = fresh.join(marks, "doc_id")
+    refined = refine_buckets(marked, picker, symbols, inside).checkpoint()
+    free_shuffle_files(spark)
+    left = marked.join(refined.filter(F.size("left") > 0).select("doc_id", "left"), "doc_id")
+    rest = later_runs(candidate_runs(left, picker, symbols), window, inside)
+    whole = F.array(F.lit(2 ** 31 - 1).cast("long"))
+    none = F.array().cast("array<long>")
+    found = F.concat(F.coalesce("spans", none), F.coalesce("more", none))
+    return placed.join(refined.select("doc_id", "spans"), "doc_id", "left").join(rest, "doc_id", "left").select(
+        "doc_id", "text", F.when(F.col("copy"), whole).otherwise(found).alias("spans"))
 
 
 def mark_copies(texts: DataFrame) -> DataFrame:
@@ -192,7 +288,7 @@ def covered(spans: object, length: int, window: int) -> np.ndarray:
     """True for every symbol inside a span, for a text of ``length`` symbols; shorter ones than a window have none."""
     steps = np.zeros(length + 1, np.int64)
     if spans is not None and len(spans) and length >= window:
-        starts, ends = np.array([(s["start"], s["end"]) for s in spans]).clip(0, length).T
+        starts, ends = (np.minimum(side, length) for side in (spans >> 32, spans & 0xFFFFFFFF))
         np.add.at(steps, starts, 1)
         np.add.at(steps, ends, -1)
     return steps[:-1].cumsum() > 0

@@ -1,8 +1,8 @@
 """Remove repeated byte strings.
 
-Positions picked by their content are put into buckets by a short gram. Grams
-alone in their bucket are done. Strings of the full length whose picked grams
-all occur again are compared by their hashes.
+Positions picked by their content are put into buckets by a short gram, and
+buckets are refined by the names of longer text at offsets around it. Positions
+alone in a bucket are done at any step; see ``repeats``.
 """
 
 from __future__ import annotations

@@ -53,7 +53,8 @@ def removed(texts: list[tuple], window: int, by_word: bool) -> dict:
                 gone[p:p + window] = [True] * window
             seen.setdefault(run, key)
         kept = b" ".join(w for w, g in zip(symbols, gone) if not g) if by_word else bytes(b for b, g in zip(symbols, gone) if not g)
-        out[key] = (len(symbols), sum(gone), hashlib.sha256(kept).hexdigest())
+        spans = sum(1 for i, g in enumerate(gone) if g and not (i and gone[i - 1]))
+        out[key] = (len(symbols), sum(gone), hashlib.sha256(kept).hexdigest()) + (() if by_word else (spans,))
     return out
 
 
@@ -64,7 +65,7 @@ def test_repeated_passages_match_brute_force(spark, texts):
 
 def test_repeated_strings_match_brute_force(spark, texts):
     rows = suffix_buckets.remove_repeated_strings(table(spark, texts)).collect()
-    assert {r.doc_id: (r.n_bytes, r.n_removed, r.kept_sha256) for r in rows} == removed(texts, 100, False)
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.kept_sha256, r.n_spans) for r in rows} == removed(texts, 100, False)
 
 
 def test_similar_groups_match_brute_force(spark, texts):
