@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import time
 
 import numpy as np
 import pandas as pd
@@ -26,8 +27,11 @@ def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def free_shuffle_files(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of finished steps now. It does so once the driver's JVM has collected
-    their plans, which it otherwise forces only every half hour; until then they fill the workers' disks."""
+    their plans, which it otherwise forces only every half hour; until then they fill the workers' disks.
+    Listeners hold the last query they were told of, so a tiny one goes first and gets half a second to reach them."""
     gc.collect()
+    spark.range(1).collect()
+    time.sleep(0.5)
     spark.sparkContext._jvm.System.gc()
 
 

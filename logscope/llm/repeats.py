@@ -72,9 +72,9 @@ def in_parts(frames: Iterable[pd.DataFrame], size: int = 500) -> Iterator[pd.Dat
             yield frame.iloc[part:part + size]
 
 
-def spread(doc_id: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """A bucket of its own for every position, for rows that need no comparison any more."""
-    return mix(doc_id.view(np.uint64) * MULTIPLIER + at.astype(np.uint64))
+def spread(doc_id: np.ndarray) -> np.ndarray:
+    """A bucket for every document, for rows that need no comparison any more. Side by side, they also compress well."""
+    return mix(doc_id.view(np.uint64) * MULTIPLIER)
 
 
 def repeated_grams(texts: DataFrame, picker: Picker, symbols: Callable[[bytes], np.ndarray]) -> DataFrame:
@@ -90,7 +90,7 @@ def repeated_grams(texts: DataFrame, picker: Picker, symbols: Callable[[bytes],
             _, first, same, count = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
             twice = count[same] > 1
             settled = twice & (first[same] != np.arange(len(names)))
-            gram = np.where(settled, spread(doc_id, at), names) >> np.uint64(16)
+            gram = np.where(settled, spread(doc_id), names) >> np.uint64(16)
             yield pd.DataFrame({"gram": gram.view(np.int64), "twice": twice, "doc_id": doc_id, "at": at.astype(np.int32)})
 
     def drop_single(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -145,7 +145,7 @@ def refine_buckets(texts: DataFrame, picker: Picker, symbols: Callable[[bytes],
             doc_id, at, gram, names, span = (c[order] for c in (doc_id, at, gram, names, span))
             _, first, same = np.unique(mix(gram) + names, return_index=True, return_inverse=True)
             settled = first[same] != np.arange(len(at)) if inside else doc_id[first][same] != doc_id
-            yield pd.DataFrame({"gram": np.where(settled, spread(doc_id, at), gram).view(np.int64), "name": names.view(np.int64),
+            yield pd.DataFrame({"gram": np.where(settled, spread(doc_id), gram).view(np.int64), "name": names.view(np.int64),
                                 "doc_id": doc_id, "at": at.astype(np.int32), "span": span, "settled": settled})
 
     def compare(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
