@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from logscope.llm import (decontamination, jaccard, language_model, mixing, relative_parsing, suffix_buckets, token_files, toxicity,
+from logscope.llm import (components, decontamination, jaccard, language_model, mixing, relative_parsing, suffix_buckets, token_files, toxicity,
                           urls, vectors)
 from logscope.llm.common import text_bytes
 from logscope.llm.components import connected_components
@@ -101,6 +101,16 @@ def test_trie_overlaps_equal_set_overlaps():
     assert jaccard.overlaps_in_trie(probe, sets, 75).tolist() == expected
 
 
+def test_components_that_no_single_task_sees_whole(spark, monkeypatch):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", 40)
+    order = np.random.default_rng(5).permutation(150).tolist()
+    chain = [(a, b) for a, b in zip(order, order[1:])]
+    rows = chain + chain[:20] + [(7, 7), (-3, 200), (200, 201), (300, 300)]
+    edges = spark.createDataFrame(rows, "a long, b long").repartition(4)
+    found = sorted(tuple(r) for r in connected_components(edges).select("node", "component").collect())
+    assert found == [(-3, -3)] + [(i, 0) for i in range(150)] + [(200, -3), (201, -3)]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in connected_components(edges).collect()}
