@@ -12,8 +12,9 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logscope.llm.components import connected_components
 
@@ -21,14 +22,18 @@ TILE_ROWS = 2048
 STEPS = (8, 24)  # leading dimensions after which hopeless vectors are dropped
 
 
-def unit_vector(vector: Column) -> Column:
-    """The vector divided by its length, in double precision; NULL if it is empty, zero, or holds NULL or non-finite numbers."""
-    values = F.transform(vector, lambda x: x.cast("double"))
-    bad = F.exists(values, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    top = F.array_max(F.transform(values, F.abs))
-    scaled = F.transform(values, lambda x: x / top)  # large and tiny numbers must not overflow when squared
-    length = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x))
-    return F.when(~F.coalesce(bad, F.lit(True)) & (top > 0), F.transform(scaled, lambda x: x / length))
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
+def unit_vector(vectors: pd.Series) -> pd.Series:
+    """Each vector divided by its length, in double precision; NULL if it is empty, zero, or holds NULL or non-finite numbers."""
+    def unit(vector: np.ndarray | None) -> np.ndarray | None:
+        values = np.asarray(() if vector is None else vector, float)
+        top = np.abs(values).max(initial=0.0)
+        if not 0 < top < np.inf:
+            return None
+        scaled = values / top  # large and tiny numbers must not overflow when squared
+        return scaled / np.sqrt(np.square(scaled).sum())
+
+    return pd.Series([unit(v) for v in vectors], dtype=object)
 
 
 def principal_axes(vectors: DataFrame, dimensions: int) -> np.ndarray:
@@ -98,7 +103,7 @@ def link_vectors(table: DataFrame, threshold: float = 0.98, id_column: str = "ve
     non-finite numbers, link with nothing; so do vectors of different lengths. Equal vectors are compared once and counted as often
     as they occur. Repeated ids are rows of their own. An empty table gives no rows; other columns are ignored.
     """
-    rows = table.select(F.col(id_column).alias("id"), F.col(group_column).alias("label"), unit_vector(F.col(vector_column)).alias("unit"))
+    rows = table.select(F.col(id_column).alias("id"), F.col(group_column).alias("label"), unit_vector(F.col(vector_column).cast("array<double>")).alias("unit"))
     usable = F.col("label").isNotNull() & F.col("unit").isNotNull()
     rows = rows.withColumn("key", F.when(usable, F.xxhash64("label", "unit"))).checkpoint()
     distinct = rows.filter("key is not null").groupBy("key").agg(
