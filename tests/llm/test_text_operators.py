@@ -122,7 +122,8 @@ def test_vectors_match_brute_force(spark):
     rows = [(i, v.tolist(), i % 2) for i, v in enumerate(draw.normal(size=(60, 6)))]
     rows += [(100 + i, (np.array(rows[i % 6][1]) * 3 + draw.normal(size=6) * 0.05).tolist(), i % 2) for i in range(30)]
     rows += [(200, rows[0][1], 0), (201, rows[0][1], None), (202, None, 0), (203, [0.0] * 6, 0), (204, [float("nan")] * 6, 0), (205, [], 0)]
-    unit = {k: np.array(v) / np.linalg.norm(v) for k, v, label in rows if label is not None and v and np.isfinite(v).all() and any(v)}
+    rows += [(206, [None, *rows[0][1][1:]], 0), (207, [float("inf"), *rows[0][1][1:]], 0)]
+    unit = {k: np.array(v) / np.linalg.norm(v) for k, v, label in rows if label is not None and v and None not in v and np.isfinite(v).all() and any(v)}
     near = {a: {b for b in unit if b != a and rows_label[b] == rows_label[a] and unit[a] @ unit[b] >= 0.98}
             for rows_label in [{k: label for k, _, label in rows}] for a in unit}
     group = {k: k for k, _, _ in rows}
