@@ -118,3 +118,13 @@ def test_latency_per_slice_and_custom_metrics(spark, odd):
         assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     snapshot = monitor.snapshot_metrics(logs).filter("slice_key is null").first()
     assert snapshot.p95_duration_ms == logs.agg(p95).first()[0]
+
+
+def test_column_profile_shuffles_each_value_count_once_for_all_slices(spark):
+    logs = frame(spark, [row(T, service="a", insert_id="1"), row(T, service="b", insert_id="1"), row(T, service="b", insert_id=None)])
+    profile = monitor.profile_columns(logs)
+    exchanges = [line for line in profile._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not [line for line in exchanges if "slice_key#" in line and " v#" in line]
+    ids = {(r.slice_key, r.slice_value): (r.num_rows, r.num_nulls, r.distinct_count)
+           for r in profile.filter("column_name = 'insert_id' and (slice_key is null or slice_key = 'service')").collect()}
+    assert ids == {(None, None): (3, 1, 1), ("service", "a"): (1, 0, 1), ("service", "b"): (2, 1, 1)}
