@@ -31,6 +31,22 @@ def test_signal_refresh_after_every_batch(spark):
     assert batches == 3
 
 
+def test_a_refresh_reads_no_rows_of_earlier_batches(spark):
+    work = tempfile.mkdtemp(prefix="refresh-")
+    src = os.path.join(work, "logs.parquet")
+    # Twenty times the same rows, in two batches: what is kept of a batch must not grow with its rows.
+    logs = frame(spark, incident_rows())
+    for copies in (1, 19):
+        logs.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))).drop("_copy").coalesce(1).write.mode("append").parquet(src)
+    stream = stream_table(spark, work, "logs", LOG_SCHEMA, max_files_per_trigger=1)
+    got = refresh.run_signal_refresh(stream, os.path.join(work, "job"), T)
+    want = signals.anomaly_signals(spark.read.parquet(src), T, ordered=False)
+    assert want.count() and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    kept = [spark.read.parquet(folder.path).count() for folder in os.scandir(os.path.join(work, "job"))
+            if folder.name not in ("signals", "checkpoint")]
+    assert sum(kept) < 4 * logs.count()
+
+
 def test_stream_dedupe(spark):
     t0 = T - timedelta(hours=1)
     rows = [row(t0, insert_id="a", pubsub_message_id="1"), row(t0 + timedelta(minutes=1), insert_id="a", pubsub_message_id="2"),
