@@ -107,7 +107,9 @@ def neighbour_lists(texts: DataFrame, table: WordTable) -> DataFrame:
         if keys:
             yield from pack(keys)
 
-    return texts.select("text").mapInPandas(count, "bucket int, after boolean, size int, packed binary").repartition("bucket").checkpoint()
+    lists = texts.select("text").mapInPandas(count, "bucket int, after boolean, size int, packed binary").repartition("bucket").checkpoint()
+    shared.destroy()
+    return lists
 
 
 def class_neighbours(lists: DataFrame, classes: np.ndarray, chances: np.ndarray | None = None,
@@ -130,23 +132,26 @@ def class_neighbours(lists: DataFrame, classes: np.ndarray, chances: np.ndarray
                     sums[bucket] = np.zeros((2, len(range(bucket, len(classes), buckets)), kinds))
                 part = sums[bucket][int(after)]
                 part += np.bincount(places.astype(np.int64) * kinds + classes[others], counts, part.size).reshape(part.shape)
+        links, best = np.zeros((kinds, kinds)), []
         for bucket, (before, after) in sums.items():
             own = classes[bucket::buckets]
-            links = np.zeros((kinds, kinds))
             np.add.at(links, own, after)
             if chances is not None:
                 free = kinds - 2
                 gain = before @ chances[:, :free] + after @ chances[:free].T - before.sum(1, keepdims=True) * sizes
                 own = gain.argmax(1).astype(classes.dtype)
-            yield pd.DataFrame({"bucket": [bucket], "best": [own.tobytes()], "links": [links.tobytes()]})
+            best.append(own.tobytes())
+        if sums:  # one table of links for the whole task
+            yield pd.DataFrame({"bucket": list(sums), "best": best, "links": [links.tobytes()] + [None] * (len(sums) - 1)})
 
     needed = lists if chances is not None else lists.filter("after")
     rows = needed.mapInPandas(gather, "bucket int, best binary, links binary").toPandas()
-    shared.unpersist()
+    shared.destroy()
     best, links = classes.copy(), np.zeros((kinds, kinds))
     for bucket, own, part in zip(rows["bucket"], rows["best"], rows["links"]):
         best[bucket::buckets] = np.frombuffer(own, classes.dtype)
-        links += np.frombuffer(part).reshape(kinds, kinds)
+        if part is not None:
+            links += np.frombuffer(part).reshape(kinds, kinds)
     best[-2:] = classes[-2:]
     return links, best
 
@@ -178,19 +183,26 @@ def exchange(lists: DataFrame, counts: np.ndarray, n_classes: int, rounds: int =
     return classes, links
 
 
+def clustered_words(counts: DataFrame, least_count: int) -> tuple[WordTable, np.ndarray]:
+    """The words seen ``least_count`` times or more and the end of a text, and their counts by slot.
+    They come as Arrow columns: as rows, every word would take some hundred bytes of the driver's memory."""
+    top = counts.filter((F.col("count") >= least_count) | (F.col("word") == int(END.view(np.int64)[0]))).select("word", "count").toArrow()
+    words, by_slot = top["word"].to_numpy(), top["count"].to_numpy()
+    del top
+    if not len(words):
+        words, by_slot = END.view(np.int64), np.zeros(1, np.int64)
+    order = np.lexsort((words, -by_slot))
+    words, by_slot = words[order].view(np.uint64), by_slot[order]
+    order = np.argsort(words)
+    return WordTable(words[order], by_slot[order], order.astype(np.int32)), by_slot
+
+
 def fit_class_model(texts: DataFrame, counts: DataFrame, n_classes: int = 32, least_count: int = LEAST_COUNT) -> ClassModel:
     """Cluster the words that ``texts`` hold ``least_count`` times or more and estimate the model from all words.
-    ``counts`` is their word table. The clustered words (26 bytes each) are held in memory; their neighbours are not.
+    ``counts`` is their word table. The clustered words (22 bytes each) are held in memory; their neighbours are not.
     """
     n_tokens, n_words = (int(v or 0) for v in counts.agg(F.sum("count"), F.count("count")).first())
-    top = counts.filter((F.col("count") >= least_count) | (F.col("word") == int(END.view(np.int64)[0]))).toPandas()
-    if top.empty:
-        top = pd.DataFrame({"word": END.view(np.int64), "count": [0]})
-    top = top.sort_values(["count", "word"], ascending=[False, True])
-    words, by_slot = top["word"].to_numpy(np.int64).view(np.uint64), top["count"].to_numpy(np.int64)
-    order = np.argsort(words)
-    table = WordTable(words[order], by_slot[order], order)
-
+    table, by_slot = clustered_words(counts, least_count)
     classes, links = exchange(neighbour_lists(texts, table), by_slot, n_classes)
     own = classes[:-2]
     words_in = np.bincount(own, minlength=n_classes + 1).astype(float)

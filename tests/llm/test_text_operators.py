@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import json
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -258,3 +259,14 @@ def test_empty_tables(spark):
     assert toxicity.score_toxicity(empty, None).select(F.sum("score")).first()[0] is None
     counts = language_model.count_words(text_bytes(empty))
     assert language_model.score_texts(text_bytes(empty), language_model.fit_class_model(text_bytes(empty), counts), counts).count() == 0
+
+
+def test_language_model_fit_takes_few_bytes_of_driver_memory_per_word(spark):
+    texts = text_bytes(spark.createDataFrame([(1, "a b a b")], "doc_id long, text string"))
+    words = 100_000
+    counts = spark.range(words).select(F.xxhash64("id").alias("word"), (F.col("id") % 50 + 5).alias("count"))
+    tracemalloc.start()
+    model = language_model.fit_class_model(texts, counts, n_classes=2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(model.table.words) == words and peak < 100 * words
