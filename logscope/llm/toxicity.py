@@ -15,13 +15,13 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, VarianceThresholdSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 STEM_LENGTHS = (4, 6)
-SAMPLE_PARTITIONS = 8
+SAMPLE_PARTITIONS = 4
 # Writing patterns that often come with insults. The marks hold a character that no stem has.
 PATTERNS = {"!shouting": r"\p{Lu}{5}", "!repeated marks": r"[!?]{3}", "!masked word": r"\p{L}\*{2}"}
 
@@ -99,7 +99,8 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, f
     """
     chosen = (labels.filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
-    # The sample is small, and every round of training costs one task and one gradient for each of its partitions.
+    # The sample is small. Every round of training costs one task and one gradient for each of its partitions, and with
+    # more than five partitions one more stage, whose broadcast fills the driver's memory.
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", signs(F.col("text")).alias("signs")).repartition(
         SAMPLE_PARTITIONS).checkpoint()
     lexicon = mine_lexicon(texts)
@@ -117,10 +118,14 @@ def fit_classifier(docs: DataFrame, labels: DataFrame, max_rows: int = 10_000, f
     chance = F.col("chance")
     posterior = texts.select("signs", (1 / (1 + F.exp(-odds))).alias("chance")).select("signs", F.inline(F.array(
         F.struct(F.lit(1.0).alias("label"), chance.alias("weight")), F.struct(F.lit(0.0).alias("label"), (1 - chance).alias("weight")))))
-    hashing = HashingTF(inputCol="signs", outputCol="_features", numFeatures=features, binary=True)
+    hashing = HashingTF(inputCol="signs", outputCol="_hashed", numFeatures=features, binary=True)
+    # The driver holds many vectors as long as the features. One that so few texts have, or lack, that its gradient
+    # stays below the L1 penalty gets no weight anyway, so it is left out.
+    share = 0.99 * penalty[0] * penalty[1]
+    selector = VarianceThresholdSelector(featuresCol="_hashed", outputCol="_features", varianceThreshold=share * (1 - share)).fit(hashing.transform(texts))
     classifier = LogisticRegression(featuresCol="_features", weightCol="weight", maxIter=40, regParam=penalty[0], elasticNetParam=penalty[1], standardization=False,
                                     probabilityCol="_probability", rawPredictionCol="_raw", predictionCol="_prediction")
-    return PipelineModel([hashing, classifier.fit(hashing.transform(posterior.filter("weight > 0.001")))])
+    return PipelineModel([hashing, selector, classifier.fit(selector.transform(hashing.transform(posterior.filter("weight > 0.001"))))])
 
 
 def score_toxicity(docs: DataFrame, model: PipelineModel | None) -> DataFrame:

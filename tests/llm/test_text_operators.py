@@ -209,6 +209,16 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.fit_classifier(table(spark, docs), labels.limit(0)) is None
 
 
+def test_toxicity_trains_only_on_features_that_occur(spark):
+    docs = [(i, words(i, 20) + (" zzrude" if i % 5 == 0 else "")) for i in range(60)]
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(60)], "doc_id long, toxic int")
+    seen = table(spark, docs).select(F.explode(toxicity.signs(F.col("text")))).distinct().count()
+    model = toxicity.fit_classifier(table(spark, docs), labels)
+    assert 0 < model.stages[-1].numFeatures <= seen
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(table(spark, docs), model).collect()}
+    assert min(scores[i] for i in range(0, 60, 5)) > max(scores[i] for i in range(60) if i % 5)
+
+
 def test_language_model_counts_and_gain(spark):
     docs = [(i, " ".join(f"{'ab'[i % 2]}{random.Random(i * 100 + j).randrange(50)}" for j in range(80))) for i in range(200)] + [(500, None), (501, "Unseen")]
     texts = text_bytes(table(spark, docs))
