@@ -9,6 +9,7 @@ each document starts.
 from __future__ import annotations
 
 import os
+import threading
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
@@ -25,7 +26,9 @@ from logscope.llm.common import text_bytes
 SEQUENCES_PER_BATCH = 256
 CACHED_WORDS = 1_200_000
 TEXTS_PER_CALL, WORDS_PER_CALL = 500, 64
+IDLE_SECONDS = 3
 _ENCODERS: dict[int, WordEncoder] = {}
+_RELEASES: list[threading.Timer] = []
 
 
 class WordEncoder:
@@ -69,11 +72,21 @@ class WordEncoder:
 
 
 def encoder_for(model: str) -> WordEncoder:
-    """The process's encoder for a tokenizer definition; Python workers serve many tasks and keep it."""
+    """The process's encoder for a tokenizer definition; Python workers serve many tasks and keep it from one to the next."""
+    while _RELEASES:
+        _RELEASES.pop().cancel()
     key = zlib.crc32(model.encode())
-    if key not in _ENCODERS:
-        _ENCODERS[key] = WordEncoder(model)
-    return _ENCODERS[key]
+    encoder = _ENCODERS[key] = _ENCODERS.get(key) or WordEncoder(model)
+    return encoder
+
+
+def release_encoders() -> None:
+    """Forget the process's encoders unless a task asks for one within ``IDLE_SECONDS``. Workers outlive
+    the job, and the words they remember, some hundred MB, would be missing in the jobs that follow."""
+    timer = threading.Timer(IDLE_SECONDS, _ENCODERS.clear)
+    timer.daemon = True
+    timer.start()
+    _RELEASES.append(timer)
 
 
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
@@ -159,6 +172,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
             yield pd.DataFrame({"doc_id": frame["doc_id"], "file": path, "start": starts, "n_tokens": counts})
         if writer:
             writer.close()
+        release_encoders()
 
     ordered = text_bytes(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
     index = f"{folder}/index"

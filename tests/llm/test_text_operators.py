@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import json
 import random
+import time
 import tracemalloc
 import zlib
 
@@ -261,6 +262,27 @@ def test_token_files_round_trip(spark, tmp_path):
         start += len(ids)
 
 
+def test_idle_workers_forget_the_words_of_token_files(spark, tmp_path):
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    tokenizer = Tokenizer(models.WordLevel({"<unk>": 0, "<end>": 1, "w1": 2}, unk_token="<unk>"))
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+
+    def encoders_held(frames):
+        time.sleep(0.1)  # so that every idle worker gets a part
+        for frame in frames:
+            yield frame.assign(id=len(token_files._ENCODERS))
+
+    def held() -> int:
+        return spark.range(0, 32, 1, 32).mapInPandas(encoders_held, "id long").agg(F.sum("id")).first()[0]
+
+    token_files.write_token_files(table(spark, [(i, "w1 w2") for i in range(50)]), str(tmp_path / "files"), tokenizer.to_str())
+    until = time.monotonic() + 30
+    while held() and time.monotonic() < until:
+        time.sleep(0.5)
+    assert held() == 0
+
+
 def test_empty_tables(spark):
     empty = table(spark, [])
     assert relative_parsing.remove_repeated_passages(empty).count() == suffix_buckets.remove_repeated_strings(empty).count() == 0
